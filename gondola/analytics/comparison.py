@@ -9,6 +9,7 @@ from gondola.analytics.items import ITEM, item_facts, last_survey_day, latest_pr
 from gondola.functions.dates import month_start
 from gondola.functions.money import mean_of_total
 from gondola.functions.predicates import positive
+from gondola.functions.units import base_unit
 from gondola.operators.joins import Lookup, join_lookup, join_lookups
 from gondola.operators.numbering import number_rows
 from gondola.operators.pairs import matching_pairs
@@ -16,9 +17,6 @@ from gondola.operators.quantiles import medians
 from gondola.schemas import DAY, PRICE
 from gondola.sources.scratch import materialize
 
-# Units of weight and volume: the base unit of each, and how many of it make one base unit.
-BASE_UNITS = {"GR": ("KG", 1000), "KG": ("KG", 1), "ML": ("LT", 1000), "LT": ("LT", 1)}
-
 
 def _chains(stores: DataFrame) -> Lookup:
     return Lookup(stores.select("sk_estabelecimento", "cd_rede"), ["sk_estabelecimento"])
@@ -108,12 +106,7 @@ def unit_prices(facts: DataFrame, products: DataFrame, units: DataFrame) -> Data
     """Each product's mean price per kilogram or litre, and its ratio to the median of its category."""
     quantity = F.col("qtd_medida")
     sized = products.where((quantity > 0) & (quantity < float("inf"))).select("sk_produto", "ds_categoria", "qtd_medida")
-    conversion = F.coalesce(
-        *(
-            F.when(F.col("ds_unidade_medida_sigla") == unit, F.struct(F.lit(base).alias("unit"), F.lit(per).alias("per")))
-            for unit, (base, per) in BASE_UNITS.items()
-        )
-    )
+    conversion = base_unit(F.col("ds_unidade_medida_sigla"))
     convertible = units.select("sk_unidade_medida", conversion.alias("base")).where(F.col("base").isNotNull())
 
     prices = join_lookup(product_facts(facts).select("sk_produto", "sk_unidade_medida", PRICE), convertible, "sk_unidade_medida")

@@ -28,6 +28,14 @@ def monthly_dispersion(facts: DataFrame) -> DataFrame:
     return spread.select(*PRODUCT_MONTH, "observations", "min_price", *quartiles, "max_price")
 
 
+def usual_prices(facts: DataFrame, products: DataFrame, min_prices: int = 5) -> DataFrame:
+    """The exact median, as ``usual_price``, of each product code with at least ``min_prices`` positive prices."""
+    prices = product_facts(facts).select("sk_produto", PRICE)
+    coded = join_lookup(prices, products.select("sk_produto", "cd_produto"), "sk_produto")
+    usual = price_quantiles(coded, ["cd_produto"], PRICE, {"usual_price": 0.5})
+    return usual.where(F.col("observations") >= min_prices).select("cd_produto", "usual_price")
+
+
 def deviation_direction(price: Column, usual: Column, factor: float) -> Column:
     """``high`` or ``low`` if the price is more than ``factor`` times off the usual one, else null."""
     return F.when(price > usual * exactly(factor), "high").when(price * exactly(factor) < usual, "low")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.functions.dates import calendar_attributes
+from gondola.functions.parsing import parse_pack_unit
 from gondola.functions.text import clean_phone, squeeze_padding, zero_pad
 from gondola.operators.selection import first_per_key
 from gondola.plans.validation import (
@@ -124,14 +125,19 @@ def survey_offers(staged: DataFrame, default_city: str = DEFAULT_CITY) -> list[O
     return [neighbourhoods(staged, default_city), packagings(staged), stores(staged), units(staged)]
 
 
-def products(catalogue: DataFrame) -> Offer:
-    """One product per code. Catalogues reuse codes for seasonal goods; the first readable row wins."""
-    readable = good_rows(catalogue, PRODUCT_FIELDS).select(
+def catalogue_entries(catalogue: DataFrame) -> DataFrame:
+    """One row per product code. Catalogues reuse codes for seasonal goods; the first readable row wins."""
+    readable = good_rows(catalogue.withColumn("pack_unit", parse_pack_unit(F.col("unidade"))), PRODUCT_FIELDS).select(
         "line_id",
         "cd_produto",
         F.col("produto_descricao").alias("ds_produto"),
         F.col("categoria_produto").alias("ds_categoria"),
         "qtd_medida",
+        "pack_unit",
     )
-    winners = first_per_key(readable, ["cd_produto"], ["line_id"]).drop("line_id")
-    return Offer(PRODUCT, winners, catalogue, PRODUCT_FIELDS)
+    return first_per_key(readable, ["cd_produto"], ["line_id"]).drop("line_id")
+
+
+def products(catalogue: DataFrame) -> Offer:
+    """The catalogue's products. The dimension keeps the size of a pack but not its unit."""
+    return Offer(PRODUCT, catalogue_entries(catalogue).drop("pack_unit"), catalogue, PRODUCT_FIELDS)

@@ -103,14 +103,19 @@ def refuse_any(rejected: DataFrame) -> None:
         raise BadInputError(f"the input cannot be loaded in full; for example {example.asDict(recursive=True)}")
 
 
-def quarantine(table: Table, rejected: DataFrame) -> None:
-    """Add rejected rows to a quarantine, unless an earlier run put the same rows of the same file there.
+def with_digest(rejected: DataFrame) -> DataFrame:
+    """Add the ``digest`` by which a quarantine recognises a row.
 
-    Rows are recognised by their content, since line numbers and arrival times change when a file
-    is staged again.
+    It covers the content and the file name, since line numbers and arrival times change when a
+    file is staged again.
     """
     content = [name for name in rejected.columns if name not in ("line_id", "received_at")]
-    unseen = rejected.withColumn("digest", F.sha2(F.to_json(F.struct(*content)), 256))
+    return rejected.withColumn("digest", F.sha2(F.to_json(F.struct(*content)), 256))
+
+
+def quarantine(table: Table, rejected: DataFrame) -> None:
+    """Add rejected rows to a quarantine, unless an earlier run put the same rows of the same file there."""
+    unseen = with_digest(rejected)
     with scratch_scope(table.spark):
         if table.exists():
             unseen = join_lookup(unseen, table.read().select("digest").distinct(), "digest", "left_anti")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gondola.concurrency import in_parallel
+from gondola.operators.sizing import broadcast_limit, fits_broadcast, shuffle_partitions
 from gondola.sources.scratch import materialize
 
 
@@ -28,22 +29,9 @@ class Lookup(NamedTuple):
     how: str = "inner"
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the size of the files behind a table puts it within the session's broadcast limit."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _broadcast_limit(table)
-
-
 def _measured(table: DataFrame) -> DataFrame:
     """The table, written out if its estimate is too large: for an aggregate that is only an upper bound."""
-    return table if fits_broadcast(table) or _broadcast_limit(table) < 0 else materialize(table)
+    return table if fits_broadcast(table) or broadcast_limit(table.sparkSession) < 0 else materialize(table)
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -53,7 +41,7 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """
     counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
     share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
-    ways = F.ceil(share * (2 * _shuffle_partitions(rows))).cast("int")
+    ways = F.ceil(share * (2 * shuffle_partitions(rows.sparkSession))).cast("int")
     return materialize(counts.select(*on, ways.alias("_ways")).where(F.col("_ways") > 1))
 
 
@@ -102,12 +90,12 @@ def repeated_join(rows: DataFrame, on: str, lookup_bytes: int) -> Iterator[Calla
     For iterative jobs. If the lookups are too large to broadcast, the rows are salted, partitioned
     and cached once, so that each iteration shuffles only its lookup.
     """
-    if lookup_bytes <= _broadcast_limit(rows):
+    if lookup_bytes <= broadcast_limit(rows.sparkSession):
         yield lambda table: rows.join(F.broadcast(table), on)
         return
     hot = hot_keys(rows, [on])
     keys = [on, "_salt"]
-    placed = _salt_rows(rows, hot, [on]).repartition(_shuffle_partitions(rows), *keys).sortWithinPartitions(*keys)
+    placed = _salt_rows(rows, hot, [on]).repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys)
     placed.persist()
     try:
         yield lambda table: placed.join(_salt_lookup(table, hot, [on]), keys).drop("_salt")

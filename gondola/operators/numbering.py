@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gondola.sources.scratch import materialize
@@ -21,9 +21,14 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     rows are range-sorted and numbered within each partition, and the sizes of the partitions
     before it are added. The sorted rows are stored first, so a retried task cannot renumber them.
     """
-    placed = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    seen = Observation()
+    placed = rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id())
     partition = F.shiftright("_place", _ROW_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
+    placed = materialize(placed.observe(seen, F.max(partition).alias("last")))
+    last_partition = seen.get["last"]
+    if last_partition is None:
+        return placed.withColumnRenamed("_place", name).limit(0)
+    sizes = dict(placed.groupBy(partition).count().collect()) if last_partition else {}
+    firsts = accumulate((sizes.get(index, 0) for index in range(last_partition)), initial=start)
     first = F.get(F.expr(f"array({', '.join(f'{number}L' for number in firsts)})"), partition)
     return placed.select(*rows.columns, (first + F.col("_place").bitwiseAND(2**_ROW_BITS - 1)).alias(name))

@@ -16,6 +16,7 @@ from gondola.functions.money import exactly
 from gondola.functions.text import trigrams
 from gondola.operators.joins import Lookup, join_lookups
 from gondola.operators.pairs import matching_pairs
+from gondola.operators.sizing import shuffle_partitions
 from gondola.sources.scratch import materialize
 
 # The chance that a pair right at the threshold agrees in one band. Lower means more, purer bands.
@@ -46,9 +47,8 @@ def similar_texts(
     band, gram = F.col("band"), F.col("gram")
     # Partitioned by id, the signatures need no shuffle of their own. The number of partitions is
     # fixed because these few bytes grow a thousandfold, which adaptive execution cannot foresee.
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     signatures = (
-        texts.repartition(partitions, "id")
+        texts.repartition(shuffle_partitions(texts.sparkSession), "id")
         .select("id", *within, F.explode(trigrams(F.col("text"))).alias("gram"))
         .withColumn("gram", F.xxhash64(gram))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))

@@ -103,6 +103,12 @@ def refuse_any(rejected: DataFrame) -> None:
         raise BadInputError(f"the input cannot be loaded in full; for example {example.asDict(recursive=True)}")
 
 
+def refuse_bad_rows(survey: DataFrame, catalogue: DataFrame) -> None:
+    """Raise ``BadInputError`` if any loader would reject a row of either input."""
+    refuse_any(bad_rows(catalogue, PRODUCT_FIELDS))
+    refuse_any(bad_rows(survey, ALL_SURVEY_FIELDS))
+
+
 def with_digest(rejected: DataFrame) -> DataFrame:
     """Add the ``digest`` by which a quarantine recognises a row.
 

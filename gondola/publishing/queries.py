@@ -35,5 +35,5 @@ def load_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the star to the database of the session's settings, and return the totals of what is read back."""
-    return publish_star(Warehouse(spark, data_dir), Database.from_settings(spark))
+    """Copy the star to the session's database, or else an embedded one, and total what is read back."""
+    return publish_star(Warehouse(spark, data_dir), Database.from_settings(spark) or Database.embedded(spark))

@@ -12,6 +12,7 @@ from gondola.concurrency import in_parallel
 from gondola.functions.money import exactly
 from gondola.functions.predicates import all_of
 from gondola.operators.joins import Lookup, join_lookup, join_lookups
+from gondola.operators.sizing import spread
 from gondola.plans.validation import (
     ALL_SURVEY_FIELDS,
     CHAIN_CODE,
@@ -37,7 +38,8 @@ def separate_bad_rows(staged: DataFrame, good: Table, bad: Table, *, strict: boo
     rejected = bad_rows(staged, ALL_SURVEY_FIELDS)
     if strict:
         refuse_any(rejected)
-    in_parallel(good.spark, lambda: good.replace(good_rows(staged, ALL_SURVEY_FIELDS)), lambda: bad.replace(rejected))
+    accepted = good_rows(spread(staged), ALL_SURVEY_FIELDS)
+    in_parallel(good.spark, lambda: good.replace(accepted), lambda: bad.replace(rejected))
     return bad.read().select("line_id", F.inline("faults"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 
 from gondola.functions.predicates import ALL, Selection
 from gondola.operators.joins import Lookup, join_lookups
+from gondola.operators.sizing import spread
 from gondola.schemas import DIMENSIONS, FACT_SCHEMA, FACTS
 from gondola.warehouse import Warehouse
 
@@ -35,5 +36,6 @@ def star_join(warehouse: Warehouse, columns: Sequence[str] = STAR_COLUMNS, **fil
         lookups.append(Lookup(members.select(dimension.key, *wanted), [dimension.key]))
 
     keys = [dimension.key for dimension in DIMENSIONS]
-    facts = warehouse.read(FACTS).select(*(name for name in FACT_SCHEMA.names if name in keys or name in columns))
+    facts = spread(warehouse.read(FACTS)) if len(columns) > len(FACT_SCHEMA) else warehouse.read(FACTS)
+    facts = facts.select(*(name for name in FACT_SCHEMA.names if name in keys or name in columns))
     return join_lookups(facts, lookups).select(*columns)

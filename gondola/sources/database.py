@@ -26,19 +26,19 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> Database:
-        """The database named by ``spark.gondola.jdbc.url``.
-
-        Without that setting, a single-process session gets a new embedded Derby database in its
-        scratch folder. It opens no port, and no other process can see it.
-        """
+    def from_settings(cls, spark: SparkSession) -> Database | None:
+        """The database named by ``spark.gondola.jdbc.url``, if that is set."""
         options = {
             name.removeprefix(SETTINGS_PREFIX): value
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTINGS_PREFIX)
         }
-        if url := options.pop("url", None):
-            return cls(spark, url, options)
+        url = options.pop("url", None)
+        return cls(spark, url, options) if url else None
+
+    @classmethod
+    def embedded(cls, spark: SparkSession) -> Database:
+        """A new Derby database inside this process, for dry runs. It opens no port, so executors elsewhere cannot use it."""
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
         system, folder = files.locate(spark, new_folder(spark, "database"))

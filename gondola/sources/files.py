@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Write options for folders that nobody polls for a _SUCCESS file.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` for a path or URI."""

@@ -46,7 +46,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = folder or new_folder(spark, "rows")
-    rows.write.parquet(folder)
+    rows.write.options(**files.NO_SUCCESS_MARKER).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -174,11 +174,11 @@ class Table:
         return (reader.schema(schema) if schema else reader).parquet(*folders)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.write
         if self.month_of:
             month = F.substring(F.col(self.month_of).cast("string"), 1, 7)
-            rows.withColumn("month", month).write.partitionBy("month").parquet(folder)
-        else:
-            rows.write.parquet(folder)
+            writer = rows.withColumn("month", month).write.partitionBy("month")
+        writer.options(**files.NO_SUCCESS_MARKER).parquet(folder)
 
     def _write(self, rows: DataFrame) -> Written:
         """Store the rows in a new, unpublished folder, counting them on the way."""

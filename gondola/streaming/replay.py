@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gondola.concurrency import in_parallel
 from gondola.functions.dates import wall_clock
+from gondola.operators.sizing import spread
 from gondola.sources import files
 from gondola.sources.scratch import new_folder
 from gondola.streaming.sources import arriving_rows
@@ -45,7 +46,7 @@ def replay(
     def write(wave: int) -> None:
         rows = staged.where(received >= cuts[wave - 1]) if wave else staged
         rows = rows.where(received < cuts[wave]) if wave < len(cuts) else rows
-        rows.write.parquet(f"{home}/waiting/{wave}")
+        spread(rows).write.parquet(f"{home}/waiting/{wave}")
 
     in_parallel(spark, *(partial(write, wave) for wave in range(waves)))
     for wave in range(waves):

@@ -1,0 +1,60 @@
+"""Every query that SQL can state must return what DuckDB computes from the same tables."""
+
+from __future__ import annotations
+
+from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
+from importlib.util import find_spec
+
+import pytest
+
+from gondola.catalog import named_queries
+from tests.odd_tables import odd_tables
+from tests.support import assert_matches_sql, sample_dir, write_tables
+
+QUERIES = named_queries()
+
+
+def statement_of(name: str) -> str | None:
+    module = QUERIES[name].__module__.replace(".queries", ".sql")
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
+
+
+STATEMENTS = {name: statement for name in QUERIES if (statement := statement_of(name))}
+
+
+@pytest.fixture(scope="module")
+def folders(tmp_path_factory):
+    return {
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+        "sample": sample_dir("sf0.001"),
+    }
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folders):
+    """The selected comparisons, started several at a time, because one small query leaves most cores idle."""
+
+    def compare(name: str, tables: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folders[tables]), STATEMENTS[name], folders[tables])
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("tables", ["odd", "empty", "sample"])
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+def test_query_without_sql_runs_on_empty_tables(spark, folders, name):
+    rows = QUERIES[name](spark, folders["empty"]).collect()
+    if name == "approx_snapshot_cardinalities":
+        assert [tuple(row[1:]) for row in rows] == [(0, 0)] * 11
+    else:
+        assert rows == []

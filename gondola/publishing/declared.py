@@ -36,17 +36,20 @@ def _location(spark: SparkSession, path: str) -> str:
     return "LOCATION '" + files.absolute(spark, path).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _column_type(table: str, column: str) -> str:
+    width = WIDTHS.get(table, {}).get(column)
+    return f"VARCHAR({width})" if width else STAR_SCHEMAS[table][column].dataType.simpleString()
+
+
 def _register(database: str, name: str, stored: Table) -> None:
-    """Create the catalog table if it is absent, and point it at the folder with the current rows."""
-    spark, table, widths = stored.spark, _quoted(database, name), WIDTHS.get(name, {})
-    columns = ", ".join(
-        f"{column} VARCHAR({widths[column]})" if column in widths else STAR_SCHEMAS[name][column].simpleString().replace(":", " ")
-        for column in _design_columns(name)
-    )
-    (folder,) = stored.folders() or [f"{stored.location}/empty"]
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {_location(spark, folder)}")
-    spark.sql(f"ALTER TABLE {table} SET {_location(spark, folder)}")
-    spark.catalog.refreshTable(table)
+    """Point the catalog table at the folder with the current rows, creating the table if it is absent."""
+    spark, table = stored.spark, _quoted(database, name)
+    (folder,) = stored.folders() or [files.make_folder(spark, f"{stored.location}/empty")]
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET {_location(spark, folder)}")
+    else:
+        columns = ", ".join(f"{column} {_column_type(name, column)}" for column in _design_columns(name))
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {_location(spark, folder)}")
 
 
 def _column_constraints(table: str) -> dict[str, Column]:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gondola.sources import files
 from gondola.sources.scratch import new_folder, runs_in_one_process
@@ -41,17 +43,23 @@ class Database:
         """A new Derby database inside this process, for dry runs. It opens no port, so executors elsewhere cannot use it."""
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
-        system, folder = files.locate(spark, new_folder(spark, "database"))
-        system.mkdirs(folder)
-        home = folder.toUri().getPath()
+        home = urlparse(files.make_folder(spark, new_folder(spark, "database"))).path
         spark._jvm.System.setProperty("derby.stream.error.file", f"{home}/derby.log")
         return cls(spark, f"jdbc:derby:{home}/data;create=true")
 
     def write(self, name: str, rows: DataFrame, *, append: bool = False) -> None:
         """Create the table with the types of the rows if it is absent; replace its rows, or ``append`` to them."""
         options = {**_DEFAULT_OPTIONS, "numPartitions": str(self.connections), "truncate": "true", **self.options}
+        if not append and (as_text := self._unstorable_doubles(rows)):
+            rows = rows.withColumns({name: F.col(name).cast("string") for name in as_text})
+            options["truncate"] = "false"
         rows.write.jdbc(self.url, name, "append" if append else "overwrite", options)
 
+    def _unstorable_doubles(self, rows: DataFrame) -> list[str]:
+        """Derby has no infinity and no NaN. A column with one is stored as text, which loses nothing."""
+        doubles = [name for name, kind in rows.dtypes if kind == "double" and self.url.startswith("jdbc:derby:")]
+        return [name for name in doubles if not rows.where(F.abs(name) >= float("inf")).isEmpty()]
+
     def read(self, name: str, split_on: str | None = None) -> DataFrame:
         """A table, read over several connections that each take a range of the number or date column ``split_on``."""
         reader = self.spark.read.format("jdbc").options(url=self.url, **{**_DEFAULT_OPTIONS, **self.options})

@@ -25,6 +25,13 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toString()
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder with its parents, unless it exists, and return its path."""
+    system, target = locate(spark, path)
+    system.mkdirs(target)
+    return path
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders directly under ``path``, sorted; none if it does not exist."""
     system, target = locate(spark, path)

@@ -38,8 +38,8 @@ def replay(
     """
     spark, received = staged.sparkSession, F.col("received_at")
     first, last = staged.agg(F.min(received), F.max(received)).first()
-    if first is None:
-        return
+    if first == last:
+        waves = 1
     cuts = [wall_clock(first + (last - first) * wave / waves) for wave in range(1, waves)]
     home = new_folder(spark, "replay")
 

@@ -3,6 +3,8 @@ from __future__ import annotations
 import pytest
 
 from gondola import Warehouse, build_session
+from tests.odd_tables import odd_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +25,12 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def odd_warehouse(spark, tmp_path):
+    """The tables of ``odd_tables`` as a warehouse that the test may change."""
+    return Warehouse(spark, write_tables(tmp_path / "warehouse", **odd_tables()))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -15,11 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gondola.plans.load import LoadSettings
 from gondola.schemas import LINES_SCHEMA, TABLE_SCHEMAS
+from gondola.sources.table import Table
 
 INPUT_SCHEMAS = {"csv_pesquisa": LINES_SCHEMA, "csv_produto": LINES_SCHEMA, **TABLE_SCHEMAS}
 DUCKDB_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 LOAD_TIME = datetime(2020, 1, 20, 6)
+JULY = LoadSettings(date(2019, 7, 1), date(2019, 7, 31), LOAD_TIME)
+RICE = ("7", "Arroz", "GRÃOS", "5KG")
+CATALOGUE_TEXT = "CODIGO_PRODUTO;PRODUTO_DESCRICAO;CATEGORIA_PRODUTO;TIPO_EMBALAGEM_PRODUTO_SIGLA;UNIDADE\n7;Arroz;GRÃOS;SC;5KG\n"
 
 # One readable price row. The store, its phone and all names are made up for the tests.
 SURVEY_ROW = {
@@ -129,3 +134,38 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     types, rows = run_sql(statement, data_dir)
     assert result.dtypes == types, (result.dtypes, types)
     assert_same_rows(result.collect(), rows)
+
+
+def staged_survey(spark: SparkSession, *changes: dict) -> DataFrame:
+    return frame(spark, survey_rows(*changes), TABLE_SCHEMAS["stg_pesquisa"])
+
+
+def staged_catalogue(spark: SparkSession, *products: tuple) -> DataFrame:
+    """A staged catalogue of (code, description, category, pack size) rows, in the order given."""
+    rows = [(number, *product[:3], None, product[3]) for number, product in enumerate(products, 1)]
+    return frame(spark, rows, TABLE_SCHEMAS["stg_produto"])
+
+
+def facts_frame(spark: SparkSession, facts: list[dict]) -> DataFrame:
+    return frame(spark, facts, TABLE_SCHEMAS["f_pesquisa"])
+
+
+def survey_text(*changes: dict | str) -> str:
+    """A raw price file: a header, and for each argument a changed ``SURVEY_ROW`` or a literal line."""
+    lines = [
+        change if isinstance(change, str) else ";".join(value or "" for value in {**SURVEY_ROW, **change}.values())
+        for change in changes
+    ]
+    return "\n".join([";".join(SURVEY_ROW).upper(), *lines, ""])
+
+
+def fail_once_publishing(monkeypatch, table_name: str) -> None:
+    """Make the next write with rows to a table die after its files are written, but before they are published."""
+    publish, armed = Table._publish, [True]
+
+    def dying(table, current, parts, *rest):
+        if parts and table.location.endswith(f"warehouse/{table_name}") and armed and armed.pop():
+            raise OSError("stopped by the test")
+        publish(table, current, parts, *rest)
+
+    monkeypatch.setattr(Table, "_publish", dying)

@@ -41,9 +41,10 @@ def visit_gaps(facts: DataFrame, stores: DataFrame, max_gap_days: int = 30) -> D
     """
     store = ["cd_rede", "cd_filial"]
     codes = stores.where(positive("sk_estabelecimento")).select("sk_estabelecimento", *store)
-    visits = join_lookup(facts.select("sk_estabelecimento", F.col(DAY).alias("last_visit")), codes, "sk_estabelecimento")
+    visits = facts.select("sk_estabelecimento", F.col(DAY).alias("last_visit")).distinct()
     return (
-        visits.select(*store, "last_visit")
+        join_lookup(visits, codes, "sk_estabelecimento")
+        .select(*store, "last_visit")
         .distinct()
         .withColumn("next_visit", F.lead("last_visit").over(Window.partitionBy(*store).orderBy("last_visit")))
         .withColumn("gap_days", F.datediff(F.coalesce("next_visit", last_survey_day(facts)), "last_visit"))

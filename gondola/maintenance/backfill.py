@@ -9,12 +9,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gondola.functions.dates import month_start
 from gondola.functions.predicates import positive
-from gondola.operators.joins import Lookup, join_lookups
-from gondola.operators.selection import last_per_key
+from gondola.operators.joins import Lookup, join_lookup, join_lookups
+from gondola.operators.selection import last_per_key, months_of
 from gondola.plans.facts import date_mark, key_maps, to_facts
-from gondola.plans.validation import FACT_FIELDS, good_rows
+from gondola.plans.validation import loadable_rows
 from gondola.schemas import DAY, FACT_SCHEMA, FACTS, NO_DATE, PRODUCT, STORE
 from gondola.sources.scratch import materialize
 from gondola.warehouse import Warehouse
@@ -35,28 +34,35 @@ class Backfill:
     already_loaded_rows: int
 
 
+def without_fact(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """The rows whose observation has no fact, at any price and under any spelling of its store and product.
+
+    Only the months of the rows are read, and only the facts that match a row go on to the last join.
+    """
+    codes = [
+        Lookup(warehouse.read(dimension.table).select(dimension.key, *dimension.codes()), [dimension.key])
+        for dimension in (STORE, PRODUCT)
+    ]
+    facts = warehouse.table(FACTS).read_months(months_of(rows, DAY)).select(STORE.key, PRODUCT.key, DAY)
+    observed = join_lookups(facts, codes).select(*OBSERVATION)
+    loaded = join_lookup(observed, rows.select(*OBSERVATION).distinct(), OBSERVATION, "left_semi")
+    return join_lookup(rows, loaded.distinct(), OBSERVATION, "left_anti")
+
+
 def backfill(warehouse: Warehouse, staged: DataFrame, *, load_time: datetime | None = None) -> Backfill:
     """Insert the observations dated on or before the mark that have no fact yet.
 
-    An observation counts as loaded if it has a fact at any price, under any spelling of its store
-    and product. Of several late rows for one observation the last to arrive wins, and the others
-    count as already loaded. Rows of an unknown store or product are left out, because a later run
-    could not recognise them and would insert them again.
+    Of several late rows for one observation the last to arrive wins, and the others count as
+    already loaded. Rows of an unknown store or product are left out, because a later run could not
+    recognise them and would insert them again.
     """
     table = warehouse.table(FACTS)
-    late = good_rows(staged, FACT_FIELDS).where((F.col(DAY) > NO_DATE) & (F.col(DAY) <= date_mark(warehouse)))
+    late = loadable_rows(staged, (F.col(DAY) > NO_DATE) & (F.col(DAY) <= date_mark(warehouse)))
     keep = ["received_at", "line_id", *STORE.code_names, *PRODUCT.code_names]
     late = materialize(to_facts(late, key_maps(warehouse), load_time, keep))
     known = positive(STORE.key, PRODUCT.key)
-    late_rows, known_rows, months = late.agg(F.count("*"), F.count_if(known), F.collect_set(month_start(DAY))).first()
-
-    codes = [
-        Lookup(warehouse.read(dimension.table).select(dimension.key, *dimension.codes()), [dimension.key])
-        for dimension in (STORE, PRODUCT)
-    ]
-    loaded = join_lookups(table.read_months(months).select(STORE.key, PRODUCT.key, DAY), codes)
-    winners = last_per_key(late.where(known), OBSERVATION, ["received_at", "line_id"])
-    missing = winners.join(loaded.select(*OBSERVATION).distinct(), list(OBSERVATION), "left_anti")
+    late_rows, known_rows = late.agg(F.count("*"), F.count_if(known)).first()
+    missing = last_per_key(without_fact(warehouse, late.where(known)), OBSERVATION, ["received_at", "line_id"])
     missing = materialize(missing.select("line_id", *FACT_SCHEMA.names))
 
     inserted = 0 if missing.isEmpty() else table.append(missing).count

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.concurrency import in_parallel
-from gondola.operators.joins import join_lookup
+from gondola.maintenance.backfill import without_fact
+from gondola.operators.joins import join_lookup, join_lookups
 from gondola.operators.selection import months_of
 from gondola.plans import members
 from gondola.plans.dimensions import key_unseen, last_key, load_dimension
@@ -24,6 +25,8 @@ from gondola.schemas import DAY, FACTS, PRICE, PRODUCT, STAGED_CATALOGUE, STORE,
 from gondola.sources.scratch import materialize
 from gondola.warehouse import Warehouse
 
+_VISIT = ("chain", "branch", DAY)
+
 
 def upsert_products(warehouse: Warehouse, catalogue: DataFrame) -> DataFrame:
     """Insert new products and overwrite the attributes of known ones, all in one write.
@@ -60,41 +63,39 @@ def upsert_products(warehouse: Warehouse, catalogue: DataFrame) -> DataFrame:
     return merged
 
 
+def _priced() -> Column:
+    """The price in a struct, where a missing one is a value that joins like any other."""
+    return F.struct(PRICE).alias("priced")
+
+
+def _evidence(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    """Per visit and price that was sent again: how many of its products have no fact, and which if only one."""
+    old = good_rows(staged, [SURVEY_DAY]).where(F.col(DAY) <= date_mark(warehouse))
+    resent = good_rows(old, [CHAIN_CODE, BRANCH_CODE, PRODUCT_CODE, SURVEY_PRICE]).select(*_VISIT, "cd_produto", _priced())
+    candidates = (
+        without_fact(warehouse, materialize(resent.distinct()))
+        .groupBy(*_VISIT, "priced")
+        .agg(F.count("*").alias("candidates"), F.when(F.count("*") == 1, F.min("cd_produto")).alias("cd_produto"))
+    )
+    return join_lookups(candidates, [key_map(PRODUCT, warehouse.read(PRODUCT.table))])
+
+
 def identify_unknown_products(warehouse: Warehouse, staged: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Give facts with the unknown product their real one, where a visit that was sent again reveals it.
 
     A fact no longer has its product code, but it has its store, day and price. If the staged rows
     with those three name exactly one product that the visit has no fact for, that is the product.
-    Nothing is guessed: with two such products, or one that no catalogue has, the facts stay as
-    they are. The catalogue's new products are inserted first.
+    With two such products, or one that no catalogue has, the facts stay as they are. The
+    catalogue's new products are inserted first.
 
     Returns one row per store, day and price with unknown facts, with its ``outcome``: ``repaired``,
     ``ambiguous``, ``not in catalogue`` or ``not sent again``.
     """
+    load_dimension(warehouse, members.products(catalogue))
     table = warehouse.table(FACTS)
     stores = warehouse.read(STORE.table).where(F.col(STORE.key) > 0).select(STORE.key, *STORE.codes())
-    visit = [*STORE.code_names, DAY]
-    # Wrapped in a struct, a missing price is a value that joins like any other.
-    priced = F.struct(PRICE).alias("priced")
     is_unknown = F.col(PRODUCT.key) == UNKNOWN_KEY
-
-    def rows_sent_again() -> DataFrame:
-        typed = good_rows(staged, [CHAIN_CODE, BRANCH_CODE, PRODUCT_CODE, SURVEY_DAY, SURVEY_PRICE])
-        return materialize(typed.where(F.col(DAY) <= date_mark(warehouse)).select(*visit, "cd_produto", priced).distinct())
-
-    resent, _ = in_parallel(warehouse.spark, rows_sent_again, lambda: load_dimension(warehouse, members.products(catalogue)))
-    products = warehouse.read(PRODUCT.table)
-    visited = table.read_months(months_of(resent, DAY)).where(~is_unknown).select(STORE.key, PRODUCT.key, DAY)
-    visited = join_lookup(visited, stores, STORE.key)
-    loaded = join_lookup(visited, products.select(PRODUCT.key, "cd_produto"), PRODUCT.key)
-    evidence = (
-        resent.join(loaded.select(*visit, "cd_produto").distinct(), [*visit, "cd_produto"], "left_anti")
-        .groupBy(*visit, "priced")
-        .agg(F.count("*").alias("candidates"), F.when(F.count("*") == 1, F.min("cd_produto")).alias("cd_produto"))
-    )
-    evidence = join_lookup(evidence, key_map(PRODUCT, products).table, "cd_produto", "left")
-
-    unknown = table.read().where(is_unknown).groupBy(STORE.key, DAY, priced).agg(F.count("*").alias("facts"))
+    unknown = table.read().where(is_unknown).groupBy(STORE.key, DAY, _priced()).agg(F.count("*").alias("facts"))
     outcome = (
         F.when(F.col("candidates").isNull(), "not sent again")
         .when(F.col("candidates") > 1, "ambiguous")
@@ -103,15 +104,16 @@ def identify_unknown_products(warehouse: Warehouse, staged: DataFrame, catalogue
     )
     findings = materialize(
         join_lookup(unknown, stores, STORE.key, "left")
-        .join(evidence, [*visit, "priced"], "left")
+        .join(_evidence(warehouse, staged), [*_VISIT, "priced"], "left")
         .select(STORE.key, DAY, f"priced.{PRICE}", "facts", outcome.alias("outcome"), "cd_produto", PRODUCT.key)
     )
-
-    repairs = findings.where(F.col("outcome") == "repaired").select(STORE.key, DAY, priced, F.col(PRODUCT.key).alias("found"))
+    repairs = findings.where(F.col("outcome") == "repaired")
+    repairs = repairs.select(STORE.key, DAY, _priced(), F.col(PRODUCT.key).alias("found"))
 
     def repoint(facts: DataFrame) -> DataFrame:
-        matched = join_lookup(facts.select("*", priced), repairs, [STORE.key, DAY, "priced"], "left")
-        return matched.withColumn(PRODUCT.key, F.coalesce(F.when(is_unknown, F.col("found")), PRODUCT.key))
+        matched = join_lookup(facts.where(is_unknown).select("*", _priced()), repairs, [STORE.key, DAY, "priced"], "left")
+        repaired = matched.withColumn(PRODUCT.key, F.coalesce("found", PRODUCT.key))
+        return facts.where(~is_unknown).union(repaired.select(*facts.columns))
 
     if months := months_of(repairs, DAY):
         table.rewrite_months(months, repoint)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gondola.functions.dates import month_start
 from gondola.operators.joins import join_lookups
 from gondola.plans.facts import date_mark, key_map
-from gondola.plans.validation import FACT_FIELDS, good_rows
+from gondola.plans.validation import loadable_rows
 from gondola.schemas import DATE, DAY, FACTS, LONG, MONEY, MONEY_SUM, PRICE, PRODUCT, UNKNOWN_KEY, struct
 from gondola.sources.scratch import materialize, scratch_scope
 from gondola.sources.table import Table
@@ -66,7 +66,7 @@ def merge_delivery(warehouse: Warehouse, staged: DataFrame) -> None:
         raise FileNotFoundError(f"there is no summary at {table.location}; run build_summary first")
     mark = date.fromisoformat(table.manifest().notes["mark"])
     with scratch_scope(warehouse.spark):
-        by_code = materialize(_summarise(good_rows(staged, FACT_FIELDS).where(F.col(DAY) > mark), "cd_produto"))
+        by_code = materialize(_summarise(loadable_rows(staged, F.col(DAY) > mark), "cd_produto"))
         months, new_mark = by_code.agg(F.collect_set("month_start"), F.max("last_date")).first()
         if not months:
             return

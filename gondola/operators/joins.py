@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gondola.concurrency import in_parallel
-from gondola.operators.sizing import broadcast_limit, fits_broadcast, shuffle_partitions
+from gondola.operators.sizing import broadcast_limit, fits_broadcast, is_plain_scan, shuffle_partitions
 from gondola.sources.scratch import materialize
 
 
@@ -29,11 +29,25 @@ class Lookup(NamedTuple):
     how: str = "inner"
 
 
-def _measured(table: DataFrame) -> DataFrame:
+def measured(table: DataFrame) -> DataFrame:
     """The table, written out if its estimate is too large: for an aggregate that is only an upper bound."""
     return table if fits_broadcast(table) or broadcast_limit(table.sparkSession) < 0 else materialize(table)
 
 
+def membership(rows: DataFrame, keys: DataFrame) -> Lookup:
+    """A lookup that keeps the rows whose key is among the unique ``keys``. The rows must have no null key.
+
+    If those are too many to broadcast, the keys of the rows that they lack usually are not. Finding
+    them shuffles one row per key and task, and then the rows themselves need not move.
+    """
+    on = keys.columns
+    if broadcast_limit(rows.sparkSession) >= 0 and not fits_broadcast(keys):
+        lacking = materialize(rows.select(*on).distinct().join(keys, on, "left_anti"))
+        if fits_broadcast(lacking):
+            return Lookup(lacking, on, "left_anti")
+    return Lookup(keys, on)
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys that would fill more than half a shuffle partition, and into how many ``_ways`` to cut each.
 
@@ -65,13 +79,15 @@ def _salt_lookup(table: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFra
 
 def join_lookups(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Join several lookups on columns of ``rows``: the small ones first, which may thin out the rows."""
-    tables = [_measured(lookup.table) for lookup in lookups]
     joined, large = rows, []
-    for table, (_, on, how) in zip(tables, lookups):
-        if fits_broadcast(table):
+    for table, on, how in lookups:
+        if fits_broadcast(table := measured(table)):
             joined = joined.join(F.broadcast(table), list(on), how)
         else:
             large.append(Lookup(table, on, how))
+    if large and not is_plain_scan(rows):
+        # Counting the keys reads the rows once more per lookup, which must not repeat costly work.
+        rows = joined = materialize(joined)
     hot_per_lookup = in_parallel(rows.sparkSession, *(partial(hot_keys, rows, lookup.on) for lookup in large))
     for (table, on, how), hot in zip(large, hot_per_lookup):
         joined = _salt_rows(joined, hot, on).join(_salt_lookup(table, hot, on), [*on, "_salt"], how).drop("_salt")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,13 +29,13 @@ def price_quantiles(rows: DataFrame, keys: Sequence[str], price: str, quantiles:
         .select("*", F.sum("_copies").over(up_to_here).alias("_through"), F.sum("_copies").over(whole).alias("_total"))
     )
 
-    def at(index: Column) -> Column:
-        return F.min(F.when(F.col("_through") > index, F.col(price)))
-
     def quantile(share: float) -> Column:
-        position = exactly(share) * (F.col("_total") - 1)
-        below, above = at(F.floor(position)), at(F.ceil(position))
-        return below + (above - below) * F.max(position % 1)
+        # Positions are counted in parts of a row, which keeps the arithmetic per price in integers.
+        taken, parts = Decimal(str(share)).as_integer_ratio()
+        position, through = (F.col("_total") - 1) * taken, F.col("_through") * parts
+        below = F.min(F.when(through > position, F.col(price)))
+        above = F.min(F.when(through - parts >= position, F.col(price)))
+        return below + (above - below) * F.max(position % parts).cast("int") * exactly(1 / Decimal(parts))
 
     return histogram.groupBy(*keys).agg(
         F.sum("_copies").alias("observations"),

@@ -79,6 +79,15 @@ def good_rows(staged: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return typed.drop(*(field.source for field in fields))
 
 
+def loadable_rows(staged: DataFrame, days: Column) -> DataFrame:
+    """The rows that can become facts and whose day meets the condition ``days``.
+
+    The day is read first, so the other fields are parsed only for the rows that are wanted.
+    """
+    dated = good_rows(staged, [SURVEY_DAY]).where(days)
+    return good_rows(dated, [field for field in FACT_FIELDS if field is not SURVEY_DAY])
+
+
 def complete_rows(staged: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Like ``good_rows``, but optional fields must have a value too."""
     return good_rows(staged, [Field(field.source, field.name, field.parse) for field in fields])

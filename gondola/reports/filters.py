@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gondola.functions.predicates import Selection, all_of
-from gondola.reports.star import star_join
+from gondola.reports.star import star_totals
 from gondola.warehouse import Warehouse
 
 
@@ -29,7 +29,7 @@ def member_domains(warehouse: Warehouse, filters: Mapping[str, Selection]) -> Da
         for name, own in passes.items()
     )
     return (
-        star_join(warehouse, list(filters))
+        star_totals(warehouse, list(filters))
         .select(F.inline(F.array(*members)))
         .groupBy("filter_name", "member_value")
         .agg(F.bool_or("selected").alias("selected"), F.bool_or("relevant").alias("relevant"))

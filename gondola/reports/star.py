@@ -1,41 +1,92 @@
-"""The facts joined to their six dimensions."""
+"""The facts joined to their six dimensions.
+
+While the dimensions can be broadcast, this is one scan of the facts. Products, stores and
+neighbourhoods grow with the data, though, and two things keep the facts from being shuffled once
+they are too large. A dimension that only has to confirm a key is replaced by the few keys that it
+lacks. One that supplies labels is joined after the facts have been totalled by its key.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from gondola.concurrency import in_parallel
+from gondola.functions.money import mean_of_total
 from gondola.functions.predicates import ALL, Selection
-from gondola.operators.joins import Lookup, join_lookups
-from gondola.operators.sizing import spread
-from gondola.schemas import DIMENSIONS, FACT_SCHEMA, FACTS
+from gondola.operators.joins import Lookup, join_lookups, measured, membership
+from gondola.operators.sizing import fits_broadcast, spread
+from gondola.schemas import DIMENSIONS, FACT_SCHEMA, FACTS, PRICE, Dimension
 from gondola.warehouse import Warehouse
 
-STAR_COLUMNS = (*FACT_SCHEMA.names, *(name for dimension in DIMENSIONS for name in dimension.attributes))
+KEYS = tuple(dimension.key for dimension in DIMENSIONS)
+ATTRIBUTES = tuple(name for dimension in DIMENSIONS for name in dimension.attributes)
 
+Filters = Mapping[str, Selection | Column]
 
-def star_join(warehouse: Warehouse, columns: Sequence[str] = STAR_COLUMNS, **filters: Selection | Column) -> DataFrame:
-    """The given columns of every fact whose six keys all exist in their dimensions.
 
-    ``filters`` are keyed by the dimension attribute that they test. Each dimension is cut down to
-    the rows and columns in use before its size decides how it is joined, and filtered dimensions
-    come first. A dimension that gives no column costs only its keys.
-    """
+def _lookups(warehouse: Warehouse, facts: DataFrame, columns: Sequence[str], filters: Filters) -> list[Lookup]:
+    """Each dimension cut down to the rows and columns in use, the filtered ones first."""
     filters = {name: choice for name, choice in filters.items() if choice is not ALL}
-    if unknown := set(filters) - set(STAR_COLUMNS[len(FACT_SCHEMA) :]):
-        raise ValueError(f"not dimension attributes: {sorted(unknown)}")
+    if unknown := set(filters) - {*KEYS, *ATTRIBUTES}:
+        raise ValueError(f"not columns of a dimension: {sorted(unknown)}")
 
-    lookups = []
-    for dimension in sorted(DIMENSIONS, key=lambda dimension: filters.keys().isdisjoint(dimension.attributes)):
+    def lookup(dimension: Dimension) -> Lookup:
         members = warehouse.read(dimension.table)
-        for name, choice in filters.items():
-            if name in dimension.attributes:
-                members = members.where(choice.keeps(name) if isinstance(choice, Selection) else choice)
         wanted = [name for name in dimension.attributes if name in columns]
-        lookups.append(Lookup(members.select(dimension.key, *wanted), [dimension.key]))
+        own_filters = {name: choice for name, choice in filters.items() if name in dimension.schema.names}
+        if not wanted and not own_filters:
+            return membership(facts, members.select(dimension.key))
+        for name, choice in own_filters.items():
+            members = members.where(choice.keeps(name) if isinstance(choice, Selection) else choice)
+        return Lookup(measured(members.select(dimension.key, *wanted)), [dimension.key])
+
+    ordered = sorted(DIMENSIONS, key=lambda dimension: filters.keys().isdisjoint(dimension.schema.names))
+    return in_parallel(warehouse.spark, *(partial(lookup, dimension) for dimension in ordered))
+
+
+def star_join(
+    warehouse: Warehouse, columns: Sequence[str] = (*FACT_SCHEMA.names, *ATTRIBUTES), **filters: Selection | Column
+) -> DataFrame:
+    """The given columns of every fact whose six keys all exist in their dimensions.
+
+    ``filters`` are keyed by the dimension column that they test. The facts are opened before the
+    dimensions, so a load that runs meanwhile cannot leave a fact without its members.
+    """
+    facts = warehouse.read(FACTS).select(*(name for name in FACT_SCHEMA.names if name in KEYS or name in columns))
+    return join_lookups(spread(facts), _lookups(warehouse, facts, columns, filters)).select(*columns)
+
+
+def roll_up(totals: DataFrame, *by: Column | str) -> DataFrame:
+    """Merge ``star_totals`` into one row per group, and add the group's ``avg_price``."""
+    merged = totals.groupBy(*by).agg(
+        F.sum("observations").alias("observations"),
+        F.sum("price_sum").alias("price_sum"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+    )
+    return merged.withColumn("avg_price", mean_of_total(F.col("price_sum"), F.col("observations")))
+
+
+def star_totals(warehouse: Warehouse, columns: Sequence[str], **filters: Selection | Column) -> DataFrame:
+    """The facts of ``star_join`` as partial totals, labelled with the given dimension columns, for ``roll_up``.
+
+    A row stands for one fact or for many, with their ``observations`` (non-null prices),
+    ``price_sum``, ``min_price`` and ``max_price``.
+    """
+    price = F.col(PRICE)
+    totals = {"observations": price.isNotNull().cast("long"), "price_sum": price, "min_price": price, "max_price": price}
+    facts = warehouse.read(FACTS).select(*KEYS, PRICE)
+    early, late = [], []
+    for lookup in _lookups(warehouse, facts, columns, filters):
+        gives_labels = len(lookup.table.columns) > 1
+        (late if gives_labels and not fits_broadcast(lookup.table) else early).append(lookup)
 
-    keys = [dimension.key for dimension in DIMENSIONS]
-    facts = spread(warehouse.read(FACTS)) if len(columns) > len(FACT_SCHEMA) else warehouse.read(FACTS)
-    facts = facts.select(*(name for name in FACT_SCHEMA.names if name in keys or name in columns))
-    return join_lookups(facts, lookups).select(*columns)
+    rows = join_lookups(facts, early).withColumns(totals)
+    if late:
+        grain = [name for name in rows.columns if name in columns or any(name in lookup.on for lookup in late)]
+        rows = join_lookups(roll_up(rows, *grain).drop("avg_price"), late)
+    return rows.select(*columns, *totals)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gondola.functions.predicates import ALL, Selection
 from gondola.functions.text import label_with_abbreviation
 from gondola.operators.numbering import number_rows
-from gondola.reports.star import star_join
+from gondola.reports.star import star_totals
 from gondola.warehouse import Warehouse
 
 
@@ -16,7 +16,7 @@ def products_by_packaging(warehouse: Warehouse, categories: Selection = ALL) ->
     """The exact number of products seen in each type of packaging, with a label for charts."""
     packaging = ["ds_embalagem", "ds_embalagem_sigla"]
     return (
-        star_join(warehouse, [*packaging, "cd_produto"], ds_categoria=categories)
+        star_totals(warehouse, [*packaging, "cd_produto"], ds_categoria=categories)
         .groupBy(*packaging)
         .agg(F.count_distinct("cd_produto").alias("products"))
         .select(*packaging, label_with_abbreviation(*map(F.col, packaging)).alias("label"), "products")
@@ -26,7 +26,7 @@ def products_by_packaging(warehouse: Warehouse, categories: Selection = ALL) ->
 def products_by_company(warehouse: Warehouse, stores: Selection = ALL) -> DataFrame:
     """Legal names ranked by the exact number of products in their stores. ``stores`` selects by store code."""
     variety = (
-        star_join(warehouse, ["ds_razao_social", "cd_produto"], cd_estabelecimento=stores)
+        star_totals(warehouse, ["ds_razao_social", "cd_produto"], cd_estabelecimento=stores)
         .groupBy("ds_razao_social")
         .agg(F.count_distinct("cd_produto").alias("products"))
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -38,7 +38,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{parent}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows to shared storage and read them back.
 
     That cuts the lineage in a way that survives the loss of executors. Unlike ``checkpoint()`` it
@@ -46,7 +46,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = folder or new_folder(spark, "rows")
-    rows.write.options(**files.NO_SUCCESS_MARKER).parquet(folder)
+    rows.write.options(**files.NO_SUCCESS_MARKER).parquet(folder, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -126,6 +126,8 @@ class Table:
             return None
         newest = max(filter(None, parts.values()), default=None)
         rows = self.read_parts(part for part, month in parts.items() if month in (None, newest))
+        if newest:
+            rows = rows.where(F.col(self.month_of) >= date.fromisoformat(f"{newest}-01"))
         return rows.agg(F.max(self.month_of)).first()[0]
 
     def create(self) -> None:

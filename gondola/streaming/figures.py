@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gondola.concurrency import in_parallel
 from gondola.functions.dates import week_start
 from gondola.functions.money import mean_of_total
 from gondola.functions.predicates import all_of
@@ -35,12 +34,10 @@ from gondola.schemas import (
     UNKNOWN_KEY,
     struct,
 )
-from gondola.sources.scratch import materialize
-from gondola.streaming.sinks import Batch, LiveTable, first_sightings, start
+from gondola.streaming.sinks import Batch, LiveTable, sightings, start
 from gondola.warehouse import Warehouse
 
 LATE_ROWS = "late_rows"
-_CHAIN_WEEK = ["chain", "week_start"]
 
 
 def _sums(*names: str) -> list[Column]:
@@ -57,15 +54,18 @@ _DAILY_PRICES = LiveTable(
     struct(dt_pesquisa=DATE, ds_categoria=TEXT, observations=LONG, price_sum=MONEY_SUM, min_price=MONEY, max_price=MONEY),
     _merge_days,
 )
-_WEEKLY_ROWS = LiveTable(
-    "weekly_chain_rows",
-    struct(chain=LONG, week_start=DATE, on_time_rows=LONG, late_rows=LONG),
-    lambda rows: rows.groupBy(*_CHAIN_WEEK).agg(*_sums("on_time_rows", "late_rows")),
-)
-_WEEKLY_REACH = LiveTable(
-    "weekly_chain_reach",
-    struct(chain=LONG, week_start=DATE, branches=LONG, products=LONG),
-    lambda rows: rows.groupBy(*_CHAIN_WEEK).agg(*_sums("branches", "products")),
+
+
+def _merge_weeks(rows: DataFrame) -> DataFrame:
+    """A batch reports its row counts as running totals, and its branches and products as additions."""
+    totals = (F.max(name).alias(name) for name in ("on_time_rows", "late_rows"))
+    return rows.groupBy("chain", "week_start").agg(*totals, *_sums("branches", "products"))
+
+
+WEEKLY_COVERAGE = LiveTable(
+    "weekly_chain_coverage",
+    struct(chain=LONG, week_start=DATE, on_time_rows=LONG, late_rows=LONG, branches=LONG, products=LONG),
+    _merge_weeks,
 )
 
 
@@ -99,41 +99,31 @@ def daily_prices(warehouse: Warehouse) -> DataFrame:
 def track_weekly_coverage(
     warehouse: Warehouse, staged: DataFrame, deadline_days: int = 7, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Keep ``weekly_coverage`` current, and copy rows received more than ``deadline_days`` late to ``LATE_ROWS``.
+    """Keep ``WEEKLY_COVERAGE`` current, and copy rows received over ``deadline_days`` late to ``LATE_ROWS``.
 
-    One stream counts rows. A second remembers which branches and products each chain's week has
-    had, and counts each when it is first seen, so the distinct counts are exact.
+    Per chain and week it counts the rows on time and late, and the branches and products among
+    those on time. The stream remembers which it has counted, so these distinct counts are exact.
     """
     fields = [CHAIN_CODE, BRANCH_CODE, PRODUCT_CODE, SURVEY_DAY]
-    late = F.datediff(F.to_date("received_at"), DAY) > deadline_days
     usable = with_typed(staged, fields).where(all_of(F.col(field.name).isNotNull() for field in fields))
+    late = F.datediff(F.to_date("received_at"), DAY) > deadline_days
     late_rows = warehouse.table(LATE_ROWS, STAGED_SURVEY_SCHEMA)
     late_rows.create()
 
-    def count_rows(rows: DataFrame, batch: Batch) -> None:
-        counts = rows.groupBy("chain", week_start(DAY)).agg(
-            F.count_if(~late).alias("on_time_rows"), F.count_if(late).alias("late_rows")
-        )
-        in_parallel(
-            warehouse.spark,
-            lambda: _WEEKLY_ROWS.upsert(warehouse, batch, counts),
-            lambda: batch.append(late_rows, rows.where(late)),
-        )
+    def counted_as(**codes: Column) -> Column:
+        return F.array(*(F.struct(F.lit(name).alias("figure"), code.alias("code")) for name, code in codes.items()))
 
-    def count_new(new: DataFrame, batch: Batch) -> None:
-        is_branch = F.col("kind") == "branch"
-        counts = new.groupBy(*_CHAIN_WEEK).agg(F.count_if(is_branch).alias("branches"), F.count_if(~is_branch).alias("products"))
-        # The state advances only when the batch is computed, so a replay must compute it too.
-        _WEEKLY_REACH.upsert(warehouse, batch, materialize(counts))
+    on_time = counted_as(on_time_rows=F.lit(0), branches=F.col("branch"), products=F.col("cd_produto"))
+    counted = F.inline(F.when(late, counted_as(late_rows=F.lit(0))).otherwise(on_time))
+    copies, new = F.col("copies"), F.col("is_new").cast(LONG)
+    amounts = {"on_time_rows": copies, "late_rows": copies, "branches": new, "products": new}
 
-    on_time = usable.where(~late).select("chain", week_start(DAY), "branch", "cd_produto")
-    codes = on_time.unpivot(_CHAIN_WEEK, None, "kind", "code")
+    def update(seen: DataFrame, batch: Batch) -> None:
+        figures = (F.when(F.col("figure") == name, amount).otherwise(0).alias(name) for name, amount in amounts.items())
+        WEEKLY_COVERAGE.upsert(warehouse, batch, seen.select("chain", "week_start", *figures))
+
+    seen = sightings(usable.select("chain", week_start(DAY), counted))
     return [
-        start(warehouse, _WEEKLY_ROWS.name, usable, count_rows, every),
-        start(warehouse, _WEEKLY_REACH.name, first_sightings(codes, codes.columns), count_new, every),
+        start(warehouse, WEEKLY_COVERAGE.name, seen, update, every),
+        start(warehouse, LATE_ROWS, usable.where(late), lambda rows, batch: batch.append(late_rows, rows), every),
     ]
-
-
-def weekly_coverage(warehouse: Warehouse) -> DataFrame:
-    """Per chain and week: rows on time and late, and the branches and products among those on time."""
-    return _WEEKLY_ROWS.read(warehouse).join(_WEEKLY_REACH.read(warehouse), _CHAIN_WEEK, "left").fillna(0)

@@ -12,9 +12,10 @@ from gondola.operators.selection import first_per_key, last_per_key
 from gondola.plans.validation import BRANCH_CODE, CHAIN_CODE, PRODUCT_CODE, SURVEY_DAY, SURVEY_PRICE, complete_rows
 from gondola.schemas import DATE, DAY, DOUBLE, LONG, MONEY, PRICE, TEXT, TIME, struct
 from gondola.sources.scratch import materialize
-from gondola.streaming.sinks import Batch, LiveTable, first_sightings, start
+from gondola.streaming.sinks import Batch, LiveTable, sightings, start
 from gondola.warehouse import Warehouse
 
+OBSERVATION_FIELDS = (CHAIN_CODE, BRANCH_CODE, PRODUCT_CODE, SURVEY_DAY, SURVEY_PRICE)
 SHELF = ("chain", "branch", "cd_produto")
 ARRIVAL = ("received_at", "line_id")
 _OBSERVATION = {"chain": LONG, "branch": LONG, "cd_produto": LONG, DAY: DATE, "price": MONEY}
@@ -35,8 +36,7 @@ _ALERT_SCHEMA = struct(line_id=LONG, cd_produto=LONG, price=MONEY, usual_price=D
 
 def observations(staged: DataFrame) -> DataFrame:
     """The rows with a readable store, product, day and price, typed."""
-    typed = complete_rows(staged, [CHAIN_CODE, BRANCH_CODE, PRODUCT_CODE, SURVEY_DAY, SURVEY_PRICE])
-    return typed.select(*SHELF, DAY, F.col(PRICE).alias("price"), *ARRIVAL)
+    return complete_rows(staged, OBSERVATION_FIELDS).select(*SHELF, DAY, F.col(PRICE).alias("price"), *ARRIVAL)
 
 
 def track_latest_prices(warehouse: Warehouse, staged: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -52,15 +52,8 @@ def drop_resent_rows(warehouse: Warehouse, staged: DataFrame, every: str | None
     """Append each store, product, day and price to ``UNIQUE_OBSERVATIONS`` once, however much later it comes again."""
     table = warehouse.table(UNIQUE_OBSERVATIONS, struct(**_OBSERVATION))
     table.create()
-
-    def handle(new: DataFrame, batch: Batch) -> None:
-        if batch.is_in(table):
-            # The state advances only when the batch is computed, so a replay must compute it too.
-            new.write.format("noop").mode("append").save()
-        else:
-            batch.append(table, new)
-
-    return start(warehouse, UNIQUE_OBSERVATIONS, first_sightings(observations(staged), list(_OBSERVATION)), handle, every)
+    new = sightings(observations(staged).drop(*ARRIVAL)).where("is_new")
+    return start(warehouse, UNIQUE_OBSERVATIONS, new, lambda rows, batch: batch.append(table, rows), every)
 
 
 def _accept(arrived: DataFrame, known: DataFrame) -> DataFrame:

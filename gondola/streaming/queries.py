@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,11 +16,13 @@ from gondola.streaming.replay import replay
 from gondola.warehouse import Warehouse
 
 NATURAL_KEYS = ("dt_referencia", "cd_produto", "cd_bairro", "cd_rede", "cd_filial", "cd_unidade_medida", "cd_embalagem")
+# The price streams read no other staged columns, so no others are replayed to them.
+_PRICE_COLUMNS = (*prices.ARRIVAL, *(field.source for field in prices.OBSERVATION_FIELDS))
 
 
-def _replayed(source: Warehouse, job: Callable, *arguments, target: Warehouse | None = None) -> Warehouse:
-    target = target or Warehouse.empty(source.spark)
-    replay(source.read(STAGED_SURVEY), lambda stream: job(target, stream, *arguments))
+def _replayed(source: Warehouse, job: Callable, *arguments, columns: Sequence[str] = _PRICE_COLUMNS) -> Warehouse:
+    target = Warehouse.empty(source.spark)
+    replay(source.read(STAGED_SURVEY).select(*columns), lambda stream: job(target, stream, *arguments))
     return target
 
 
@@ -28,7 +30,7 @@ def stream_load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load an empty warehouse as files arrive, and return its facts with the natural keys of their members."""
     source, target = Warehouse(spark, data_dir), Warehouse.empty(spark)
     load.prepare(target, source.read(STAGED_CATALOGUE), SETTINGS)
-    _replayed(source, load.load_arriving_rows, SETTINGS, target=target)
+    replay(source.read(STAGED_SURVEY), lambda stream: load.load_arriving_rows(target, stream, SETTINGS))
     return star_join(target, [*NATURAL_KEYS, DAY, PRICE])
 
 
@@ -40,7 +42,8 @@ def stream_daily_category_prices(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_weekly_chain_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chain's weekly coverage, with the rows that missed the deadline counted apart."""
-    return figures.weekly_coverage(_replayed(Warehouse(spark, data_dir), figures.track_weekly_coverage))
+    target = _replayed(Warehouse(spark, data_dir), figures.track_weekly_coverage, columns=["*"])
+    return figures.WEEKLY_COVERAGE.read(target)
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gondola.concurrency import in_parallel
 from gondola.functions.dates import wall_clock
-from gondola.operators.sizing import spread
 from gondola.sources import files
 from gondola.sources.scratch import new_folder
 from gondola.streaming.sources import arriving_rows
 
+# A wave is cut into a file per core, so that all cores can read it, unless files would get smaller than this.
+_MIN_ROWS_PER_FILE = 20_000
+
 
 def run_to_end(started: StreamingQuery | list[StreamingQuery]) -> None:
     """Wait for streams to end. If one fails, stop the others and raise its error."""
@@ -37,16 +39,17 @@ def replay(
     resumes from the checkpoint.
     """
     spark, received = staged.sparkSession, F.col("received_at")
-    first, last = staged.agg(F.min(received), F.max(received)).first()
+    first, last, count = staged.agg(F.min(received), F.max(received), F.count("*")).first()
     if first == last:
         waves = 1
     cuts = [wall_clock(first + (last - first) * wave / waves) for wave in range(1, waves)]
+    rows_per_file = max(count // (waves * spark.sparkContext.defaultParallelism), _MIN_ROWS_PER_FILE)
     home = new_folder(spark, "replay")
 
     def write(wave: int) -> None:
         rows = staged.where(received >= cuts[wave - 1]) if wave else staged
         rows = rows.where(received < cuts[wave]) if wave < len(cuts) else rows
-        spread(rows).write.parquet(f"{home}/waiting/{wave}")
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{home}/waiting/{wave}")
 
     in_parallel(spark, *(partial(write, wave) for wave in range(waves)))
     for wave in range(waves):

@@ -42,8 +42,13 @@ class Batch:
         return table.manifest().notes.get(bookmark, -1) >= self.number
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Append this batch's rows to a table, unless it has them already."""
-        if not self.is_in(table):
+        """Append this batch's rows to a table, unless it has them already.
+
+        They are computed either way, because that is what moves the state of a stream forward.
+        """
+        if self.is_in(table):
+            rows.write.format("noop").mode("append").save()
+        else:
             table.append(rows, self.note)
 
 
@@ -69,21 +74,21 @@ class LiveTable:
 
     def upsert(self, warehouse: Warehouse, batch: Batch, rows: DataFrame) -> None:
         table = self.stored(warehouse)
-        if len(table.manifest().parts) < self.compact_after:
+        if len(table.manifest().parts) < self.compact_after or batch.is_in(table):
             batch.append(table, self.merge(rows))
-        elif not batch.is_in(table):
+        else:
             table.replace(self.merge(table.read().union(rows.to(self.schema))), batch.note)
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each combination of ``keys`` once, in the micro-batch that first has it. Needs the ``update`` output mode.
+def sightings(stream: DataFrame) -> DataFrame:
+    """The distinct rows of each micro-batch, with their ``copies`` so far and whether the row ``is_new``.
 
     ``dropDuplicates`` would shuffle every copy of a row to the one task that holds its state. An
-    aggregation merges the copies first. A key is new if the first and the last batch that had it
+    aggregation merges the copies first. A row is new if the first and the last batch that had it
     are the same, and ``current_timestamp`` tells batches apart, also when one is replayed.
     """
-    stamped = stream.select(*keys, F.current_timestamp().alias("_batch"))
-    return stamped.groupBy(*keys).agg((F.min("_batch") == F.max("_batch")).alias("_new")).where("_new").drop("_new")
+    seen = stream.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns)
+    return seen.agg(F.count("*").alias("copies"), (F.min("_batch") == F.max("_batch")).alias("is_new"))
 
 
 @contextmanager

@@ -33,22 +33,31 @@ def folders(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, folders):
+def sessions(spark):
+    """The test session, and one in which next to nothing can be broadcast, so tables take the paths of large ones."""
+    large = spark.newSession()
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "500")
+    large.conf.set("spark.sql.shuffle.partitions", "3")
+    return {"small": spark, "large": large}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, sessions, folders):
     """The selected comparisons, started several at a time, because one small query leaves most cores idle."""
 
-    def compare(name: str, tables: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, folders[tables]), STATEMENTS[name], folders[tables])
+    def compare(name: str, tables: str, size: str) -> None:
+        assert_matches_sql(QUERIES[name](sessions[size], folders[tables]), STATEMENTS[name], folders[tables])
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(5)
-    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    yield {(case["name"], case["tables"], case["size"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("tables", ["odd", "empty", "sample"])
-def test_query_matches_its_sql(comparisons, name, tables):
-    comparisons[name, tables].result()
+@pytest.mark.parametrize(("tables", "size"), [("sample", "small"), ("empty", "small"), ("odd", "small"), ("odd", "large")])
+def test_query_matches_its_sql(comparisons, name, tables, size):
+    comparisons[name, tables, size].result()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])

@@ -54,7 +54,11 @@ JOBS = {
         figures.daily_prices,
         sql.STREAM_DAILY_CATEGORY_PRICES,
     ),
-    "weekly_chain_reach": (figures.track_weekly_coverage, figures.weekly_coverage, sql.STREAM_WEEKLY_CHAIN_COVERAGE),
+    "weekly_chain_coverage": (
+        figures.track_weekly_coverage,
+        figures.WEEKLY_COVERAGE.read,
+        sql.STREAM_WEEKLY_CHAIN_COVERAGE,
+    ),
 }
 
 

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gondola.analytics.sketches import refresh_variety_sketches
 from gondola.catalog import named_queries
+from gondola.errors import BadInputError, PublishError
 from gondola.maintenance.backfill import backfill
+from gondola.maintenance.compaction import compact_star
 from gondola.maintenance.keys import merge_duplicates, repair_dates
 from gondola.maintenance.products import identify_unknown_products, upsert_products
 from gondola.maintenance.stores import refresh_store_history
@@ -22,14 +24,14 @@ from gondola.plans.facts import load_facts
 from gondola.plans.load import LoadSettings, load_files
 from gondola.plans.slicing import slice_dump
 from gondola.plans.staging import stage_catalogue, stage_files
-from gondola.plans.validation import BadInputError
 from gondola.publishing.database import import_star, publish_star
 from gondola.publishing.declared import load_declared
 from gondola.publishing.extracts import export_prices, refresh_product_panels, refresh_snapshot
 from gondola.schemas import CALENDAR, STAGED_CATALOGUE, STAGED_SURVEY, SURVEY_FIELDS
 from gondola.session import build_session
 from gondola.sources.database import SETTINGS_PREFIX, Database
-from gondola.sources.delimited import header_fields, read_lines
+from gondola.sources.delimited import read_lines, take_header
+from gondola.sources.scratch import scratch_scope
 from gondola.streaming.load import load_arriving_lines, prepare
 from gondola.streaming.sources import arriving_lines
 from gondola.warehouse import Warehouse
@@ -58,6 +60,7 @@ JOBS = {
     "repair-products": (identify_unknown_products, STAGED_SURVEY, STAGED_CATALOGUE),
     "repair-dates": (repair_dates,),
     "merge-members": (merge_duplicates,),
+    "compact": (compact_star,),
     "store-history": (refresh_store_history, STAGED_SURVEY),
     "build-summary": (build_summary,),
     "merge-summary": (merge_delivery, STAGED_SURVEY),
@@ -80,7 +83,8 @@ def _warehouse(options: Namespace) -> Warehouse:
 
 def _load(options: Namespace) -> None:
     """stage raw files and load all seven tables from them"""
-    report = load_files(_warehouse(options), options.prices, options.catalogue, _settings(options), by_header=options.by_header)
+    warehouse, settings = _warehouse(options), _settings(options)
+    report = load_files(warehouse, options.prices, options.catalogue, settings, by_header=options.by_header)
     for table, added in report.added_rows.items():
         print(f"{table}: {added} added, {report.rejected_rows[table]} rejected")
 
@@ -107,8 +111,9 @@ def _stream(options: Namespace) -> None:
 
 def _slice(options: Namespace) -> None:
     """cut a period out of a raw dump, and print the folder with the new files"""
-    lines = read_lines(build_session(), options.dump)
-    fields = header_fields(lines) if options.by_header else SURVEY_FIELDS
+    lines, fields = read_lines(build_session(), options.dump), SURVEY_FIELDS
+    if options.by_header:
+        lines, fields = take_header(lines, SURVEY_FIELDS)
     print(*slice_dump(lines, options.output, options.first_day, options.last_day, fields).folders)
 
 
@@ -116,9 +121,10 @@ def _run(options: Namespace) -> None:
     """run one load, maintenance or publishing job on a warehouse, in place"""
     warehouse = _warehouse(options)
     job, *inputs = JOBS[options.job]
-    outcome = job(warehouse, *map(warehouse.read, inputs))
-    if isinstance(outcome, DataFrame):
-        outcome.show()
+    with scratch_scope(warehouse.spark):
+        outcome = job(warehouse, *map(warehouse.read, inputs))
+        if isinstance(outcome, DataFrame):
+            outcome.show()
 
 
 def _export(options: Namespace) -> None:
@@ -128,11 +134,13 @@ def _export(options: Namespace) -> None:
 
 def _query(options: Namespace) -> None:
     """show or save the result of a ready-made query; the warehouse is not changed"""
-    result = named_queries()[options.name](build_session(), options.warehouse)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=60)
+    spark = build_session()
+    with scratch_scope(spark):
+        result = named_queries()[options.name](spark, options.warehouse)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(options.rows, truncate=60)
 
 
 def _list(options: Namespace) -> None:
@@ -156,7 +164,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(action: Callable[[Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
-        own = commands.add_parser(action.__name__.lstrip("_"), parents=shared, help=action.__doc__, description=action.__doc__)
+        name = action.__name__.lstrip("_")
+        own = commands.add_parser(name, parents=shared, help=action.__doc__, description=action.__doc__)
         own.set_defaults(action=action)
         return own
 
@@ -190,5 +199,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("gondola").setLevel(logging.INFO)
     try:
         options.action(options)
-    except (BadInputError, FileNotFoundError) as error:
+    except (BadInputError, PublishError, FileNotFoundError) as error:
         raise SystemExit(f"gondola: {error}") from error

@@ -25,7 +25,8 @@ def store_price_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for every product, learned from descriptions. The model is stored in a scratch warehouse."""
-    return train_and_test(Warehouse(spark, data_dir).read(PRODUCT.table), Warehouse.empty(spark).table(CATEGORY_MODEL)).rows
+    products = Warehouse(spark, data_dir).read(PRODUCT.table)
+    return train_and_test(products, Warehouse.empty(spark).table(CATEGORY_MODEL)).rows
 
 
 def impute_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:

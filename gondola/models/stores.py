@@ -16,6 +16,7 @@ from gondola.schemas import PRICE, STORE
 from gondola.sources.scratch import materialize
 
 _STORES_PER_PARTITION = 100_000
+_MIN_PARTITIONS = 4
 # Profiles are cut to this many decimals, so that the order of a summation cannot change them.
 _PROFILE_DECIMALS = 12
 
@@ -85,7 +86,8 @@ def price_segments(facts: DataFrame, products: DataFrame, count: int = 4, seed:
     clustered = profiles.withColumn("cluster", F.lit(0))
     if stores > 1 and count > 1:
         # Seeding samples per partition. A layout that depends on the stores alone makes it repeatable.
-        points = profiles.repartition(stores // _STORES_PER_PARTITION + 1, STORE.key).sortWithinPartitions(STORE.key)
+        partitions = max(stores // _STORES_PER_PARTITION, _MIN_PARTITIONS)
+        points = profiles.repartition(partitions, STORE.key).sortWithinPartitions(STORE.key)
         points = points.withColumn("features", array_to_vector(F.col("profile")))
         model = KMeans(k=count, seed=seed, initSteps=4, maxIter=200, tol=1e-6, predictionCol="cluster").fit(points)
         clustered = _fill_empty_clusters(materialize(model.transform(points).drop("features")), count)

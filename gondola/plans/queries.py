@@ -112,6 +112,13 @@ def load_fact_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_facts(source.working_copy(), source.read(STAGED_SURVEY), load_time=SETTINGS.load_time).written.read()
 
 
+def load_facts_every_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same load with one fact per spelling of a price's members, as a plain join to the dimensions gives."""
+    source = Warehouse(spark, data_dir)
+    staged = source.read(STAGED_SURVEY)
+    return load_facts(source.working_copy(), staged, load_time=SETTINGS.load_time, every_spelling=True).written.read()
+
+
 def load_facts_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged prices by month of arrival and return a log of how the mark moved and what it cost."""
     source = Warehouse(spark, data_dir)
@@ -128,8 +135,8 @@ def load_facts_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     entries = []
     for month, load in loads.items():
-        new = load.written
-        entries.append((month, load.mark, new.count, load.skipped_rows, load.rejected_rows, new.first_date, new.last_date))
+        counts = load.written.count, load.skipped_rows, load.rejected_rows
+        entries.append((month, load.mark, *counts, load.written.first_date, load.written.last_date))
     return literal_rows(spark, entries, schema)
 
 

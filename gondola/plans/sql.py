@@ -1,7 +1,7 @@
 """What each load should return, restated in DuckDB SQL over views named after the tables."""
 
 from gondola.functions.sql import code_sql, day_sql, mean_sql, month_sql, padded_sql, price_sql, quantity_sql
-from gondola.schemas import CATALOGUE_FIELDS, DIMENSIONS, SURVEY_FIELDS
+from gondola.schemas import CATALOGUE_FIELDS, DIMENSIONS, NEIGHBOURHOOD, PACKAGING, PRODUCT, STORE, SURVEY_FIELDS, UNIT
 
 
 def _records(lines: str, fields: tuple[str, ...]) -> str:
@@ -126,6 +126,13 @@ _STORES = f"""
         regexp_replace(telefone_estabelecimento, '[.]0$', '') AS nu_telefone,
         estabelecimento_rede AS ds_rede, estabelecimento_razao_social AS ds_razao_social
     FROM typed WHERE chain IS NOT NULL AND branch IS NOT NULL AND street_number IS NOT NULL"""
+OFFERED_MEMBERS = {
+    NEIGHBOURHOOD: _NEIGHBOURHOODS,
+    PACKAGING: _PACKAGINGS,
+    STORE: _STORES,
+    PRODUCT: catalogue_winners(),
+    UNIT: _UNITS,
+}
 _STORE_ORDER = """chain, branch, ds_endereco NULLS FIRST, nu_endereco, ds_complemento_endereco NULLS FIRST,
     nu_telefone NULLS FIRST, ds_rede NULLS FIRST, ds_razao_social NULLS FIRST"""
 
@@ -165,7 +172,29 @@ SELECT k, k, label, label, k FROM (VALUES (-1, 'Não informado'), (-2, 'Não apl
 
 LOAD_FACT_PRICES = f"SELECT {FACT_COLUMNS} FROM ({keyed_survey()}) WHERE dt_pesquisa > {MARK}"
 
-_NEW_MEMBERS = (LOAD_DIM_DATE, LOAD_DIM_NEIGHBOURHOOD, LOAD_DIM_PACKAGING, LOAD_DIM_STORE, LOAD_DIM_PRODUCT, LOAD_DIM_UNIT)
+LOAD_FACTS_EVERY_SPELLING = f"""
+SELECT coalesce(sk_data, -3) AS sk_data, coalesce(sk_produto, -3) AS sk_produto, coalesce(sk_bairro, -3) AS sk_bairro,
+    coalesce(sk_estabelecimento, -3) AS sk_estabelecimento, coalesce(sk_unidade_medida, -3) AS sk_unidade_medida,
+    coalesce(sk_embalagem, -3) AS sk_embalagem, dt_pesquisa, price AS vl_preco_pesquisado,
+    TIMESTAMP '2020-01-20 06:00:00' AS dt_carga
+FROM ({typed_survey()}) s
+LEFT JOIN d_data ON sk_data > 0 AND dt_referencia = dt_pesquisa
+LEFT JOIN d_produto p ON sk_produto > 0 AND p.cd_produto = s.cd_produto
+LEFT JOIN d_bairro b ON sk_bairro > 0 AND b.cd_bairro = s.cd_bairro
+LEFT JOIN d_embalagem e ON sk_embalagem > 0 AND e.cd_embalagem = s.cd_embalagem
+LEFT JOIN d_unidade_medida u ON sk_unidade_medida > 0 AND u.cd_unidade_medida = s.cd_unidade_medida
+LEFT JOIN d_estabelecimento
+    ON sk_estabelecimento > 0 AND TRY_CAST(cd_rede AS BIGINT) = chain AND TRY_CAST(cd_filial AS BIGINT) = branch
+WHERE loadable AND dt_pesquisa > {MARK}"""
+
+_NEW_MEMBERS = (
+    LOAD_DIM_DATE,
+    LOAD_DIM_NEIGHBOURHOOD,
+    LOAD_DIM_PACKAGING,
+    LOAD_DIM_STORE,
+    LOAD_DIM_PRODUCT,
+    LOAD_DIM_UNIT,
+)
 _EXTENDED_DIMENSIONS = ", ".join(
     f"{dimension.table}_extended AS (SELECT * FROM {dimension.table} UNION ALL SELECT * FROM ({new}))"
     for dimension, new in zip(DIMENSIONS, _NEW_MEMBERS)

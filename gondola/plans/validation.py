@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gondola.errors import BadInputError
 from gondola.functions.parsing import parse_code, parse_day, parse_pack_quantity, parse_price
 from gondola.functions.predicates import any_of
 from gondola.operators.joins import join_lookup
@@ -16,10 +17,6 @@ from gondola.sources.scratch import scratch_scope
 from gondola.sources.table import Table
 
 
-class BadInputError(ValueError):
-    """A strict job met input that it cannot load, and stopped before writing anything."""
-
-
 @dataclass(frozen=True)
 class Field:
     """A staged text column ``source``, which ``parse`` turns into the typed column ``name``."""

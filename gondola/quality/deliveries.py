@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,10 @@ from gondola.concurrency import in_parallel
 from gondola.functions.money import exactly
 from gondola.functions.predicates import all_of
 from gondola.operators.joins import Lookup, join_lookup, join_lookups
+from gondola.operators.selection import first_per_key
 from gondola.operators.sizing import spread
+from gondola.plans.members import Offer
+from gondola.plans.staging import malformed_lines
 from gondola.plans.validation import (
     ALL_SURVEY_FIELDS,
     CHAIN_CODE,
@@ -21,10 +26,12 @@ from gondola.plans.validation import (
     SURVEY_DAY,
     bad_rows,
     good_rows,
+    loadable_rows,
     refuse_any,
     with_typed,
 )
 from gondola.schemas import DAY, LONG, NEIGHBOURHOOD, PACKAGING, STORE, UNIT
+from gondola.sources.delimited import is_record
 from gondola.sources.table import Table
 from gondola.warehouse import Warehouse
 
@@ -43,6 +50,57 @@ def separate_bad_rows(staged: DataFrame, good: Table, bad: Table, *, strict: boo
     return bad.read().select("line_id", F.inline("faults"))
 
 
+def count_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """What staging does with the lines of each raw file. Skipped, rejected and staged lines add up to all."""
+    totals = lines.groupBy("file_name").agg(
+        F.count("*").alias("lines"), F.count_if(~is_record(fields)).alias("skipped_lines")
+    )
+    rejected = malformed_lines(lines, fields).groupBy("file_name").agg(F.count("*").alias("rejected_lines"))
+    counts = totals.join(rejected, "file_name", "left").fillna(0)
+    return counts.withColumn("staged_lines", F.col("lines") - F.col("skipped_lines") - F.col("rejected_lines"))
+
+
+def future_days(staged: DataFrame) -> DataFrame:
+    """The days on loadable rows that lie after the row's own arrival, such as a mistyped year.
+
+    One such row moves the date mark into the future, and every real price until then is skipped.
+    ``days_ahead`` is how long that would last.
+    """
+    ahead = F.datediff(DAY, F.to_date("received_at"))
+    return (
+        loadable_rows(staged, ahead > 0)
+        .groupBy("file_name", DAY)
+        .agg(F.count("*").alias("staged_rows"), F.min("line_id").alias("first_line_id"), F.max(ahead).alias("days_ahead"))
+    )
+
+
+def ignored_changes(warehouse: Warehouse, offers: Sequence[Offer]) -> DataFrame:
+    """The staged attribute values that the insert-only load passes over, because their member exists already.
+
+    A value is set against that of the member with the lowest key, which is the one that new facts get.
+    """
+
+    def changes(offer: Offer) -> DataFrame:
+        dimension = offer.dimension
+        compared = [name for name in dimension.attributes if not name.startswith("cd_")]
+        members = warehouse.read(dimension.table).where(F.col(dimension.key) > 0)
+        members = members.select(*dimension.codes(), dimension.key, F.struct(*compared).alias("stored"))
+        in_use = first_per_key(members, dimension.code_names, [dimension.key])
+        values = (
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.col("stored")[name].cast("string").alias("stored_value"),
+                F.col(name).cast("string").alias("staged_value"),
+            )
+            for name in compared
+        )
+        member = F.lit(dimension.table).alias("table_name"), F.col(dimension.key).alias("member_key")
+        return join_lookup(offer.members, in_use, dimension.code_names).select(*member, F.inline(F.array(*values)))
+
+    compared_values = reduce(DataFrame.union, map(changes, offers))
+    return compared_values.where(~F.col("stored_value").eqNullSafe(F.col("staged_value"))).distinct()
+
+
 def audit_files(staged: DataFrame, mark: date) -> DataFrame:
     """For each delivered file: the days it covers, its largest delay, and the rows that ``mark`` would drop."""
     day = F.col(DAY)

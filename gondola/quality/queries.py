@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gondola.plans import members
 from gondola.plans.facts import date_mark
+from gondola.plans.staging import SURVEY_LINES
 from gondola.quality import constraints, deliveries, facts
-from gondola.schemas import FACTS, PRODUCT, STAGED_CATALOGUE, STAGED_SURVEY, STORE
+from gondola.schemas import FACTS, PRODUCT, STAGED_CATALOGUE, STAGED_SURVEY, STORE, SURVEY_FIELDS
+from gondola.sources.delimited import read_lines
 from gondola.warehouse import Warehouse
 
 
@@ -42,6 +45,23 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.audit_files(warehouse.read(STAGED_SURVEY), date_mark(warehouse))
 
 
+def raw_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each raw price file are skipped, rejected and staged."""
+    return deliveries.count_lines(read_lines(spark, f"{data_dir}/{SURVEY_LINES}.parquet"), SURVEY_FIELDS)
+
+
+def future_dated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged days later than their own arrival, which would move the date mark past real prices."""
+    return deliveries.future_days(Warehouse(spark, data_dir).read(STAGED_SURVEY))
+
+
+def ignored_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged names, addresses and other attributes that differ from the stored member's and will not be loaded."""
+    warehouse = Warehouse(spark, data_dir)
+    offers = [*members.survey_offers(warehouse.read(STAGED_SURVEY)), members.products(warehouse.read(STAGED_CATALOGUE))]
+    return deliveries.ignored_changes(warehouse, offers)
+
+
 def catalogue_code_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue rows that reuse the product code of an earlier row."""
     return deliveries.code_collisions(Warehouse(spark, data_dir).read(STAGED_CATALOGUE))

@@ -1,9 +1,9 @@
 """What each check and audit should return, restated in DuckDB SQL over views named after the tables."""
 
 from gondola.functions.sql import code_sql
-from gondola.plans.sql import MARK, typed_survey
+from gondola.plans.sql import MARK, OFFERED_MEMBERS, STAGE_SURVEY_FILES, typed_survey
 from gondola.quality.constraints import REQUIRED_COLUMNS, WIDTHS
-from gondola.schemas import DIMENSIONS
+from gondola.schemas import DIMENSIONS, Dimension
 
 _UNION = "\nUNION ALL\n"
 
@@ -66,6 +66,47 @@ SELECT file_name, {MARK} AS mark, count(*) AS staged_rows, count(*) - count(dt_p
 FROM ({typed_survey()})
 GROUP BY file_name"""
 
+RAW_FILE_AUDIT = f"""
+SELECT file_name, lines, skipped_lines, lines - skipped_lines - coalesce(staged, 0) AS rejected_lines,
+    coalesce(staged, 0) AS staged_lines
+FROM (
+    SELECT file_name, count(*) AS lines,
+        count(*) FILTER (line_text = '' OR starts_with(line_text, 'DATA_PESQUISA;')) AS skipped_lines
+    FROM csv_pesquisa GROUP BY ALL
+)
+LEFT JOIN (SELECT file_name, count(*) AS staged FROM ({STAGE_SURVEY_FILES}) GROUP BY ALL) USING (file_name)"""
+
+FUTURE_DATED_ROWS = f"""
+SELECT file_name, dt_pesquisa, count(*) AS staged_rows, min(line_id) AS first_line_id,
+    CAST(dt_pesquisa - CAST(min(received_at) AS DATE) AS INT) AS days_ahead
+FROM ({typed_survey()})
+WHERE loadable AND dt_pesquisa > received_at
+GROUP BY file_name, dt_pesquisa"""
+
+
+def _same_member(dimension: Dimension) -> str:
+    return " AND ".join(f"TRY_CAST(d.{stored} AS BIGINT) = s.{code}" for code, stored in dimension.natural_key.items())
+
+
+def _as_text(table: str, name: str) -> str:
+    text = f"CAST({table}.{name} AS VARCHAR)"
+    return f"replace({text}, 'inf', 'Infinity')" if name == "qtd_medida" else text
+
+
+_COMPARED_VALUES = _UNION.join(
+    f"""SELECT '{dimension.table}' AS table_name, min({dimension.key}) AS member_key, '{name}' AS column_name,
+        first({_as_text("d", name)} ORDER BY {dimension.key}) AS stored_value, {_as_text("s", name)} AS staged_value
+    FROM ({offered}) s JOIN {dimension.table} d ON {dimension.key} > 0 AND {_same_member(dimension)}
+    GROUP BY s.{name}, s.{", s.".join(dimension.code_names)}"""
+    for dimension, offered in OFFERED_MEMBERS.items()
+    for name in dimension.attributes
+    if not name.startswith("cd_")
+)
+
+IGNORED_ATTRIBUTE_CHANGES = f"""
+WITH typed AS ({typed_survey()})
+SELECT DISTINCT * FROM ({_COMPARED_VALUES}) WHERE stored_value IS DISTINCT FROM staged_value"""
+
 CATALOGUE_CODE_COLLISIONS = f"""
 WITH coded AS (SELECT *, {code_sql("codigo_produto")} AS cd_produto FROM stg_produto),
 firsts AS (SELECT * FROM coded QUALIFY row_number() OVER (PARTITION BY cd_produto ORDER BY line_id) = 1)

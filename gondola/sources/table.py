@@ -185,7 +185,7 @@ class Table:
     def _write(self, rows: DataFrame) -> Written:
         """Store the rows in a new, unpublished folder, counting them on the way."""
         if self.schema:
-            rows = rows.to(self.schema)
+            rows = rows.select(*self.schema.names).to(self.schema)
         measures = [F.count("*").alias("count")]
         if self.month_of:
             measures += [F.min(self.month_of).alias("first_date"), F.max(self.month_of).alias("last_date")]
@@ -198,7 +198,8 @@ class Table:
             system, path = files.locate(self.spark, own_folder)
             system.delete(path, True)
             return Written(self)
-        months = {f"{part}/{name}": name.removeprefix("month=") for name in files.subfolders(self.spark, own_folder)}
+        names = [name for name in files.subfolders(self.spark, own_folder) if name.startswith("month=")]
+        months = {f"{part}/{name}": name.removeprefix("month=") for name in names}
         return Written(self, months or {part: None}, **measured)
 
     def _publish(

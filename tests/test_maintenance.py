@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gondola.maintenance.backfill import backfill
+from gondola.maintenance.compaction import compact_star
 from gondola.maintenance.keys import MERGED_KEYS, merge_duplicates, repair_dates
 from gondola.maintenance.products import identify_unknown_products, upsert_products
 from gondola.maintenance.summary import MONTHLY_SUMMARY, build_summary, merge_delivery
@@ -95,3 +96,15 @@ def test_merged_summary_equals_a_rebuilt_one(odd_warehouse):
     load_facts(odd_warehouse, staged)
     build_summary(odd_warehouse)
     assert rows_of(summary.read()) == merged
+
+
+def test_compaction_keeps_the_rows_and_leaves_tidy_months_alone(odd_warehouse):
+    facts, places = odd_warehouse.table(FACTS), odd_warehouse.table("d_bairro")
+    places.append(places.read().where("sk_bairro = 5").withColumn("sk_bairro", F.lit(6)))
+    expected = rows_of(facts.read().union(facts.read().where(F.month(DAY) == 6))), rows_of(places.read())
+    compact_star(odd_warehouse)
+    *closed_months, _ = facts.folders()
+    facts.append(facts.read_months([date(2019, 6, 1)]))
+    compact_star(odd_warehouse)
+    assert (rows_of(facts.read()), rows_of(places.read())) == expected
+    assert (facts.folders()[:-1], len(closed_months), len(places.folders())) == (closed_months, 5, 1)

@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from gondola.publishing.database import PublishError, import_star, publish_star
+from gondola.errors import PublishError
+from gondola.publishing.database import import_star, publish_star
 from gondola.publishing.declared import DESIGN_TABLES, drop_declared, load_declared
 from gondola.publishing.extracts import WIDE_SNAPSHOT, refresh_snapshot
 from gondola.schemas import STAR_TABLES
@@ -60,6 +61,19 @@ def test_a_value_changed_by_the_database_is_noticed(spark, odd_warehouse):
         publish_star(odd_warehouse, Shouting.embedded(spark))
 
 
+def test_rows_doubled_by_a_retried_task_are_sent_again(spark, odd_warehouse):
+    pending = ["d_bairro"]
+
+    class Doubling(Database):
+        def write(self, name, rows):
+            super().write(name, rows)
+            if name in pending:
+                super().write(pending.pop(), rows, append=True)
+
+    figures = publish_star(odd_warehouse, Doubling.embedded(spark))
+    assert not pending and ("d_bairro", 5) in rows_of(figures, "table_name", "row_count")
+
+
 def test_address_and_credentials_come_from_settings_and_are_not_printed(spark, configure):
     assert Database.from_settings(spark) is None
     # The address and the password are made up for the test; nothing connects to them.

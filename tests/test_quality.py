@@ -3,7 +3,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from gondola.plans.validation import BadInputError
+from gondola.errors import BadInputError
 from gondola.quality.constraints import REQUIRED_COLUMNS, WIDTHS, repeated_keys
 from gondola.quality.deliveries import separate_bad_rows
 from gondola.quality.facts import audit_sample

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gondola.analytics.items import ITEM, item_facts, last_survey_day, latest_prices, product_facts
+from gondola.analytics.items import ITEM, item_facts, last_survey_day, latest_prices, log_totals, product_facts
 from gondola.functions.dates import month_start
 from gondola.functions.money import mean_of_total
 from gondola.functions.predicates import positive
@@ -64,7 +64,7 @@ def chain_price_levels(facts: DataFrame, stores: DataFrame) -> DataFrame:
     """
     market = ["sk_produto", "month_start"]
     prices = join_lookups(item_facts(facts).select(*ITEM, month_start(DAY), PRICE), [_chains(stores)])
-    cells = materialize(prices.groupBy("cd_rede", *market).agg(F.count("*").alias("n"), F.sum(F.ln(PRICE)).alias("logs")))
+    cells = materialize(prices.groupBy("cd_rede", *market).agg(*log_totals()))
     market_prices = cells.groupBy(*market).agg((F.sum("logs") / F.sum("n")).alias("market_log"))
     excess = F.sum(F.col("logs") - F.col("n") * F.col("market_log"))
     return (
@@ -87,7 +87,8 @@ def chain_rivals(facts: DataFrame, stores: DataFrame, neighbourhoods: DataFrame)
     """
     market = ["cd_bairro", "sk_produto", "month_start"]
     placed = item_facts(facts).where(positive("sk_bairro")).select(*ITEM, "sk_bairro", month_start(DAY), PRICE)
-    placed = join_lookups(placed, [_chains(stores), Lookup(neighbourhoods.select("sk_bairro", "cd_bairro"), ["sk_bairro"])])
+    codes = Lookup(neighbourhoods.select("sk_bairro", "cd_bairro"), ["sk_bairro"])
+    placed = join_lookups(placed, [_chains(stores), codes])
     offers = placed.groupBy(*market, "cd_rede").agg(F.min(PRICE).alias("offer"))
     a, b = F.col("a.offer"), F.col("b.offer")
     return (
@@ -105,11 +106,12 @@ def chain_rivals(facts: DataFrame, stores: DataFrame, neighbourhoods: DataFrame)
 def unit_prices(facts: DataFrame, products: DataFrame, units: DataFrame) -> DataFrame:
     """Each product's mean price per kilogram or litre, and its ratio to the median of its category."""
     quantity = F.col("qtd_medida")
-    sized = products.where((quantity > 0) & (quantity < float("inf"))).select("sk_produto", "ds_categoria", "qtd_medida")
+    sized = products.where((quantity > 0) & (quantity < float("inf")))
     conversion = base_unit(F.col("ds_unidade_medida_sigla"))
     convertible = units.select("sk_unidade_medida", conversion.alias("base")).where(F.col("base").isNotNull())
 
-    prices = join_lookup(product_facts(facts).select("sk_produto", "sk_unidade_medida", PRICE), convertible, "sk_unidade_medida")
+    prices = product_facts(facts).select("sk_produto", "sk_unidade_medida", PRICE)
+    prices = join_lookup(prices, convertible, "sk_unidade_medida")
     per_product = materialize(
         prices.groupBy("sk_produto", F.col("base.unit").alias("base_unit"))
         .agg(F.count("*").alias("observations"), F.avg(F.col(PRICE).cast("double") * F.col("base.per")).alias("scaled"))

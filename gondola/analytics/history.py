@@ -48,7 +48,8 @@ def discounts(facts: DataFrame, max_share: float = 0.9, max_span_days: int = 60)
         F.lead(price).over(visits).alias("price_after"),
         F.datediff(F.lead(DAY).over(visits), F.lag(DAY).over(visits)).alias("span"),
     )
-    dips = with_neighbours.where((F.col("span") <= max_span_days) & (price <= exactly(max_share) * F.least(before, after)))
+    is_dip = price <= exactly(max_share) * F.least(before, after)
+    dips = with_neighbours.where(is_dip & (F.col("span") <= max_span_days))
     return dips.drop("span").withColumn("discount", 1 - price.cast("double") / before.cast("double"))
 
 

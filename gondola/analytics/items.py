@@ -33,10 +33,16 @@ def day_prices(facts: DataFrame) -> DataFrame:
 
 def latest_prices(facts: DataFrame, *periods: Column) -> DataFrame:
     """Each item's latest day and its day ``price``, within each of the ``periods`` if any, in one aggregation."""
-    latest = item_facts(facts).groupBy(*ITEM, *periods).agg(F.max(F.struct(DAY, (-F.col(PRICE)).alias("minus"))).alias("_last"))
+    latest_then_lowest = F.struct(DAY, (-F.col(PRICE)).alias("minus"))
+    latest = item_facts(facts).groupBy(*ITEM, *periods).agg(F.max(latest_then_lowest).alias("_last"))
     return latest.withColumns({DAY: F.col("_last")[DAY], "price": -F.col("_last.minus")}).drop("_last")
 
 
+def log_totals() -> list[Column]:
+    """Aggregates: the number ``n`` of prices and the sum of their ``logs``, from which geometric means follow."""
+    return [F.count("*").alias("n"), F.sum(F.ln(PRICE)).alias("logs")]
+
+
 def last_survey_day(facts: DataFrame) -> Column:
     """The latest day of the whole table, as a scalar subquery."""
     return facts.agg(F.max(DAY)).scalar()

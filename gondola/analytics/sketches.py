@@ -60,8 +60,9 @@ def category_quantiles(
     """Quantiles of the positive prices per category and month. Each is a price that occurs, within ``rank_error``."""
     prices = facts.where(positive(PRICE)).select("sk_produto", month_start(DAY), PRICE)
     estimates = F.percentile_approx(PRICE, list(quantiles.values()), round(1 / rank_error))
+    named = (estimates[place].alias(name) for place, name in enumerate(quantiles))
     return (
         join_lookup(prices, products.select("sk_produto", "ds_categoria"), "sk_produto")
         .groupBy("ds_categoria", "month_start")
-        .agg(F.count("*").alias("observations"), *(estimates[place].alias(name) for place, name in enumerate(quantiles)))
+        .agg(F.count("*").alias("observations"), *named)
     )

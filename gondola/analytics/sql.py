@@ -6,13 +6,15 @@ PRODUCT_PRICES = f"""
     SELECT *, vl_preco_pesquisado AS price, {month_sql()} AS month_start
     FROM f_pesquisa WHERE vl_preco_pesquisado > 0 AND sk_produto > 0"""
 ITEM_PRICES = f"{PRODUCT_PRICES} AND sk_estabelecimento > 0"
-DAY_PRICES = f"SELECT sk_estabelecimento, sk_produto, dt_pesquisa, min(price) AS price FROM ({ITEM_PRICES}) GROUP BY ALL"
+DAY_PRICES = f"""
+    SELECT sk_estabelecimento, sk_produto, dt_pesquisa, min(price) AS price FROM ({ITEM_PRICES}) GROUP BY ALL"""
 _LAST_DAY = "(SELECT max(dt_pesquisa) FROM f_pesquisa)"
 _ITEM_BY_DAY = "(PARTITION BY sk_estabelecimento, sk_produto ORDER BY dt_pesquisa)"
 
 CHEAPEST_STORES_PER_PRODUCT = f"""
 SELECT sk_produto,
-    CAST(row_number() OVER (PARTITION BY sk_produto ORDER BY price, dt_pesquisa DESC, sk_estabelecimento) AS INT) AS position,
+    CAST(row_number() OVER (PARTITION BY sk_produto ORDER BY price, dt_pesquisa DESC, sk_estabelecimento) AS INT)
+        AS position,
     sk_estabelecimento, price, dt_pesquisa
 FROM (SELECT * FROM ({DAY_PRICES}) QUALIFY lead(dt_pesquisa) OVER {_ITEM_BY_DAY} IS NULL)
 WHERE {_LAST_DAY} - dt_pesquisa <= 30
@@ -20,7 +22,8 @@ QUALIFY position <= 3"""
 
 BASKET_COST_BY_STORE = f"""
 WITH days AS ({DAY_PRICES}),
-basket AS (SELECT sk_produto FROM days GROUP BY ALL ORDER BY count(DISTINCT sk_estabelecimento) DESC, sk_produto LIMIT 5),
+basket AS (SELECT sk_produto FROM days GROUP BY ALL
+    ORDER BY count(DISTINCT sk_estabelecimento) DESC, sk_produto LIMIT 5),
 latest AS (
     SELECT {month_sql()} AS month_start, sk_estabelecimento, sk_produto, arg_max(price, dt_pesquisa) AS price
     FROM days JOIN basket USING (sk_produto) GROUP BY ALL
@@ -45,7 +48,8 @@ WITH offers AS (
     FROM ({ITEM_PRICES}) JOIN d_estabelecimento USING (sk_estabelecimento) JOIN d_bairro USING (sk_bairro)
     WHERE sk_bairro > 0 GROUP BY ALL
 )
-SELECT a.cd_rede AS chain_a, b.cd_rede AS chain_b, count(*) AS comparisons, count(*) FILTER (a.offer < b.offer) AS a_cheaper,
+SELECT a.cd_rede AS chain_a, b.cd_rede AS chain_b, count(*) AS comparisons,
+    count(*) FILTER (a.offer < b.offer) AS a_cheaper,
     count(*) FILTER (a.offer > b.offer) AS b_cheaper, count(*) FILTER (a.offer = b.offer) AS same_price
 FROM offers a JOIN offers b USING (cd_bairro, sk_produto, month_start)
 WHERE a.cd_rede < b.cd_rede
@@ -55,7 +59,8 @@ UNIT_PRICE_BY_PRODUCT = f"""
 SELECT *, unit_price / median(unit_price) OVER (PARTITION BY ds_categoria, base_unit) AS relative_price
 FROM (
     SELECT sk_produto, if(ds_unidade_medida_sigla IN ('GR', 'KG'), 'KG', 'LT') AS base_unit, ds_categoria,
-        count(*) AS observations, avg(price / qtd_medida * if(ds_unidade_medida_sigla IN ('GR', 'ML'), 1000, 1)) AS unit_price
+        count(*) AS observations,
+        avg(price / qtd_medida * if(ds_unidade_medida_sigla IN ('GR', 'ML'), 1000, 1)) AS unit_price
     FROM ({PRODUCT_PRICES}) JOIN d_produto USING (sk_produto) JOIN d_unidade_medida USING (sk_unidade_medida)
     WHERE qtd_medida > 0 AND isfinite(qtd_medida) AND ds_unidade_medida_sigla IN ('GR', 'KG', 'ML', 'LT')
     GROUP BY ALL
@@ -90,7 +95,8 @@ JOIN usual USING (sk_produto, month_start)
 WHERE own > 3 * cents OR 3 * own < cents"""
 
 PRICE_SPELLS = f"""
-SELECT * EXCLUDE (island), lag(price) OVER (PARTITION BY sk_estabelecimento, sk_produto ORDER BY first_date) AS previous_price
+SELECT * EXCLUDE (island),
+    lag(price) OVER (PARTITION BY sk_estabelecimento, sk_produto ORDER BY first_date) AS previous_price
 FROM (
     SELECT sk_estabelecimento, sk_produto, min(dt_pesquisa) AS first_date, max(dt_pesquisa) AS last_date,
         count(*) AS observed_days, price, island

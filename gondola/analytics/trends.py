@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gondola.analytics.items import ITEM, item_facts, product_facts
+from gondola.analytics.items import ITEM, item_facts, log_totals, product_facts
 from gondola.functions.dates import month_start
 from gondola.functions.money import mean_of_total, mean_price
 from gondola.functions.predicates import positive
@@ -40,7 +40,7 @@ def price_trends(facts: DataFrame, min_days: int = 10) -> DataFrame:
     daily = (
         product_facts(facts)
         .groupBy("sk_produto", DAY)
-        .agg(F.count("*").alias("n"), F.sum(F.ln(PRICE)).alias("logs"))
+        .agg(*log_totals())
         .withColumn("x", F.datediff(DAY, F.max(DAY).over(Window.partitionBy("sk_produto"))).cast("double"))
     )
     mean_x, mean_log = F.sum(n * x) / F.sum(n), F.sum(logs) / F.sum(n)
@@ -63,11 +63,12 @@ def category_index(facts: DataFrame, products: DataFrame) -> DataFrame:
     """
     by_month = Window.partitionBy(*ITEM).orderBy("month_start")
     follows = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
+    change = F.when(follows, F.ln(F.col("mean") / F.lag("mean").over(by_month)))
     changes = (
         item_facts(facts)
         .groupBy(*ITEM, month_start(DAY))
         .agg(mean_price(PRICE).alias("mean"))
-        .select("sk_produto", "month_start", F.when(follows, F.ln(F.col("mean") / F.lag("mean").over(by_month))).alias("change"))
+        .select("sk_produto", "month_start", change.alias("change"))
     )
     links = (
         join_lookup(changes, products.select("sk_produto", "ds_categoria"), "sk_produto")
@@ -81,7 +82,8 @@ def category_index(facts: DataFrame, products: DataFrame) -> DataFrame:
 def calendar_profile(facts: DataFrame, calendar: DataFrame, products: DataFrame) -> DataFrame:
     """How dear each category is per season and per weekday; 1 is every product at its own mean price."""
     periods = {"season": "ds_estacao", "weekday": "ds_dia_da_semana"}
-    days = calendar.where(positive("sk_data")).select("sk_data", *(F.col(name).alias(kind) for kind, name in periods.items()))
+    period_names = (F.col(name).alias(kind) for kind, name in periods.items())
+    days = calendar.where(positive("sk_data")).select("sk_data", *period_names)
     product = Window.partitionBy("sk_produto")
     usual = mean_of_total(F.sum("total").over(product), F.sum("n").over(product))
     cells = (

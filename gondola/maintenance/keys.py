@@ -66,7 +66,8 @@ def merge_duplicates(
 
     def repoint(rows: DataFrame) -> DataFrame:
         joined = join_lookups(rows, [Lookup(moves_in(dimension), [dimension.key], "left") for dimension in dimensions])
-        return joined.withColumns({dimension.key: F.coalesce(dimension.table, dimension.key) for dimension in dimensions})
+        surviving = {dimension.key: F.coalesce(dimension.table, dimension.key) for dimension in dimensions}
+        return joined.withColumns(surviving)
 
     def remove_members(dimension: Dimension) -> None:
         table = warehouse.table(dimension.table)

@@ -71,7 +71,8 @@ def _priced() -> Column:
 def _evidence(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Per visit and price that was sent again: how many of its products have no fact, and which if only one."""
     old = good_rows(staged, [SURVEY_DAY]).where(F.col(DAY) <= date_mark(warehouse))
-    resent = good_rows(old, [CHAIN_CODE, BRANCH_CODE, PRODUCT_CODE, SURVEY_PRICE]).select(*_VISIT, "cd_produto", _priced())
+    typed = good_rows(old, [CHAIN_CODE, BRANCH_CODE, PRODUCT_CODE, SURVEY_PRICE])
+    resent = typed.select(*_VISIT, "cd_produto", _priced())
     candidates = (
         without_fact(warehouse, materialize(resent.distinct()))
         .groupBy(*_VISIT, "priced")
@@ -111,7 +112,8 @@ def identify_unknown_products(warehouse: Warehouse, staged: DataFrame, catalogue
     repairs = repairs.select(STORE.key, DAY, _priced(), F.col(PRODUCT.key).alias("found"))
 
     def repoint(facts: DataFrame) -> DataFrame:
-        matched = join_lookup(facts.where(is_unknown).select("*", _priced()), repairs, [STORE.key, DAY, "priced"], "left")
+        unnamed = facts.where(is_unknown).select("*", _priced())
+        matched = join_lookup(unnamed, repairs, [STORE.key, DAY, "priced"], "left")
         repaired = matched.withColumn(PRODUCT.key, F.coalesce("found", PRODUCT.key))
         return facts.where(~is_unknown).union(repaired.select(*facts.columns))
 

@@ -20,7 +20,8 @@ WITH products AS (SELECT * FROM d_produto)
 SELECT line_id, {FACT_COLUMNS}
 FROM ({keyed_survey()}) ANTI JOIN ({_LOADED_OBSERVATIONS}) USING (chain, branch, cd_produto, dt_pesquisa)
 WHERE dt_pesquisa > DATE '1900-01-01' AND dt_pesquisa <= {MARK} AND sk_estabelecimento <> -3 AND sk_produto <> -3
-QUALIFY row_number() OVER (PARTITION BY chain, branch, cd_produto, dt_pesquisa ORDER BY received_at DESC, line_id DESC) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY chain, branch, cd_produto, dt_pesquisa ORDER BY received_at DESC, line_id DESC) = 1"""
 
 UPSERT_PRODUCT_ATTRIBUTES = f"""
 WITH compared AS (
@@ -41,7 +42,8 @@ unexplained AS (
     WHERE price IS NOT NULL OR preco_pesquisado IS NULL
 ),
 cells AS (
-    SELECT f.*, count(DISTINCT cd_produto) AS candidates, if(count(DISTINCT cd_produto) = 1, min(cd_produto), NULL) AS code
+    SELECT f.*, count(DISTINCT cd_produto) AS candidates,
+        if(count(DISTINCT cd_produto) = 1, min(cd_produto), NULL) AS code
     FROM (
         SELECT sk_estabelecimento, dt_pesquisa, vl_preco_pesquisado, count(*) AS facts
         FROM f_pesquisa WHERE sk_produto = -3 GROUP BY ALL
@@ -51,7 +53,8 @@ cells AS (
         AND u.dt_pesquisa = f.dt_pesquisa AND price IS NOT DISTINCT FROM vl_preco_pesquisado
     GROUP BY ALL
 ),
-keyed AS (SELECT *, (SELECT min(sk_produto) FROM products WHERE sk_produto > 0 AND cd_produto = code) AS found FROM cells)
+keyed AS (SELECT *, (SELECT min(sk_produto) FROM products WHERE sk_produto > 0 AND cd_produto = code) AS found
+    FROM cells)
 SELECT sk_estabelecimento, dt_pesquisa, vl_preco_pesquisado, facts,
     CASE WHEN found IS NOT NULL THEN 'repaired' WHEN candidates = 0 THEN 'not sent again'
         WHEN candidates = 1 THEN 'not in catalogue' ELSE 'ambiguous' END AS outcome,
@@ -68,12 +71,14 @@ WITH days AS (
 )
 SELECT chain, branch, CAST(row_number() OVER w AS INT) AS version, state[1] AS ds_endereco, state[2] AS nu_telefone,
     state[3] AS ds_razao_social, dt_pesquisa AS valid_from, lead(dt_pesquisa) OVER w AS valid_to
-FROM (SELECT * FROM days QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY chain, branch ORDER BY dt_pesquisa))
+FROM (SELECT * FROM days
+    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY chain, branch ORDER BY dt_pesquisa))
 WINDOW w AS (PARTITION BY chain, branch ORDER BY dt_pesquisa)"""
 
 MERGE_DUPLICATE_MEMBERS = "\nUNION ALL\n".join(
     f"""SELECT 'd_{name}' AS table_name, *, (SELECT count(*) FROM f_pesquisa WHERE sk_{name} = old_key) AS facts_moved
-    FROM (SELECT sk_{name} AS old_key, min(sk_{name}) OVER (PARTITION BY {codes}) AS new_key FROM d_{name} WHERE sk_{name} > 0)
+    FROM (SELECT sk_{name} AS old_key, min(sk_{name}) OVER (PARTITION BY {codes}) AS new_key
+        FROM d_{name} WHERE sk_{name} > 0)
     WHERE old_key <> new_key"""
     for name, codes in {
         "bairro": "cd_bairro",
@@ -97,7 +102,8 @@ WHERE sk_data <> new_key
 GROUP BY ALL"""
 
 REFRESH_MONTHLY_SUMMARY = f"""
-SELECT sk_produto, {month_sql()} AS month_start, count(*) AS observations, CAST(sum(price) AS DECIMAL(28, 2)) AS price_sum,
+SELECT sk_produto, {month_sql()} AS month_start, count(*) AS observations,
+    CAST(sum(price) AS DECIMAL(28, 2)) AS price_sum,
     min(price) AS min_price, max(price) AS max_price
 FROM (
     SELECT sk_produto, dt_pesquisa, vl_preco_pesquisado AS price FROM f_pesquisa

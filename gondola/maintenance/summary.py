@@ -70,6 +70,7 @@ def merge_delivery(warehouse: Warehouse, staged: DataFrame) -> None:
         months, new_mark = by_code.agg(F.collect_set("month_start"), F.max("last_date")).first()
         if not months:
             return
-        keyed = join_lookups(by_code.where(F.col("observations") > 0), [key_map(PRODUCT, warehouse.read(PRODUCT.table))])
+        priced = by_code.where(F.col("observations") > 0)
+        keyed = join_lookups(priced, [key_map(PRODUCT, warehouse.read(PRODUCT.table))])
         new = keyed.fillna(UNKNOWN_KEY, [PRODUCT.key]).select(*SUMMARY_SCHEMA.names)
         table.rewrite_months(months, lambda stored: _combine(stored, new), {"mark": new_mark.isoformat()})

@@ -25,7 +25,8 @@ def similar_names(products: DataFrame, threshold: float = 0.8) -> DataFrame:
     ``similarity`` is the exact Jaccard similarity of the names' trigrams. Each different name is
     compared once, however many products have it, and products with equal names are never missed.
     """
-    named = products.where(F.col(PRODUCT.key) > 0).select(PRODUCT.key, normalise_name(F.col("ds_produto")).alias("text"))
+    name = normalise_name(F.col("ds_produto")).alias("text")
+    named = products.where(F.col(PRODUCT.key) > 0).select(PRODUCT.key, name)
     named = materialize(named).where(F.length("text") >= 3)
     names = materialize(named.groupBy("text").agg(F.min(PRODUCT.key).alias("id")))
     bearers = join_lookup(named, names, "text").select("id", PRODUCT.key)
@@ -53,7 +54,8 @@ def _described_codes(products: DataFrame, catalogue: DataFrame, facts: DataFrame
     return (
         first_per_key(described, ["cd_produto"], [PRODUCT.key])
         .join(usual_prices(facts, products), "cd_produto", "left")
-        .select("cd_produto", "ds_produto", F.col("usual_price").cast("double"), F.when(name != "", label).alias("label"))
+        .withColumn("label", F.when(name != "", label))
+        .select("cd_produto", "ds_produto", F.col("usual_price").cast("double"), "label")
     )
 
 
@@ -71,7 +73,8 @@ def equivalent_goods(
     """
     codes = materialize(_described_codes(products, catalogue, facts))
     labelled = codes.where(F.col("label").isNotNull())
-    labels = materialize(labelled.groupBy("label").agg(F.min("cd_produto").alias("id"), F.avg("usual_price").alias("price")))
+    labels = labelled.groupBy("label").agg(F.min("cd_produto").alias("id"), F.avg("usual_price").alias("price"))
+    labels = materialize(labels)
 
     # Packs can only hold the same amount if their sizes are equal but for a factor of 1000.
     quantity, base = F.col("label.quantity"), base_unit(F.col("label.unit"))
@@ -87,9 +90,11 @@ def equivalent_goods(
     edges = join_lookups(close, sides).where(same_amount & (price_ratio <= max_price_ratio)).select("id_a", "id_b")
 
     groups = with_components(labels.select("label", "id"), "id", edges, "group_code").drop("id")
-    grouped = join_lookup(codes, groups, "label", "left").withColumn("group_code", F.coalesce("group_code", "cd_produto"))
-    grouped = materialize(grouped.drop("label"))
-    totals = grouped.groupBy("group_code").agg(F.count("*").alias("group_size"), F.min("usual_price").alias("lowest_group_price"))
+    grouped = join_lookup(codes, groups, "label", "left").drop("label")
+    grouped = materialize(grouped.withColumn("group_code", F.coalesce("group_code", "cd_produto")))
+    totals = grouped.groupBy("group_code").agg(
+        F.count("*").alias("group_size"), F.min("usual_price").alias("lowest_group_price")
+    )
     return join_lookup(grouped, totals, "group_code").select(
         "cd_produto", "ds_produto", "group_code", "group_size", "usual_price", "lowest_group_price"
     )

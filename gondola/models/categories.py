@@ -7,7 +7,7 @@ The model is a table of words, so neither training nor scoring has to hold the v
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.concurrency import in_parallel
@@ -43,7 +43,7 @@ def train(labelled: DataFrame, model: Table) -> None:
         model.replace(votes, {"commonest_category": commonest and commonest.ds_categoria})
 
 
-def _commonest(model: Table):
+def _commonest(model: Table) -> Column:
     return F.lit(model.manifest().notes["commonest_category"]).cast("string")
 
 
@@ -60,7 +60,8 @@ def predict(products: DataFrame, model: Table, key: str = PRODUCT.key) -> DataFr
         .agg(against.alias("against"))
     )
     best = first_per_key(scores, [key], ["against", "predicted_category"]).drop("against")
-    return products.join(best, key, "left").withColumn("predicted_category", F.coalesce("predicted_category", _commonest(model)))
+    predicted = F.coalesce("predicted_category", _commonest(model))
+    return products.join(best, key, "left").withColumn("predicted_category", predicted)
 
 
 def train_and_test(products: DataFrame, model: Table, test_every: int = 5) -> Predictions:
@@ -70,8 +71,9 @@ def train_and_test(products: DataFrame, model: Table, test_every: int = 5) -> Pr
     always names the commonest training category.
     """
     category, role = F.col("ds_categoria"), F.col("role")
+    held_out = F.col("cd_produto") % test_every == 0
     described = products.where((F.col(PRODUCT.key) > 0) & F.col("ds_produto").isNotNull()).withColumn(
-        "role", F.when(category.isNull(), "unlabelled").when(F.col("cd_produto") % test_every == 0, "test").otherwise("train")
+        "role", F.when(category.isNull(), "unlabelled").when(held_out, "test").otherwise("train")
     )
     train(described.where(role == "train"), model)
     rows = materialize(predict(described, model).select(PRODUCT.key, "role", "ds_categoria", "predicted_category"))

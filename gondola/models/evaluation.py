@@ -30,7 +30,9 @@ class Predictions:
     evaluation: Evaluation
 
 
-def evaluate(test: DataFrame, measure: str, score: Callable[[Column], Column], model: Column, baseline: Column) -> Evaluation:
+def evaluate(
+    test: DataFrame, measure: str, score: Callable[[Column], Column], model: Column, baseline: Column
+) -> Evaluation:
     """Apply the aggregate ``score`` to both predictions over the test rows, and log the outcome."""
     evaluation = Evaluation(measure, *test.agg(F.count("*"), score(model), score(baseline)).first())
     log.info("%s", evaluation)

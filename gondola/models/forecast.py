@@ -35,11 +35,9 @@ class Smoother(NamedTuple):
 
     def log_price(self) -> Column:
         """The forecast for rows with the ``recent`` log prices, newest first, and their ``middle`` value."""
-        middle = F.col("middle")
+        floor, ceiling = F.col("middle") - self.band, F.col("middle") + self.band
         weights = [self.fade**age for age in range(RECENT_WEEKS)]
-        clipped = (
-            F.least(F.greatest(F.col("recent")[age], middle - self.band), middle + self.band) for age in range(RECENT_WEEKS)
-        )
+        clipped = (F.least(F.greatest(F.col("recent")[age], floor), ceiling) for age in range(RECENT_WEEKS))
         return sum(weight * price for weight, price in zip(weights, clipped)) / sum(weights)
 
 
@@ -52,7 +50,8 @@ def _histories(weekly: DataFrame, horizon: int) -> DataFrame:
     log_price, week = F.col("log_price"), F.col("week_start")
 
     def outcome(step: int) -> Column:
-        return F.when(F.datediff(F.lead(week, step).over(weeks), week) <= 7 * horizon, F.lead(log_price, step).over(weeks))
+        within_horizon = F.datediff(F.lead(week, step).over(weeks), week) <= 7 * horizon
+        return F.when(within_horizon, F.lead(log_price, step).over(weeks))
 
     return (
         weekly.withColumn("log_price", F.ln("price"))

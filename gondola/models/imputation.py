@@ -23,12 +23,13 @@ def _from_neighbours(cells: DataFrame) -> DataFrame:
     of them may be an offer or a typing mistake, and the item's typical price decides between them.
     """
     visits = Window.partitionBy(*ITEM).orderBy(DAY)
+    all_visits = visits.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before, after, typical = F.col("before"), F.col("after"), F.col("typical")
     around = cells.withColumns(
         {
             "before": F.last("known", ignorenulls=True).over(visits),
             "after": F.last("known", ignorenulls=True).over(Window.partitionBy(*ITEM).orderBy(F.desc(DAY))),
-            "typical": F.avg(F.ln("known")).over(visits.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            "typical": F.avg(F.ln("known")).over(all_visits),
         }
     )
     after_fits_better = F.abs(F.ln(after) - typical) < F.abs(F.ln(before) - typical) - 1e-9

@@ -8,7 +8,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gondola.analytics.items import ITEM, item_facts
+from gondola.analytics.items import ITEM, item_facts, log_totals
 from gondola.operators.effects import row_effects
 from gondola.operators.joins import Lookup, join_lookup, join_lookups
 from gondola.operators.numbering import number_rows
@@ -36,7 +36,7 @@ def category_profiles(facts: DataFrame, products: DataFrame) -> DataFrame:
 
     The array has one entry per category, in alphabetical order, and 0 where the store has no facts.
     """
-    items = materialize(item_facts(facts).groupBy(*ITEM).agg(F.count("*").alias("n"), F.sum(F.ln(PRICE)).alias("logs")))
+    items = materialize(item_facts(facts).groupBy(*ITEM).agg(*log_totals()))
     usual = items.groupBy("sk_produto").agg((F.sum("logs") / F.sum("n")).alias("usual"))
     categorised = products.select("sk_produto", "ds_categoria").dropna()
     deviation = F.round(F.sum(F.col("logs") - F.col("n") * F.col("usual")) / F.sum("n"), _PROFILE_DECIMALS)
@@ -47,11 +47,13 @@ def category_profiles(facts: DataFrame, products: DataFrame) -> DataFrame:
     )
     axes = number_rows(entries.select("ds_categoria").distinct(), ["ds_categoria"], "axis")
     all_axes = F.sequence(F.lit(1), F.lit(axes.count()))
+    by_axis = F.map_from_entries(F.collect_list(F.struct("axis", "deviation")))
+    profile = F.transform(all_axes, lambda axis: F.coalesce(F.try_element_at("by_axis", axis), F.lit(0)))
     return (
         join_lookup(entries, axes, "ds_categoria")
         .groupBy(STORE.key)
-        .agg(F.sum("n").alias("facts"), F.map_from_entries(F.collect_list(F.struct("axis", "deviation"))).alias("profile"))
-        .withColumn("profile", F.transform(all_axes, lambda axis: F.coalesce(F.try_element_at("profile", axis), F.lit(0))))
+        .agg(F.sum("n").alias("facts"), by_axis.alias("by_axis"))
+        .select(STORE.key, "facts", profile.alias("profile"))
     )
 
 

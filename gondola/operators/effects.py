@@ -95,11 +95,13 @@ def row_effects(cells: DataFrame, tolerance: float = 1e-10, max_iterations: int
     when no row's residuals are off by more than ``tolerance`` on average.
     """
     cells = materialize(cells.select("row", "column", "value"))
+    rows = cells.select("row").distinct()
     solved, components = in_parallel(
         cells.sparkSession,
         lambda: _solve(cells, tolerance, max_iterations),
-        lambda: with_components(cells.select("row").distinct(), "row", link_to_lowest(cells, "row", "column"), "component"),
+        lambda: with_components(rows, "row", link_to_lowest(cells, "row", "column"), "component"),
     )
     solved = materialize(solved.join(components, "row"))
     centres = solved.groupBy("component").agg(F.avg("effect").alias("centre"))
-    return join_lookup(solved, centres, "component").select("row", "cells", (F.col("effect") - F.col("centre")).alias("effect"))
+    centred = (F.col("effect") - F.col("centre")).alias("effect")
+    return join_lookup(solved, centres, "component").select("row", "cells", centred)

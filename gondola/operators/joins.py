@@ -111,8 +111,8 @@ def repeated_join(rows: DataFrame, on: str, lookup_bytes: int) -> Iterator[Calla
         return
     hot = hot_keys(rows, [on])
     keys = [on, "_salt"]
-    placed = _salt_rows(rows, hot, [on]).repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys)
-    placed.persist()
+    placed = _salt_rows(rows, hot, [on]).repartition(shuffle_partitions(rows.sparkSession), *keys)
+    placed = placed.sortWithinPartitions(*keys).persist()
     try:
         yield lambda table: placed.join(_salt_lookup(table, hot, [on]), keys).drop("_salt")
     finally:

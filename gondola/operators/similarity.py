@@ -34,43 +34,53 @@ def banding(threshold: float, miss_rate: float) -> tuple[int, int]:
     return math.ceil(math.log(miss_rate, 1 - threshold**hashes)), hashes
 
 
-def similar_texts(
-    texts: DataFrame, threshold: float, within: Sequence[str] = (), miss_rate: float = 0.001
-) -> DataFrame:
-    """The pairs ``id_a`` < ``id_b`` whose sets of trigrams have a Jaccard ``similarity`` of ``threshold`` or more.
-
-    ``texts`` has a unique ``id`` and a ``text``; pass each text once. Only rows that agree in the
-    columns ``within`` are compared. No false pair is returned. A pair right at the threshold is
-    missed with a chance of ``miss_rate``, a closer one far more rarely, and one with equal sets never.
-    """
-    bands, hashes = banding(threshold, miss_rate)
+def _signatures(texts: DataFrame, within: Sequence[str], bands: int, hashes: int) -> DataFrame:
+    """One row per text and band: its ``bucket``, its number of trigrams as ``size``, and their ``parity`` word."""
     band, gram = F.col("band"), F.col("gram")
+    minima = (F.min(F.xxhash64(gram, band * hashes + place)) for place in range(hashes))
     # Partitioned by id, the signatures need no shuffle of their own. The number of partitions is
     # fixed because these few bytes grow a thousandfold, which adaptive execution cannot foresee.
-    signatures = (
+    return (
         texts.repartition(shuffle_partitions(texts.sparkSession), "id")
         .select("id", *within, F.explode(trigrams(F.col("text"))).alias("gram"))
         .withColumn("gram", F.xxhash64(gram))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("id", *within, band)
         .agg(
-            F.xxhash64(*within, band, *(F.min(F.xxhash64(gram, band * hashes + i)) for i in range(hashes))).alias("bucket"),
+            F.xxhash64(*within, band, *minima).alias("bucket"),
             F.count("*").alias("size"),
             F.bit_xor(F.expr("shiftleft(1L, int(gram & 63))")).alias("parity"),
         )
         .select("bucket", "id", "size", "parity")
     )
 
-    # Each trigram flips one bit of the parity word, so two sets differ in at least as many trigrams
-    # as their words do in bits. That rules out most chance meetings before anything is shuffled.
+
+def _candidates(signatures: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that share a bucket and are not provably too different.
+
+    Each trigram flips one bit of the parity word, so two sets differ in at least as many trigrams
+    as their words do in bits. That rules out most chance meetings before anything is shuffled.
+    """
     a, b = F.col("a"), F.col("b")
     differ_at_least = F.greatest(F.bit_count(a.parity.bitwiseXOR(b.parity)), F.abs(a.size - b.size))
     may_differ = (a.size + b.size) * ((1 - threshold) / (1 + threshold)) + 1e-6
     met = matching_pairs(signatures, ["bucket"], (a.id < b.id) & (differ_at_least <= may_differ))
-    candidates = materialize(met.select(a.id.alias("id_a"), b.id.alias("id_b")).distinct())
+    return met.select(a.id.alias("id_a"), b.id.alias("id_b")).distinct()
+
 
+def similar_texts(
+    texts: DataFrame, threshold: float, within: Sequence[str] = (), miss_rate: float = 0.001
+) -> DataFrame:
+    """The pairs ``id_a`` < ``id_b`` whose sets of trigrams have a Jaccard ``similarity`` of ``threshold`` or more.
+
+    ``texts`` has a unique ``id`` and a ``text``; pass each text once. Only rows that agree in the
+    columns ``within`` are compared. No false pair is returned. A pair right at the threshold is
+    missed with a chance of ``miss_rate``, a closer one far more rarely, and one with equal sets never.
+    """
+    candidates = materialize(_candidates(_signatures(texts, within, *banding(threshold, miss_rate)), threshold))
     sides = [Lookup(texts.select("id", "text").toDF(f"id_{side}", side), [f"id_{side}"]) for side in "ab"]
-    shared, either = F.size(F.array_intersect(trigrams(a), trigrams(b))), F.size(F.array_union(trigrams(a), trigrams(b)))
+    a, b = trigrams(F.col("a")), trigrams(F.col("b"))
+    shared, either = F.size(F.array_intersect(a, b)), F.size(F.array_union(a, b))
     return (
         join_lookups(candidates, sides)
         .where(shared >= exactly(threshold) * either)

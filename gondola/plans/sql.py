@@ -168,7 +168,8 @@ WHERE cd_produto NOT IN (SELECT cd_produto FROM d_produto)"""
 BOOTSTRAP_DIM_PRODUCT = f"""
 SELECT row_number() OVER (ORDER BY cd_produto) AS sk_produto, * EXCLUDE (line_id) FROM ({catalogue_winners()})
 UNION ALL
-SELECT k, k, label, label, k FROM (VALUES (-1, 'Não informado'), (-2, 'Não aplicável'), (-3, 'Desconhecido')) t(k, label)"""
+SELECT k, k, label, label, k
+    FROM (VALUES (-1, 'Não informado'), (-2, 'Não aplicável'), (-3, 'Desconhecido')) t(k, label)"""
 
 LOAD_FACT_PRICES = f"SELECT {FACT_COLUMNS} FROM ({keyed_survey()}) WHERE dt_pesquisa > {MARK}"
 
@@ -214,7 +215,8 @@ marks AS (
 SELECT delivery_month, mark_before, count(*) FILTER (loaded) AS loaded_rows,
     count(*) FILTER (loadable AND NOT loaded) AS skipped_rows, count(*) FILTER (NOT loadable) AS rejected_rows,
     min(dt_pesquisa) FILTER (loaded) AS first_date, max(dt_pesquisa) FILTER (loaded) AS last_date
-FROM (SELECT *, coalesce(loadable AND dt_pesquisa > mark_before, false) AS loaded FROM typed JOIN marks USING (delivery_month))
+FROM (SELECT *, coalesce(loadable AND dt_pesquisa > mark_before, false) AS loaded
+    FROM typed JOIN marks USING (delivery_month))
 GROUP BY ALL"""
 
 LOAD_WAREHOUSE = f"""
@@ -231,12 +233,14 @@ SELECT *, CAST(0 AS BIGINT) AS rerun_added FROM (VALUES
     ('d_data', 368, 0, (SELECT count(*) FROM facts WHERE no_day)),
     ('d_bairro', (SELECT count(*) + 3 FROM ({_NEIGHBOURHOODS})), (SELECT count(*) - count(cd_bairro) FROM typed), 0),
     ('d_embalagem', (SELECT count(*) + 3 FROM ({_PACKAGINGS})), (SELECT count(*) - count(cd_embalagem) FROM typed), 0),
-    ('d_unidade_medida', (SELECT count(*) + 3 FROM ({_UNITS})), (SELECT count(*) - count(cd_unidade_medida) FROM typed), 0),
+    ('d_unidade_medida', (SELECT count(*) + 3 FROM ({_UNITS})),
+        (SELECT count(*) - count(cd_unidade_medida) FROM typed), 0),
     ('d_estabelecimento', (SELECT count(*) + 3 FROM stores),
         (SELECT count(*) FROM typed WHERE chain IS NULL OR branch IS NULL OR street_number IS NULL),
         (SELECT count(*) FROM facts WHERE no_store)),
     ('d_produto', (SELECT count(*) + 3 FROM products),
-        (SELECT count(*) FROM catalogue WHERE {code_sql("codigo_produto")} IS NULL OR {quantity_sql("unidade")} IS NULL),
+        (SELECT count(*) FROM catalogue
+            WHERE {code_sql("codigo_produto")} IS NULL OR {quantity_sql("unidade")} IS NULL),
         (SELECT count(*) FROM facts WHERE no_product)),
     ('f_pesquisa', (SELECT count(*) FROM facts), (SELECT count(*) FROM typed WHERE NOT loadable),
         (SELECT count(*) FROM facts WHERE no_day OR no_product OR no_store))

@@ -96,8 +96,8 @@ def bad_rows(staged: DataFrame, fields: Sequence[Field]) -> DataFrame:
     def fault(field: Field) -> Column:
         text = F.col(field.source)
         problem = F.when(text.isNull(), "missing").otherwise("invalid")
-        described = F.struct(F.lit(field.source).alias("column_name"), problem.alias("problem"), text.alias("raw_value"))
-        return F.when(field.fails(), described)
+        column = F.lit(field.source).alias("column_name")
+        return F.when(field.fails(), F.struct(column, problem.alias("problem"), text.alias("raw_value")))
 
     failing = with_typed(staged, fields).where(any_of(field.fails() for field in fields))
     return failing.select(*staged.columns, F.array_compact(F.array(*map(fault, fields))).alias("faults"))

@@ -70,7 +70,8 @@ def load_declared(warehouse: Warehouse, database: str) -> DataFrame:
     under the name of the database.
     """
     spark = warehouse.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} {_location(spark, f'{warehouse.location}/{database}')}")
+    home = _location(spark, f"{warehouse.location}/{database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} {home}")
 
     def fill(name: str, rows: DataFrame, broken_if: dict[str, Column]) -> tuple[str, int, int]:
         stored, refused = warehouse.table(f"{database}/{name}"), warehouse.quarantine(f"{database}/{name}")
@@ -96,7 +97,8 @@ def load_declared(warehouse: Warehouse, database: str) -> DataFrame:
     lookups, constraints = [], _column_constraints(FACTS)
     for dimension in dimensions:
         accepted = warehouse.read(f"{database}/{dimension.table}")
-        lookups.append(Lookup(accepted.select(dimension.key, F.lit(True).alias(dimension.table)), [dimension.key], "left"))
+        present = accepted.select(dimension.key, F.lit(True).alias(dimension.table))
+        lookups.append(Lookup(present, [dimension.key], "left"))
         constraints[f"{dimension.key} in {dimension.table}"] = F.col(dimension.table).isNull()
     with scratch_scope(spark):
         counts.append(fill(FACTS, join_lookups(warehouse.read(FACTS), lookups), constraints))

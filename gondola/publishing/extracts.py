@@ -36,7 +36,8 @@ def price_list(warehouse: Warehouse) -> DataFrame:
     """The latest price of every product in every store, however old, also as currency text."""
     stores = warehouse.read(STORE.table).select(STORE.key, "cd_estabelecimento", "ds_rede")
     products = warehouse.read(PRODUCT.table).select(PRODUCT.key, "ds_produto")
-    named = join_lookups(latest_prices(warehouse.read(FACTS)), [Lookup(stores, [STORE.key]), Lookup(products, [PRODUCT.key])])
+    prices = latest_prices(warehouse.read(FACTS))
+    named = join_lookups(prices, [Lookup(stores, [STORE.key]), Lookup(products, [PRODUCT.key])])
     text = currency_text(F.col("price")).alias("price_text")
     return named.select(*ITEM, "cd_estabelecimento", "ds_rede", "ds_produto", DAY, "price", text)
 

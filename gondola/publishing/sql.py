@@ -10,7 +10,8 @@ _UNION = "\nUNION ALL\n"
 REFRESH_WIDE_SNAPSHOT = f"SELECT *, if(vl_preco_pesquisado IS NULL, '', ds_rede) AS chain_label FROM {STAR}"
 
 PUBLISH_PRODUCT_DASHBOARDS = f"""
-WITH priced AS (SELECT *, CAST(vl_preco_pesquisado AS DOUBLE) AS amount FROM {STAR} WHERE vl_preco_pesquisado IS NOT NULL)
+WITH priced AS (SELECT *, CAST(vl_preco_pesquisado AS DOUBLE) AS amount
+    FROM {STAR} WHERE vl_preco_pesquisado IS NOT NULL)
 SELECT ds_produto, 'highest' AS panel, ds_rede, NULL AS dt_referencia, count(*) AS observations, max(amount) AS price
 FROM priced GROUP BY ds_produto, ds_rede
 UNION ALL
@@ -20,8 +21,8 @@ SELECT ds_produto, 'daily', NULL, dt_referencia, count(*), avg(amount) FROM pric
 
 EXPORT_PRICE_LIST = f"""
 SELECT sk_estabelecimento, sk_produto, cd_estabelecimento, ds_rede, ds_produto, dt_pesquisa, price,
-    'R$ ' || replace(format('{{:,}}', CAST(floor(price) AS BIGINT)), ',', '.') || ',' || right(CAST(price AS VARCHAR), 2)
-        AS price_text
+    'R$ ' || replace(format('{{:,}}', CAST(floor(price) AS BIGINT)), ',', '.')
+        || ',' || right(CAST(price AS VARCHAR), 2) AS price_text
 FROM ({DAY_PRICES}) JOIN d_estabelecimento USING (sk_estabelecimento) JOIN d_produto USING (sk_produto)
 QUALIFY dt_pesquisa = max(dt_pesquisa) OVER (PARTITION BY sk_estabelecimento, sk_produto)"""
 
@@ -36,16 +37,22 @@ def _meets_constraints(table: str) -> str:
 
 
 LOAD_DECLARED_SCHEMA = _UNION.join(
-    f"""SELECT '{table}' AS table_name, count(*) FILTER (fits) AS accepted_rows, count(*) FILTER (NOT fits) AS rejected_rows
+    f"""SELECT '{table}' AS table_name, count(*) FILTER (fits) AS accepted_rows,
+        count(*) FILTER (NOT fits) AS rejected_rows
     FROM (SELECT {_meets_constraints(table)} AS fits FROM {table})"""
     for table in REQUIRED_COLUMNS
 )
 
+
+def _all_text(table: str) -> str:
+    texts = [column.name for column in STAR_SCHEMAS[table] if column.dataType == TEXT]
+    return f"concat({', '.join(texts)})" if texts else "''"
+
+
 PUBLISH_TO_DATABASE = _UNION.join(
     f"""SELECT '{table}' AS table_name, count(*) AS row_count,
         {len(schema)} * count(*) - {" - ".join(f"count({name})" for name in schema.names)} AS null_cells,
-        CAST(coalesce(sum(length(concat({"".join(f"{c.name}, " for c in schema if c.dataType == TEXT)}''))), 0) AS BIGINT)
-            AS text_chars,
+        CAST(coalesce(sum(length({_all_text(table)})), 0) AS BIGINT) AS text_chars,
         CAST({"sum(vl_preco_pesquisado)" if table == "f_pesquisa" else "NULL"} AS DECIMAL(28, 2)) AS price_sum
     FROM {table}"""
     for table, schema in STAR_SCHEMAS.items()

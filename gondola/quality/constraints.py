@@ -89,7 +89,11 @@ def overlong_counts(warehouse: Warehouse, widths: Mapping[str, Mapping[str, int]
 
     def measures(name: str, width: int) -> list[Column]:
         length = F.length(name)
-        return [F.lit(width).alias("max_allowed"), F.count_if(length > width).alias("too_long"), F.max(length).alias("longest")]
+        return [
+            F.lit(width).alias("max_allowed"),
+            F.count_if(length > width).alias("too_long"),
+            F.max(length).alias("longest"),
+        ]
 
     return _stacked(
         _per_column(warehouse, table, {name: measures(name, width) for name, width in own.items()})
@@ -102,7 +106,8 @@ def dangling_keys(warehouse: Warehouse) -> DataFrame:
 
     One scan reduces the facts to a row per key, so the joins see neither their volume nor their skew.
     """
-    facts = warehouse.read(FACTS).select(DAY, *(F.col(dimension.key).alias(dimension.table) for dimension in DIMENSIONS))
+    keys = (F.col(dimension.key).alias(dimension.table) for dimension in DIMENSIONS)
+    facts = warehouse.read(FACTS).select(DAY, *keys)
     used = (
         facts.unpivot(DAY, None, "table_name", "missing_key")
         .groupBy("table_name", "missing_key")

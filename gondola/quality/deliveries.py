@@ -70,7 +70,11 @@ def future_days(staged: DataFrame) -> DataFrame:
     return (
         loadable_rows(staged, ahead > 0)
         .groupBy("file_name", DAY)
-        .agg(F.count("*").alias("staged_rows"), F.min("line_id").alias("first_line_id"), F.max(ahead).alias("days_ahead"))
+        .agg(
+            F.count("*").alias("staged_rows"),
+            F.min("line_id").alias("first_line_id"),
+            F.max(ahead).alias("days_ahead"),
+        )
     )
 
 

@@ -42,7 +42,8 @@ CHECK_LENGTHS = _UNION.join(
 )
 
 _FAULTS = _UNION.join(
-    f"""SELECT line_id, '{text}' AS column_name, if({text} IS NULL, 'missing', 'invalid') AS problem, {text} AS raw_value
+    f"""SELECT line_id, '{text}' AS column_name, if({text} IS NULL, 'missing', 'invalid') AS problem,
+        {text} AS raw_value
     FROM typed WHERE {fails}"""
     for text, fails in {
         "data_pesquisa": "dt_pesquisa IS NULL AND data_pesquisa IS NOT NULL",
@@ -159,10 +160,12 @@ HAVING count(*) > 1"""
 
 LOAD_HISTORY_AUDIT = """
 SELECT dt_carga, count(*) AS facts, min(dt_pesquisa) AS first_date, max(dt_pesquisa) AS last_date,
-    (SELECT coalesce(max(e.dt_pesquisa), DATE '1900-01-01') FROM f_pesquisa e WHERE e.dt_carga < f.dt_carga) AS mark_before,
+    (SELECT coalesce(max(e.dt_pesquisa), DATE '1900-01-01') FROM f_pesquisa e WHERE e.dt_carga < f.dt_carga)
+        AS mark_before,
     count(*) - count(vl_preco_pesquisado) AS null_prices,
     count(*) FILTER (sk_data = -3) AS unknown_dates, count(*) FILTER (sk_produto = -3) AS unknown_products,
-    count(*) FILTER (sk_bairro = -3) AS unknown_neighbourhoods, count(*) FILTER (sk_estabelecimento = -3) AS unknown_stores,
+    count(*) FILTER (sk_bairro = -3) AS unknown_neighbourhoods,
+    count(*) FILTER (sk_estabelecimento = -3) AS unknown_stores,
     count(*) FILTER (sk_unidade_medida = -3) AS unknown_units, count(*) FILTER (sk_embalagem = -3) AS unknown_packagings
 FROM f_pesquisa f
 GROUP BY dt_carga"""

@@ -17,12 +17,14 @@ WHERE ds_categoria = 'SUCOS, CHÁS E AFINS' AND cd_bairro <> 43
 GROUP BY ALL"""
 
 _CELLS = ", ".join(
-    f"avg(vl_preco_pesquisado) FILTER (ds_categoria = '{category}') AS {name}" for name, category in CATEGORY_COLUMNS.items()
+    f"avg(vl_preco_pesquisado) FILTER (ds_categoria = '{category}') AS {name}"
+    for name, category in CATEGORY_COLUMNS.items()
 )
 
 NEIGHBOURHOOD_CATEGORY_CROSSTAB = f"""
 SELECT cd_bairro, ds_bairro, {_CELLS},
-    avg(vl_preco_pesquisado) FILTER (ds_categoria IS NULL OR ds_categoria NOT IN {tuple(CATEGORY_COLUMNS.values())}) AS outras
+    avg(vl_preco_pesquisado)
+        FILTER (ds_categoria IS NULL OR ds_categoria NOT IN {tuple(CATEGORY_COLUMNS.values())}) AS outras
 FROM {STAR}
 WHERE cd_bairro <> 43
 GROUP BY ALL"""
@@ -92,7 +94,8 @@ FROM (
 
 FILTER_MEMBER_DOMAINS = f"""
 WITH facts AS (
-    SELECT ds_categoria, cd_bairro, ds_produto, ds_categoria IS NOT DISTINCT FROM 'SUCOS, CHÁS E AFINS' AS category_passes,
+    SELECT ds_categoria, cd_bairro, ds_produto,
+        ds_categoria IS NOT DISTINCT FROM 'SUCOS, CHÁS E AFINS' AS category_passes,
         cd_bairro <> 43 AS place_passes
     FROM {STAR}
 )

@@ -78,7 +78,7 @@ def star_totals(warehouse: Warehouse, columns: Sequence[str], **filters: Selecti
     ``price_sum``, ``min_price`` and ``max_price``.
     """
     price = F.col(PRICE)
-    totals = {"observations": price.isNotNull().cast("long"), "price_sum": price, "min_price": price, "max_price": price}
+    totals = dict(observations=price.isNotNull().cast("long"), price_sum=price, min_price=price, max_price=price)
     facts = warehouse.read(FACTS).select(*KEYS, PRICE)
     early, late = [], []
     for lookup in _lookups(warehouse, facts, columns, filters):

@@ -40,7 +40,7 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
-        """A new Derby database inside this process, for dry runs. It opens no port, so executors elsewhere cannot use it."""
+        """A new Derby database inside this process, for dry runs. It opens no port; no other process sees it."""
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
         home = urlparse(files.make_folder(spark, new_folder(spark, "database"))).path
@@ -70,6 +70,9 @@ class Database:
             lowest, highest = reader.option("dbtable", span).load().first()
             if lowest is not None:
                 reader.options(
-                    partitionColumn=split_on, lowerBound=str(lowest), upperBound=str(highest), numPartitions=self.connections
+                    partitionColumn=split_on,
+                    lowerBound=str(lowest),
+                    upperBound=str(highest),
+                    numPartitions=self.connections,
                 )
         return reader.option("dbtable", name).load()

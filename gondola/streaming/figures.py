@@ -51,7 +51,9 @@ def _merge_days(rows: DataFrame) -> DataFrame:
 
 _DAILY_PRICES = LiveTable(
     "daily_category_prices",
-    struct(dt_pesquisa=DATE, ds_categoria=TEXT, observations=LONG, price_sum=MONEY_SUM, min_price=MONEY, max_price=MONEY),
+    struct(
+        dt_pesquisa=DATE, ds_categoria=TEXT, observations=LONG, price_sum=MONEY_SUM, min_price=MONEY, max_price=MONEY
+    ),
     _merge_days,
 )
 

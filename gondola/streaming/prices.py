@@ -105,7 +105,8 @@ def raise_price_alerts(
     """
     alerts = warehouse.table(PRICE_ALERTS, _ALERT_SCHEMA)
     alerts.create()
-    prices = complete_rows(staged, [PRODUCT_CODE, SURVEY_PRICE]).select("line_id", "cd_produto", F.col(PRICE).alias("price"))
+    typed = complete_rows(staged, [PRODUCT_CODE, SURVEY_PRICE])
+    prices = typed.select("line_id", "cd_produto", F.col(PRICE).alias("price"))
     direction = deviation_direction(F.col("price"), F.col("usual_price"), factor)
 
     def handle(rows: DataFrame, batch: Batch) -> None:

@@ -8,12 +8,14 @@ from random import Random
 from gondola.schemas import CATALOGUE_FIELDS, RESERVED_LABELS, SURVEY_FIELDS
 from tests.support import fact
 
-TEXTS = [None, "", " ", "Centro", "centro", "Centro ", "São João", "São João", 'a "b"; c', '"', "\\", "😀" * 21, "NA"]
+TEXTS = [None, "", " ", "Centro", "centro", "Centro ", "São", "Sa\u0303o", 'a "b"; c', '"', "\\", "😀" * 21, "NA"]
 PADDED = ["A" + " " * run + "B" for run in (1, 5, 6, 7, 12)]
 CATEGORIES = [None, "", "HORTA E POMAR", "HORTA E POMAR ", "SUCOS, CHÁS E AFINS", "AÇOUGUE", "Desconhecido"]
 NAMES = [None, "Broa Tavolim", "Broa Tavolim", "BROA doce", "Bróa", " Chá; verde ", '"Mel" 100%', ""]
 BAD_CODES = [None, "", "12A", "-3", "+4", "1.00", "1e2", "\t4", "4\n", "9" * 19, "٣"]
-BAD_DAYS = [None, "", "31/02/2019", "29/02/1500", "7/25/2019", "1/7/19", "2019-07-01", "01/01/1900", "1/1/0000", "1/7/20190"]
+BAD_DAYS = [None, "", "31/02/2019", "29/02/1500", "7/25/2019", "1/7/19"]
+BAD_DAYS += ["2019-07-01", "01/01/1900", "1/1/0000", "1/7/20190"]
+DUMP_DAYS = ["2019-07-31", "2019-07-01 23:59", "1/7/2019 08:00:59", "2019-7-1", "1/7/2019 24:00", "1/7/2019  08:00"]
 ODD_PRICES = [None, "", "0", "-1,5", "4.595", "4,594999", " 4 ", "1.234,56", "R$ 4,59", "4,", ",5", "4," + "9" * 50]
 PACKS = ["500GR", "1.5LT", "\t5KG ", "0UN", "1000ML", "1LT", "KG", "1,5LT", "5 KG", "", "7", None]
 
@@ -55,7 +57,13 @@ def _survey_row(random: Random, day: date) -> list:
 
 
 def _catalogue_row(random: Random) -> list:
-    return [_code(random, random.randint(1, 14)), random.choice(NAMES), random.choice(CATEGORIES), None, random.choice(PACKS)]
+    return [
+        _code(random, random.randint(1, 14)),
+        random.choice(NAMES),
+        random.choice(CATEGORIES),
+        None,
+        random.choice(PACKS),
+    ]
 
 
 def _lines(random: Random, fields: tuple[str, ...], rows: list[list]) -> list[tuple]:
@@ -76,28 +84,61 @@ def _lines(random: Random, fields: tuple[str, ...], rows: list[list]) -> list[tu
 def _dimensions(random: Random) -> dict[str, list]:
     reserved = RESERVED_LABELS.items()
     days = [date(2019, 2, 1) + timedelta(offset) for offset in range(170) if offset % 40 != 7] + [date(2019, 3, 1)]
-    calendar = [(2 * key, day, 2019, 1, day.month, day.day, 1, f"S{day.month // 3}", 1, 1, f"{day:%a}") for key, day in enumerate(days)]
-    codes = [("16", "0001"), ("16", "0032"), ("02", "0001"), ("16", "0001"), ("016", "1"), ("123", "0002"), ("X", "1"), ("02", "0002")]
+    calendar = [
+        (2 * key, day, 2019, 1, day.month, day.day, 1, f"S{day.month // 3}", 1, 1, f"{day:%a}")
+        for key, day in enumerate(days)
+    ]
+    codes = [
+        ("16", "0001"),
+        ("16", "0032"),
+        ("02", "0001"),
+        ("16", "0001"),
+        ("016", "1"),
+        ("123", "0002"),
+        ("X", "1"),
+        ("02", "0002"),
+    ]
     stores = [
         (key, chain + branch, chain, branch, random.choice(TEXTS), random.choice(["1", " 1", "123456"]), "LOJA",
          random.choice([None, " ", f"10000000{key}", "1000000099"]), random.choice(TEXTS), random.choice(TEXTS[:5]))
         for key, (chain, branch) in enumerate(codes, 1)
     ]
     sizes = [500.0, 1.5, 2.0, 1000.0, 0.0, float("inf")]
-    products = [(key, key % 10, random.choice(NAMES), random.choice(CATEGORIES), random.choice(sizes)) for key in range(3, 13)]
-    products += [(0, 13, "Zero", None, 1.0), (1, 1, NAMES[1], CATEGORIES[2], 500.0), (2, 2, NAMES[1], CATEGORIES[4], 1.0)]
+    products = [
+        (key, key % 10, random.choice(NAMES), random.choice(CATEGORIES), random.choice(sizes)) for key in range(3, 13)
+    ]
+    products += [
+        (0, 13, "Zero", None, 1.0),
+        (1, 1, NAMES[1], CATEGORIES[2], 500.0),
+        (2, 2, NAMES[1], CATEGORIES[4], 1.0),
+    ]
     return {
         "d_data": calendar + [(key, date(1900, 1, 1), *[key] * 5, label, key, key, label) for key, label in reserved],
-        "d_estabelecimento": stores + [(key, *[str(key)] * 3, label, str(key), *[label] * 4) for key, label in reserved],
+        "d_estabelecimento": stores + [
+            (key, *[str(key)] * 3, label, str(key), *[label] * 4) for key, label in reserved
+        ],
         "d_produto": products + [(key, key, label, label, float(key)) for key, label in reserved],
-        "d_bairro": [(-3, -3, "Desconhecido", "Desconhecido"), (1, 1, "A", "X"), (2, 1, "a", "X"), (3, 43, "A", ""), (5, 2, TEXTS[-2], "Y")],
+        "d_bairro": [
+            (-3, -3, "Desconhecido", "Desconhecido"),
+            (1, 1, "A", "X"),
+            (2, 1, "a", "X"),
+            (3, 43, "A", ""),
+            (5, 2, TEXTS[-2], "Y"),
+        ],
         "d_embalagem": [(1, 1, "SACO", None), (2, 1, None, "SC"), (3, 2, None, None), (4, 1, "SACO", "SACO")],
-        "d_unidade_medida": [(1, 1, None, "GR"), (2, 2, "QUILO", "KG"), (3, 2, "Quilo", "kg"), (4, 3, "L", "LT"), (5, 4, "M", "ML")],
+        "d_unidade_medida": [
+            (1, 1, None, "GR"),
+            (2, 2, "QUILO", "KG"),
+            (3, 2, "Quilo", "kg"),
+            (4, 3, "L", "LT"),
+            (5, 4, "M", "ML"),
+        ],
     }
 
 
 def _facts(random: Random) -> list[dict]:
-    prices = ["4.50", "4.50", "4.50", "5.00", "5.00", "4.99", "4.05", "1.50", "13.50", "13.51", "0", "-2.00", None, "1234567.89"]
+    prices = ["4.50", "4.50", "4.50", "5.00", "5.00", "4.99", "4.05", "1.50", "13.50", "13.51"]
+    prices += ["0", "-2.00", None, "1234567.89"]
     facts = []
     for _ in range(2500):
         offset = random.choice(range(-20, 148, 3))
@@ -122,11 +163,13 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
     random = Random(seed)
     staged = []
     for number in random.sample(range(-50, 5000), 1500):
-        received = datetime(2019, 7, 1) + timedelta(days=random.choice([0, 1, 9, 30, 31, 200]), hours=random.choice([0, 23]))
+        received = datetime(2019, 7, 1) + timedelta(
+            days=random.choice([0, 1, 9, 30, 31, 200]), hours=random.choice([0, 23])
+        )
         day = received.date() - timedelta(random.choice([-1, 0, 1, 2, 5, 7, 8, 8, 11, 35]))
         staged.append((number, f"{received:%m%d}.csv", received, *_survey_row(random, day)))
     dump = [_survey_row(random, date(2019, 6, 25) + timedelta(random.randint(0, 42))) for _ in range(400)]
-    for row, written in zip(dump, ["2019-07-31", "2019-07-01 23:59", "1/7/2019 08:00:59", "2019-7-1", "1/7/2019 24:00", "1/7/2019  08:00"] * 5):
+    for row, written in zip(dump, DUMP_DAYS * 5):
         row[0] = written
     return {
         **_dimensions(random),

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gondola.plans.load import LoadSettings
-from gondola.schemas import LINES_SCHEMA, TABLE_SCHEMAS
+from gondola.schemas import CATALOGUE_FIELDS, LINES_SCHEMA, TABLE_SCHEMAS
 from gondola.sources.table import Table
 
 INPUT_SCHEMAS = {"csv_pesquisa": LINES_SCHEMA, "csv_produto": LINES_SCHEMA, **TABLE_SCHEMAS}
@@ -24,7 +24,7 @@ DUCKDB_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timest
 LOAD_TIME = datetime(2020, 1, 20, 6)
 JULY = LoadSettings(date(2019, 7, 1), date(2019, 7, 31), LOAD_TIME)
 RICE = ("7", "Arroz", "GRÃOS", "5KG")
-CATALOGUE_TEXT = "CODIGO_PRODUTO;PRODUTO_DESCRICAO;CATEGORIA_PRODUTO;TIPO_EMBALAGEM_PRODUTO_SIGLA;UNIDADE\n7;Arroz;GRÃOS;SC;5KG\n"
+CATALOGUE_TEXT = ";".join(CATALOGUE_FIELDS).upper() + "\n7;Arroz;GRÃOS;SC;5KG\n"
 
 # One readable price row. The store, its phone and all names are made up for the tests.
 SURVEY_ROW = {
@@ -118,7 +118,8 @@ def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
         answer = database.sql(statement)
         kinds = [str(kind).lower() for kind in answer.types]
-        return [(name, DUCKDB_TYPE_NAMES.get(kind, kind)) for name, kind in zip(answer.columns, kinds)], answer.fetchall()
+        types = [(name, DUCKDB_TYPE_NAMES.get(kind, kind)) for name, kind in zip(answer.columns, kinds)]
+        return types, answer.fetchall()
 
 
 def assert_same_rows(actual, expected) -> None:

@@ -39,7 +39,9 @@ def test_days_are_day_first_and_real(spark):
 def test_dump_days_may_be_iso_and_carry_a_time(spark):
     readable = ["1/7/2019", "2019-07-01", "01/07/2019 23:59", " 2019-07-01 08:00:59 "]
     unreadable = ["2019-7-1", "2019-02-30", "2019-07-01T08:00", "2019-07-01 24:00", "1/7/2019 8:00", "2019-07"]
-    check(spark, parsing.parse_dump_day, "string", dict.fromkeys(readable, date(2019, 7, 1)) | dict.fromkeys(unreadable))
+    check(
+        spark, parsing.parse_dump_day, "string", dict.fromkeys(readable, date(2019, 7, 1)) | dict.fromkeys(unreadable)
+    )
 
 
 def test_pack_quantities(spark):
@@ -48,7 +50,12 @@ def test_pack_quantities(spark):
 
 
 def test_only_runs_of_six_spaces_shrink(spark):
-    check(spark, text.squeeze_padding, "string", {" " * run: " " * left for run, left in {5: 5, 6: 1, 7: 2, 12: 2}.items()})
+    check(
+        spark,
+        text.squeeze_padding,
+        "string",
+        {" " * run: " " * left for run, left in {5: 5, 6: 1, 7: 2, 12: 2}.items()},
+    )
 
 
 def test_padding_never_cuts(spark):
@@ -57,7 +64,12 @@ def test_padding_never_cuts(spark):
 
 def test_phones_lose_one_trailing_float_suffix(spark):
     # Made-up numbers.
-    check(spark, text.clean_phone, "string", {"10002010.0": "10002010", "10002010": "10002010", "1.0.0": "1.0", None: None})
+    check(
+        spark,
+        text.clean_phone,
+        "string",
+        {"10002010.0": "10002010", "10002010": "10002010", "1.0.0": "1.0", None: None},
+    )
 
 
 def test_currency_text(spark):
@@ -80,11 +92,19 @@ def test_trigrams(spark):
 
 def test_calendar_of_2019(spark):
     days = {row.dt_referencia: row for row in calendar_period(spark, date(2019, 1, 1), date(2019, 12, 31)).collect()}
-    assert Counter(row.ds_estacao for row in days.values()) == {"Verão": 90, "Outono": 92, "Inverno": 92, "Primavera": 91}
-    edges = [days[date(2018, 12, 31) + timedelta(number)].ds_estacao for number in (79, 80, 171, 172, 263, 264, 354, 355)]
+    assert Counter(row.ds_estacao for row in days.values()) == {
+        "Verão": 90,
+        "Outono": 92,
+        "Inverno": 92,
+        "Primavera": 91,
+    }
+    edges = [
+        days[date(2018, 12, 31) + timedelta(number)].ds_estacao for number in (79, 80, 171, 172, 263, 264, 354, 355)
+    ]
     assert edges == ["Verão", "Outono", "Outono", "Inverno", "Inverno", "Primavera", "Primavera", "Verão"]
     monday = days[date(2019, 12, 30)]
-    assert (monday.dt_ano, monday.nu_semana, monday.nu_dia_da_semana, monday.ds_dia_da_semana) == (2019, 1, 0, "Segunda-Feira")
+    assert (monday.dt_ano, monday.nu_semana) == (2019, 1)
+    assert (monday.nu_dia_da_semana, monday.ds_dia_da_semana) == (0, "Segunda-Feira")
 
 
 def test_load_time_ignores_the_session_time_zone(spark, configure):

@@ -24,7 +24,9 @@ def priced(day: int, product: int, price: str | None) -> dict:
 
 def test_backfill_inserts_each_missing_observation_once(spark, warehouse):
     load_staged(warehouse, staged_survey(spark, priced(10, 7, "5")), staged_catalogue(spark, RICE), JULY)
-    late = staged_survey(spark, priced(10, 7, "6"), priced(3, 7, "4"), priced(3, 7, None), priced(3, 99, "1"), priced(11, 7, "5"))
+    late = staged_survey(
+        spark, priced(10, 7, "6"), priced(3, 7, "4"), priced(3, 7, None), priced(3, 99, "1"), priced(11, 7, "5")
+    )
     first = backfill(warehouse, late)
     assert (first.inserted_rows, first.unknown_rows, first.already_loaded_rows) == (1, 1, 2)
     assert rows_of(warehouse.read(FACTS), DAY, PRICE) == [(date(2019, 7, 3), None), (date(2019, 7, 10), Decimal(5))]
@@ -34,9 +36,18 @@ def test_backfill_inserts_each_missing_observation_once(spark, warehouse):
 
 
 def test_unknown_products_are_repaired_only_on_clear_evidence(spark, warehouse):
-    sent_again = [priced(1, 7, "1"), priced(1, 8, "1"), priced(1, 9, "2"), priced(1, 10, "2"), priced(1, 11, "3"), priced(1, 12, None)]
+    sent_again = [
+        priced(1, 7, "1"),
+        priced(1, 8, "1"),
+        priced(1, 9, "2"),
+        priced(1, 10, "2"),
+        priced(1, 11, "3"),
+        priced(1, 12, None),
+    ]
     load_staged(warehouse, staged_survey(spark, *sent_again, priced(2, 8, "4")), staged_catalogue(spark, RICE), JULY)
-    inputs = staged_survey(spark, *sent_again), staged_catalogue(spark, *((str(code), "Novo", None, "1KG") for code in (8, 9, 10, 12)))
+    inputs = staged_survey(spark, *sent_again), staged_catalogue(
+        spark, *((str(code), "Novo", None, "1KG") for code in (8, 9, 10, 12))
+    )
 
     outcomes = dict(rows_of(identify_unknown_products(warehouse, *inputs), PRICE, "outcome"))
     assert outcomes == {None: "repaired", 1: "repaired", 2: "ambiguous", 3: "not in catalogue", 4: "not sent again"}

@@ -53,10 +53,13 @@ def test_equivalent_goods_need_name_amount_and_price_to_agree(spark):
     )
     retired = (10, 10, name[:-1], None, 5.0)
     products = frame(spark, [(key, key, "Nome antigo", None, 1.0) for key in (1, 3, 6)] + [retired], PRODUCT.schema)
-    facts = facts_frame(spark, [fact(1, key, "2019-06-01", price) for key, price in {1: "5", 3: "4.5", 6: "12"}.items()] * 5)
+    facts = facts_frame(
+        spark, [fact(1, key, "2019-06-01", price) for key, price in {1: "5", 3: "4.5", 6: "12"}.items()] * 5
+    )
 
     goods = {row.cd_produto: row for row in equivalent_goods(products, catalogue, facts).collect()}
-    assert {code: row.group_code for code, row in goods.items()} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8, 9: 9, 10: 4}
+    groups = {code: row.group_code for code, row in goods.items()}
+    assert groups == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8, 9: 9, 10: 4}
     assert (goods[1].group_size, goods[1].usual_price, goods[1].lowest_group_price) == (3, 5.0, 4.5)
 
 

@@ -34,7 +34,9 @@ def test_store_levels_see_through_the_product_mix(spark):
 
 @pytest.fixture
 def three_categories(spark):
-    return frame(spark, [(key, key, "x", category, 1.0) for key, category in enumerate(["A", "B", "a", None], 1)], PRODUCT.schema)
+    return frame(
+        spark, [(key, key, "x", category, 1.0) for key, category in enumerate(["A", "B", "a", None], 1)], PRODUCT.schema
+    )
 
 
 def test_segments_recover_planted_groups_whatever_the_row_order(spark, three_categories):
@@ -47,7 +49,9 @@ def test_segments_recover_planted_groups_whatever_the_row_order(spark, three_cat
     found = rows_of(price_segments(facts_frame(spark, facts), three_categories))
     assert [row[:3] for row in found] == [(store, 3, (store - 1) % 4 + 1) for store in range(1, 41)]
 
-    profiles = dict(rows_of(category_profiles(facts_frame(spark, facts), three_categories), "sk_estabelecimento", "profile"))
+    profiles = dict(
+        rows_of(category_profiles(facts_frame(spark, facts), three_categories), "sk_estabelecimento", "profile")
+    )
     for store, _, segment, distance in found:
         mean = np.mean([profiles[other] for other in range(segment, 41, 4)], axis=0)
         assert distance == pytest.approx(math.dist(profiles[store], mean))
@@ -101,7 +105,11 @@ def test_imputation_skips_a_typo_falls_back_to_the_market_and_ignores_test_price
         facts += [fact(3, 2, "2019-03-01", "8"), fact(2, 2, "2019-03-02", "0"), fact(1, 3, "2019-03-15", "7")]
         return rows_of(impute_prices(facts_frame(spark, facts)).rows.drop("actual_price"))
 
-    expected = [(1, 1, date(2019, 3, 15), "test", 5.0), (1, 1, date(2019, 3, 29), "missing", 5.0), (2, 2, date(2019, 3, 2), "missing", 8.0)]
+    expected = [
+        (1, 1, date(2019, 3, 15), "test", 5.0),
+        (1, 1, date(2019, 3, 29), "missing", 5.0),
+        (2, 2, date(2019, 3, 2), "missing", 8.0),
+    ]
     assert_same_rows(imputed("5"), expected)
     assert_same_rows(imputed("999"), expected)
 
@@ -113,14 +121,20 @@ def test_imputation_beats_the_product_median_on_held_out_prices(sample):
 
 def weekly_facts(spark, last_weeks):
     prices = {1: ["10"] * 7 + ["100"] + ["10"] * 7 + ["100"] + last_weeks, 2: [None] * 9 + ["3"] * 11}
-    rows = [fact(1, key, MONDAY + timedelta(weeks=week, days=2), price) for key, own in prices.items() for week, price in enumerate(own)]
+    rows = [
+        fact(1, key, MONDAY + timedelta(weeks=week, days=2), price)
+        for key, own in prices.items()
+        for week, price in enumerate(own)
+    ]
     return facts_frame(spark, rows + IGNORED_FACTS)
 
 
 def test_forecast_shrugs_off_a_typo_and_ignores_the_test_weeks(spark):
     forecast = forecast_prices(weekly_facts(spark, ["10", None, "10", "10"])).rows
     weeks = [MONDAY + timedelta(weeks=week) for week in range(16, 20)]
-    assert rows_of(forecast.drop("forecast_price")) == [(1, week, actual, 100) for week, actual in zip(weeks, [10, None, 10, 10])]
+    assert rows_of(forecast.drop("forecast_price")) == [
+        (1, week, actual, 100) for week, actual in zip(weeks, [10, None, 10, 10])
+    ]
     assert forecast.where(~F.col("forecast_price").between(9.5, 10.5)).isEmpty()
     other = forecast_prices(weekly_facts(spark, ["77"] * 4)).rows
     assert rows_of(other, "forecast_price") == rows_of(forecast, "forecast_price")

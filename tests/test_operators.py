@@ -28,13 +28,17 @@ def largest_partition_share(rows) -> float:
 def skewed(spark):
     """Half of the rows are identical copies with key 1, and a tenth have no key."""
     number = F.col("id")
-    return spark.range(0, 20_000, 1, 32).select(F.when(number % 2 == 0, 1).when(number % 10 != 1, number % 501).alias("key"))
+    return spark.range(0, 20_000, 1, 32).select(
+        F.when(number % 2 == 0, 1).when(number % 10 != 1, number % 501).alias("key")
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, as_if_large, skewed, how):
     lookup = frame(spark, [(key, -key) for key in range(300)] + [(1, 7), (None, 0)], "key long, found long")
-    assert Counter(join_lookup(skewed, lookup, "key", how).collect()) == Counter(skewed.join(lookup, "key", how).collect())
+    assert Counter(join_lookup(skewed, lookup, "key", how).collect()) == Counter(
+        skewed.join(lookup, "key", how).collect()
+    )
 
 
 def test_salted_lookup_spreads_the_hot_key(spark, as_if_large, configure, skewed):
@@ -46,7 +50,9 @@ def test_salted_lookup_spreads_the_hot_key(spark, as_if_large, configure, skewed
 
 def test_numbering_is_consecutive_over_many_partitions(spark, as_if_large):
     values = Random(1).sample(range(10**6), 3000)
-    numbered = number_rows(frame(spark, [(value,) for value in values], "value long"), [F.desc("value")], "number", start=2**40)
+    numbered = number_rows(
+        frame(spark, [(value,) for value in values], "value long"), [F.desc("value")], "number", start=2**40
+    )
     assert rows_of(numbered, "number", "value") == list(enumerate(sorted(values, reverse=True), 2**40))
     assert len(numbered.inputFiles()) > 1
 
@@ -66,12 +72,19 @@ def test_extract_filters_before_it_projects(spark):
 
 def test_quantiles_equal_numpy(spark, as_if_large):
     random = Random(2)
-    groups = {key: [Decimal(random.randint(1, 30)) / 4 for _ in range(size)] for key, size in {None: 6, 1: 1, 2: 2, 3: 501}.items()}
+    groups = {
+        key: [Decimal(random.randint(1, 30)) / 4 for _ in range(size)]
+        for key, size in {None: 6, 1: 1, 2: 2, 3: 501}.items()
+    }
     rows = [(key, price) for key, prices in groups.items() for price in [*prices, None]]
     prices = frame(spark, rows, "key int, price decimal(18,2)")
     shares = {"lowest": 0, "tenth": 0.1, "half": 0.5, "highest": 1}
-    found = price_quantiles(prices, ["key"], "price", shares).select("key", *(F.col(name).cast("double") for name in shares))
-    expected = [(key, *np.quantile(np.array(own, float), list(shares.values())).tolist()) for key, own in groups.items()]
+    found = price_quantiles(prices, ["key"], "price", shares).select(
+        "key", *(F.col(name).cast("double") for name in shares)
+    )
+    expected = [
+        (key, *np.quantile(np.array(own, float), list(shares.values())).tolist()) for key, own in groups.items()
+    ]
     assert_same_rows(found.collect(), expected)
     assert dict(medians(prices, ["key"], "price").collect()) == {key: median(own) for key, own in groups.items()}
 
@@ -106,7 +119,9 @@ def least_squares_effects(cells) -> dict:
     design = [[row == own for own in rows] + [column == own for own in columns] for row, column, _ in cells]
     effects = dict(zip(rows, np.linalg.lstsq(np.array(design, float), [cell[2] for cell in cells])[0]))
     component = lowest_reachable(rows, [(a[0], b[0]) for a, b in combinations(cells, 2) if a[1] == b[1]])
-    return {row: effects[row] - np.mean([effects[own] for own in rows if component[own] == component[row]]) for row in rows}
+    return {
+        row: effects[row] - np.mean([effects[own] for own in rows if component[own] == component[row]]) for row in rows
+    }
 
 
 def check_effects(spark, places):

@@ -40,7 +40,9 @@ def test_audit_sample_is_exact_in_size_repeatable_and_even(spark):
     stores = frame(spark, [(1, "01"), (2, "02")], "sk_estabelecimento long, cd_rede string")
 
     def draw(facts, seed):
-        return rows_of(audit_sample(facts_frame(spark, facts), stores, 200, seed), "cd_rede", "price", "weight", "dt_pesquisa")
+        return rows_of(
+            audit_sample(facts_frame(spark, facts), stores, 200, seed), "cd_rede", "price", "weight", "dt_pesquisa"
+        )
 
     sample = draw(rows, 1)
     assert Counter(row[:3] for row in set(sample)) == {("01", 2, 3.0): 200, ("02", 5, 1.0): 1}

@@ -55,7 +55,9 @@ def comparisons(request, sessions, folders):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize(("tables", "size"), [("sample", "small"), ("empty", "small"), ("odd", "small"), ("odd", "large")])
+@pytest.mark.parametrize(
+    ("tables", "size"), [("sample", "small"), ("empty", "small"), ("odd", "small"), ("odd", "large")]
+)
 def test_query_matches_its_sql(comparisons, name, tables, size):
     comparisons[name, tables, size].result()
 

@@ -60,7 +60,11 @@ def test_mode_chooses_the_extreme_and_with_it_the_order(shop):
 
 
 def test_tied_neighbourhoods_are_all_returned(shop):
-    assert rows_of(prices.extreme_neighbourhoods(shop), "side", "cd_bairro") == [("highest", 30), ("lowest", 10), ("lowest", 20)]
+    assert rows_of(prices.extreme_neighbourhoods(shop), "side", "cd_bairro") == [
+        ("highest", 30),
+        ("lowest", 10),
+        ("lowest", 20),
+    ]
 
 
 def test_a_company_counts_each_product_once_over_its_stores(shop):

@@ -113,7 +113,7 @@ def test_line_ids_follow_file_order_across_files_and_splits(spark, tmp_path, con
     configure("spark.sql.files.maxPartitionBytes", "700")
     configure("spark.sql.files.openCostInBytes", "10")
     lines = [f"linha {number} é" for number in range(900)]
-    (tmp_path / "a b.csv").write_text("﻿" + "\n".join(lines[:10]), encoding="utf-8")
+    (tmp_path / "a b.csv").write_text("\ufeff" + "\n".join(lines[:10]), encoding="utf-8")
     (tmp_path / "b.csv").write_bytes("\r\n".join(lines[10:500]).encode())
     (tmp_path / "c.csv").touch()
     (tmp_path / "d.csv.gz").write_bytes(gzip.compress("\n".join(lines[500:890]).encode()))
@@ -126,12 +126,17 @@ def test_random_records_survive_splitting(spark):
     # Made-up fields, built from the characters that parsers trip over.
     random = Random(3)
     pieces = ['"', '""', ";", " ", "\t", "\\", "#", "é", "a", "NA", "😀", "'"]
-    wanted = [["".join(random.choices(pieces, k=random.randint(0, 4))) for _ in range(random.randint(2, 4))] for _ in range(4000)]
+    wanted = [
+        ["".join(random.choices(pieces, k=random.randint(0, 4))) for _ in range(random.randint(2, 4))]
+        for _ in range(4000)
+    ]
 
     def written(field):
         return '"' + field.replace('"', '""') + '"' if ";" in field or field.startswith('"') else field
 
-    lines = frame(spark, [(number, "f", ";".join(map(written, fields))) for number, fields in enumerate(wanted)], LINES_SCHEMA)
+    lines = frame(
+        spark, [(number, "f", ";".join(map(written, fields))) for number, fields in enumerate(wanted)], LINES_SCHEMA
+    )
     layout = ["x", "y", "z"]
     assert rows_of(records(lines, layout), "line_id", *layout) == [
         (number, *(None if field in NULL_WORDS else field for field in fields))

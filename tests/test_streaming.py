@@ -45,7 +45,9 @@ JOBS = {
     "unique_observations": (prices.drop_resent_rows, None, sql.STREAM_DROP_RESENT_ROWS),
     "price_changes": (prices.track_price_changes, None, sql.STREAM_PRICE_CHANGES),
     "price_alerts": (
-        lambda warehouse, rows: prices.raise_price_alerts(warehouse, rows, usual_prices(*map(warehouse.read, [FACTS, "d_produto"]))),
+        lambda warehouse, rows: prices.raise_price_alerts(
+            warehouse, rows, usual_prices(*map(warehouse.read, [FACTS, "d_produto"]))
+        ),
         None,
         sql.STREAM_PRICE_ALERTS,
     ),
@@ -82,7 +84,9 @@ def test_more_batches_and_a_replayed_one_change_nothing(odd_warehouse, monkeypat
 def test_live_table_compacts_without_changing_its_rows(spark, warehouse):
     live = replace(prices.LATEST_PRICES, compact_after=2)
     for number, day in [(0, 5), (1, 9), (2, 7), (2, 30)]:
-        rows = prices.observations(staged_survey(spark, {"data_pesquisa": f"{day}/7/2019", "preco_pesquisado": str(day)}))
+        rows = prices.observations(
+            staged_survey(spark, {"data_pesquisa": f"{day}/7/2019", "preco_pesquisado": str(day)})
+        )
         live.upsert(warehouse, Batch("test", number), rows)
     assert rows_of(live.stored(warehouse).read(), DAY, "price") == [(date(2019, 7, 9), 9)]
 

@@ -66,9 +66,13 @@ def _with_ways(table: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame
     return joined.select(*table.columns, F.coalesce("_ways", F.lit(1)).alias("_ways"))
 
 
+def _with_position(scan: DataFrame) -> DataFrame:
+    """Add the ``_position`` to salt by. It differs between identical rows, and a retried task finds the same one."""
+    return scan.withColumn("_position", F.monotonically_increasing_id())
+
+
 def _salt_rows(rows: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
-    # The partition number spreads identical rows. Unlike a random salt, it is the same in a retried task.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.col("_ways"))
+    salt = F.pmod(F.hash("_position"), F.col("_ways"))
     return _with_ways(rows, hot, on).select(*rows.columns, salt.alias("_salt"))
 
 
@@ -85,13 +89,17 @@ def join_lookups(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
             joined = joined.join(F.broadcast(table), list(on), how)
         else:
             large.append(Lookup(table, on, how))
-    if large and not is_plain_scan(rows):
-        # Counting the keys reads the rows once more per lookup, which must not repeat costly work.
+    if not large:
+        return joined
+
+    if not is_plain_scan(rows):
+        # Only stored rows are cheap to read again for counting keys, and come in the same order each time.
         rows = joined = materialize(joined)
     hot_per_lookup = in_parallel(rows.sparkSession, *(partial(hot_keys, rows, lookup.on) for lookup in large))
+    joined = _with_position(joined)
     for (table, on, how), hot in zip(large, hot_per_lookup):
         joined = _salt_rows(joined, hot, on).join(_salt_lookup(table, hot, on), [*on, "_salt"], how).drop("_salt")
-    return joined
+    return joined.drop("_position")
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -101,7 +109,7 @@ def join_lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how:
 
 @contextmanager
 def repeated_join(rows: DataFrame, on: str, lookup_bytes: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that inner-joins ``rows`` to one lookup of ``lookup_bytes`` after another.
+    """Yield a function that inner-joins stored ``rows`` to one lookup of ``lookup_bytes`` after another.
 
     For iterative jobs. If the lookups are too large to broadcast, the rows are salted, partitioned
     and cached once, so that each iteration shuffles only its lookup.
@@ -111,8 +119,8 @@ def repeated_join(rows: DataFrame, on: str, lookup_bytes: int) -> Iterator[Calla
         return
     hot = hot_keys(rows, [on])
     keys = [on, "_salt"]
-    placed = _salt_rows(rows, hot, [on]).repartition(shuffle_partitions(rows.sparkSession), *keys)
-    placed = placed.sortWithinPartitions(*keys).persist()
+    salted = _salt_rows(_with_position(rows), hot, [on])
+    placed = salted.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys).persist()
     try:
         yield lambda table: placed.join(_salt_lookup(table, hot, [on]), keys).drop("_salt")
     finally:

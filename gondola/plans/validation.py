@@ -29,9 +29,9 @@ class Field:
     def value(self) -> Column:
         return self.parse(F.col(self.source)).alias(self.name)
 
-    def fails(self) -> Column:
-        """For rows from ``with_typed``: the text is unreadable, or it is required and missing."""
-        untyped = F.col(self.name).isNull()
+    def fails(self, *, typed: bool = True) -> Column:
+        """The text is unreadable, or it is required and missing. Rows that are not ``typed`` are parsed for this."""
+        untyped = (F.col(self.name) if typed else self.parse(F.col(self.source))).isNull()
         return untyped if self.required else untyped & F.col(self.source).isNotNull()
 
 
@@ -91,16 +91,19 @@ def complete_rows(staged: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 
 def bad_rows(staged: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """The other rows, untouched, with their ``faults``: column name, problem and raw value of each."""
+    """The other rows, untouched, with their ``faults``: column name, problem and raw value of each.
+
+    The filter sits directly on the scan, so the remaining columns are decoded for bad rows only.
+    """
+    failures = {field: field.fails(typed=False) for field in fields}
 
     def fault(field: Field) -> Column:
         text = F.col(field.source)
         problem = F.when(text.isNull(), "missing").otherwise("invalid")
         column = F.lit(field.source).alias("column_name")
-        return F.when(field.fails(), F.struct(column, problem.alias("problem"), text.alias("raw_value")))
+        return F.when(failures[field], F.struct(column, problem.alias("problem"), text.alias("raw_value")))
 
-    failing = with_typed(staged, fields).where(any_of(field.fails() for field in fields))
-    return failing.select(*staged.columns, F.array_compact(F.array(*map(fault, fields))).alias("faults"))
+    return staged.where(any_of(failures.values())).withColumn("faults", F.array_compact(F.array(*map(fault, fields))))
 
 
 def refuse_any(rejected: DataFrame) -> None:

@@ -45,7 +45,7 @@ class Database:
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
         home = urlparse(files.make_folder(spark, new_folder(spark, "database"))).path
         spark._jvm.System.setProperty("derby.stream.error.file", f"{home}/derby.log")
-        return cls(spark, f"jdbc:derby:{home}/data;create=true")
+        return cls(spark, f"jdbc:derby:{home}/data;create=true", connections=4)
 
     def write(self, name: str, rows: DataFrame, *, append: bool = False) -> None:
         """Create the table with the types of the rows if it is absent; replace its rows, or ``append`` to them."""

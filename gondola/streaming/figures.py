@@ -11,15 +11,7 @@ from gondola.functions.money import mean_of_total
 from gondola.functions.predicates import all_of
 from gondola.operators.joins import join_lookup
 from gondola.operators.selection import first_per_key
-from gondola.plans.validation import (
-    BRANCH_CODE,
-    CHAIN_CODE,
-    PRODUCT_CODE,
-    SURVEY_DAY,
-    SURVEY_PRICE,
-    complete_rows,
-    with_typed,
-)
+from gondola.plans.validation import BRANCH_CODE, CHAIN_CODE, PRODUCT_CODE, SURVEY_DAY, SURVEY_PRICE, complete_rows
 from gondola.schemas import (
     DATE,
     DAY,
@@ -106,9 +98,10 @@ def track_weekly_coverage(
     Per chain and week it counts the rows on time and late, and the branches and products among
     those on time. The stream remembers which it has counted, so these distinct counts are exact.
     """
-    fields = [CHAIN_CODE, BRANCH_CODE, PRODUCT_CODE, SURVEY_DAY]
-    usable = with_typed(staged, fields).where(all_of(F.col(field.name).isNotNull() for field in fields))
+    fields = [SURVEY_DAY, CHAIN_CODE, BRANCH_CODE, PRODUCT_CODE]
     late = F.datediff(F.to_date("received_at"), DAY) > deadline_days
+    readable = all_of(~field.fails(typed=False) for field in fields)
+    overdue = staged.select("*", SURVEY_DAY.value()).where(late & readable)
     late_rows = warehouse.table(LATE_ROWS, STAGED_SURVEY_SCHEMA)
     late_rows.create()
 
@@ -124,8 +117,8 @@ def track_weekly_coverage(
         figures = (F.when(F.col("figure") == name, amount).otherwise(0).alias(name) for name, amount in amounts.items())
         WEEKLY_COVERAGE.upsert(warehouse, batch, seen.select("chain", "week_start", *figures))
 
-    seen = sightings(usable.select("chain", week_start(DAY), counted))
+    seen = sightings(complete_rows(staged, fields).select("chain", week_start(DAY), counted))
     return [
         start(warehouse, WEEKLY_COVERAGE.name, seen, update, every),
-        start(warehouse, LATE_ROWS, usable.where(late), lambda rows, batch: batch.append(late_rows, rows), every),
+        start(warehouse, LATE_ROWS, overdue, lambda rows, batch: batch.append(late_rows, rows), every),
     ]

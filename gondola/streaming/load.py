@@ -20,7 +20,7 @@ from gondola.plans.dimensions import insert_members, load_dimension
 from gondola.plans.facts import key_maps, to_facts
 from gondola.plans.load import LoadSettings
 from gondola.plans.staging import SURVEY_LINES, malformed_lines, records
-from gondola.plans.validation import ALL_SURVEY_FIELDS, bad_rows, refuse_any, with_digest, with_typed
+from gondola.plans.validation import ALL_SURVEY_FIELDS, bad_rows, refuse_any, with_digest
 from gondola.schemas import CALENDAR, DAY, FACTS, STAGED_SURVEY, STAGED_SURVEY_SCHEMA, STAR_TABLES, SURVEY_FIELDS
 from gondola.sources.scratch import materialize
 from gondola.streaming.sinks import Batch, start
@@ -41,7 +41,7 @@ def prepare(warehouse: Warehouse, catalogue: DataFrame, settings: LoadSettings)
 
 def _load_batch(warehouse: Warehouse, settings: LoadSettings, staged: DataFrame, batch: Batch) -> None:
     """Insert the batch's new members and then its facts. A row with any fault, or no date, gives neither."""
-    typed = materialize(with_typed(staged, ALL_SURVEY_FIELDS))
+    typed = materialize(staged.select("*", *(field.value() for field in ALL_SURVEY_FIELDS)))
     faulty = any_of(field.fails() for field in ALL_SURVEY_FIELDS)
     rejected = bad_rows(typed.where(faulty).select(*staged.columns), ALL_SURVEY_FIELDS)
     if settings.strict:

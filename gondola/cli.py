@@ -7,6 +7,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from gondola.analytics.sketches import refresh_variety_sketches
@@ -23,14 +24,14 @@ from gondola.plans.dimensions import insert_members, load_dimension
 from gondola.plans.facts import load_facts
 from gondola.plans.load import LoadSettings, load_files
 from gondola.plans.slicing import slice_dump
-from gondola.plans.staging import stage_catalogue, stage_files
+from gondola.plans.staging import lines_and_layout, stage_catalogue, stage_files
 from gondola.publishing.database import import_star, publish_star
 from gondola.publishing.declared import load_declared
 from gondola.publishing.extracts import export_prices, refresh_product_panels, refresh_snapshot
 from gondola.schemas import CALENDAR, STAGED_CATALOGUE, STAGED_SURVEY, SURVEY_FIELDS
 from gondola.session import build_session
 from gondola.sources.database import SETTINGS_PREFIX, Database
-from gondola.sources.delimited import read_lines, take_header
+from gondola.sources.delimited import read_lines
 from gondola.sources.scratch import scratch_scope
 from gondola.streaming.load import load_arriving_lines, prepare
 from gondola.streaming.sources import arriving_lines
@@ -111,10 +112,10 @@ def _stream(options: Namespace) -> None:
 
 def _slice(options: Namespace) -> None:
     """cut a period out of a raw dump, and print the folder with the new files"""
-    lines, fields = read_lines(build_session(), options.dump), SURVEY_FIELDS
-    if options.by_header:
-        lines, fields = take_header(lines, SURVEY_FIELDS)
-    print(*slice_dump(lines, options.output, options.first_day, options.last_day, fields).folders)
+    spark = build_session()
+    with scratch_scope(spark):
+        lines, fields = lines_and_layout(spark, options.dump, SURVEY_FIELDS, options.by_header)
+        print(*slice_dump(lines, options.output, options.first_day, options.last_day, fields).folders)
 
 
 def _run(options: Namespace) -> None:
@@ -201,3 +202,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.action(options)
     except (BadInputError, PublishError, FileNotFoundError) as error:
         raise SystemExit(f"gondola: {error}") from error
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise SystemExit(f"gondola: {error}") from error

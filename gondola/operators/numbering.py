@@ -1,34 +1,49 @@
-"""Consecutive numbers for any number of rows."""
+"""Consecutive numbers and running totals over any number of rows.
+
+An unpartitioned window would pull every row through one task. Here the rows are range-sorted,
+each partition counts for itself, and the totals of the partitions before it are added. The sorted
+rows are stored first, so a retried task cannot renumber them.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from gondola.sources.scratch import materialize
 
 # monotonically_increasing_id() holds the partition above, and the row within it below, this bit.
-_ROW_BITS = 33
+ROW_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
-    """Add the bigint column ``name``, counting from ``start`` without gaps in the given order.
+def row_in_partition() -> Column:
+    """0, 1, 2, ... in the order in which a task sees its rows."""
+    return F.monotonically_increasing_id().bitwiseAND(2**ROW_BITS - 1)
 
-    ``row_number`` over an unpartitioned window would pull every row through one task. Here the
-    rows are range-sorted and numbered within each partition, and the sizes of the partitions
-    before it are added. The sorted rows are stored first, so a retried task cannot renumber them.
-    """
+
+def _sorted(rows: DataFrame, order: Sequence[Column | str], weight: Column) -> DataFrame:
+    """Add each row's ``_partition``, its ``_row`` in it, and the total weight of the partitions ``_before`` it."""
     seen = Observation()
-    placed = rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id())
-    partition = F.shiftright("_place", _ROW_BITS).cast("int")
-    placed = materialize(placed.observe(seen, F.max(partition).alias("last")))
-    last_partition = seen.get["last"]
-    if last_partition is None:
-        return placed.withColumnRenamed("_place", name).limit(0)
-    sizes = dict(placed.groupBy(partition).count().collect()) if last_partition else {}
-    firsts = accumulate((sizes.get(index, 0) for index in range(last_partition)), initial=start)
-    first = F.get(F.expr(f"array({', '.join(f'{number}L' for number in firsts)})"), partition)
-    return placed.select(*rows.columns, (first + F.col("_place").bitwiseAND(2**_ROW_BITS - 1)).alias(name))
+    placed = rows.orderBy(*order).withColumns({"_partition": F.spark_partition_id(), "_row": row_in_partition()})
+    placed = materialize(placed.observe(seen, F.max("_partition").alias("last")))
+    last = seen.get["last"]
+    totals = dict(placed.groupBy("_partition").agg(F.sum(weight)).collect()) if last else {}
+    before = accumulate((totals.get(partition, 0) for partition in range(last or 0)), initial=0)
+    placed = placed.withColumn("_before", F.expr(f"array({', '.join(f'{total}L' for total in before)})[_partition]"))
+    # The limit lets the planner see that there are no rows, which spares the caller a job.
+    return placed.limit(0) if last is None else placed
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
+    """Add the bigint column ``name``, counting from ``start`` without gaps in the given order."""
+    number = F.col("_before") + F.col("_row") + start
+    return _sorted(rows, order, F.lit(1)).select(*rows.columns, number.alias(name))
+
+
+def total_before(rows: DataFrame, order: Sequence[Column | str], weight: Column, name: str) -> DataFrame:
+    """Add the bigint column ``name``: the sum of a non-null integer ``weight`` over all earlier rows."""
+    so_far = F.sum(weight).over(Window.partitionBy("_partition").orderBy("_row"))
+    return _sorted(rows, order, weight).select(*rows.columns, (F.col("_before") + so_far - weight).alias(name))

@@ -50,7 +50,11 @@ def test_stream_takes_the_waiting_files_and_ends(gondola, warehouse, tmp_path):
 
 @pytest.mark.parametrize(
     ("line", "message"),
-    [("query @/nowhere check_not_null", "no table at"), ("run @/warehouse to-database", "spark.gondola.jdbc.url")],
+    [
+        ("query @/nowhere check_not_null", "no table at"),
+        ("stage @/warehouse --prices @/nowhere --catalogue @/catalogue.csv", "does not exist"),
+        ("run @/warehouse to-database", "spark.gondola.jdbc.url"),
+    ],
 )
 def test_mistakes_end_with_a_message(gondola, line, message):
     with pytest.raises(SystemExit, match=message):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gondola.operators.components import with_components
 from gondola.operators.effects import row_effects
 from gondola.operators.joins import join_lookup
-from gondola.operators.numbering import number_rows
+from gondola.operators.numbering import number_rows, total_before
 from gondola.operators.pairs import matching_pairs
 from gondola.operators.quantiles import medians, price_quantiles
 from gondola.operators.selection import extract, first_per_key, last_per_key
@@ -57,6 +57,11 @@ def test_numbering_is_consecutive_over_many_partitions(spark, as_if_large):
     assert len(numbered.inputFiles()) > 1
 
 
+def test_running_total_over_many_partitions(spark, as_if_large):
+    totals = total_before(spark.range(500), ["id"], F.col("id"), "total")
+    assert rows_of(totals) == [(number, sum(range(number))) for number in range(500)]
+
+
 def test_first_and_last_row_per_key(spark):
     rows = frame(spark, [("b", 1, 2), (None, 1, 1), ("c", 1, 3), ("d", None, 4)], "name string, key int, line int")
     assert rows_of(first_per_key(rows, ["key"], ["line"])) == [(None, 1, 1), ("d", None, 4)]

@@ -1,6 +1,6 @@
 """What each exact analysis should return, restated in DuckDB SQL over views named after the tables."""
 
-from gondola.functions.sql import month_sql
+from gondola.functions.sql import cents_sql, month_sql
 
 PRODUCT_PRICES = f"""
     SELECT *, vl_preco_pesquisado AS price, {month_sql()} AS month_start
@@ -85,12 +85,12 @@ GROUP BY ALL"""
 
 PRICE_OUTLIERS = f"""
 WITH usual AS (
-    SELECT sk_produto, month_start, median(CAST(price * 100 AS BIGINT)) AS cents
+    SELECT sk_produto, month_start, median({cents_sql("price")}) AS cents
     FROM ({PRODUCT_PRICES}) GROUP BY ALL HAVING count(*) >= 5
 )
 SELECT sk_estabelecimento, sk_produto, dt_pesquisa, vl_preco_pesquisado, cents / 100 AS median_price,
     if(own > cents, 'high', 'low') AS direction
-FROM (SELECT *, {month_sql()} AS month_start, CAST(vl_preco_pesquisado * 100 AS BIGINT) AS own FROM f_pesquisa)
+FROM (SELECT *, {month_sql()} AS month_start, {cents_sql()} AS own FROM f_pesquisa)
 JOIN usual USING (sk_produto, month_start)
 WHERE own > 3 * cents OR 3 * own < cents"""
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gondola.schemas import TIME
+from gondola.schemas import DATE, TIME
 
 # Weekday names, Monday first.
 WEEKDAYS = ("Segunda-Feira", "Terça-Feira", "Quarta-Feira", "Quinta-Feira", "Sexta-Feira", "Sábado", "Domingo")
@@ -48,6 +48,11 @@ def week_start(day: Column | str) -> Column:
     return F.trunc(day, "week").alias("week_start")
 
 
+def day_literal(day: date | None) -> Column:
+    """A literal for a date that came from the data. ``lit`` fails on a mistyped year such as 0219."""
+    return F.lit(day and day.isoformat()).cast(DATE)
+
+
 def wall_clock(moment: datetime) -> Column:
     """A zoneless timestamp literal that no session or machine time zone can shift."""
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast(TIME)

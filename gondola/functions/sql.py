@@ -29,5 +29,9 @@ def month_sql(day: str = "dt_pesquisa") -> str:
     return f"CAST(date_trunc('month', {day}) AS DATE)"
 
 
+def cents_sql(price: str = "vl_preco_pesquisado") -> str:
+    return f"CAST(CAST({price} AS DECIMAL(28, 2)) * 100 AS BIGINT)"
+
+
 def mean_sql(price: str = "vl_preco_pesquisado") -> str:
     return f"CAST(sum({price}) * 100 AS HUGEINT) / nullif(100 * count({price}), 0)"

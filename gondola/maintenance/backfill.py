@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gondola.functions.dates import day_literal
 from gondola.functions.predicates import positive
 from gondola.operators.joins import Lookup, join_lookup, join_lookups
 from gondola.operators.selection import last_per_key, months_of
@@ -57,7 +58,8 @@ def backfill(warehouse: Warehouse, staged: DataFrame, *, load_time: datetime | N
     recognise them and would insert them again.
     """
     table = warehouse.table(FACTS)
-    late = loadable_rows(staged, (F.col(DAY) > NO_DATE) & (F.col(DAY) <= date_mark(warehouse)))
+    mark = day_literal(date_mark(warehouse))
+    late = loadable_rows(staged, (F.col(DAY) > NO_DATE) & (F.col(DAY) <= mark))
     keep = ["received_at", "line_id", *STORE.code_names, *PRODUCT.code_names]
     late = materialize(to_facts(late, key_maps(warehouse), load_time, keep))
     known = positive(STORE.key, PRODUCT.key)

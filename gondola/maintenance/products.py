@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.concurrency import in_parallel
+from gondola.functions.dates import day_literal
 from gondola.maintenance.backfill import without_fact
 from gondola.operators.joins import join_lookup, join_lookups
 from gondola.operators.selection import months_of
@@ -70,7 +71,7 @@ def _priced() -> Column:
 
 def _evidence(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Per visit and price that was sent again: how many of its products have no fact, and which if only one."""
-    old = good_rows(staged, [SURVEY_DAY]).where(F.col(DAY) <= date_mark(warehouse))
+    old = good_rows(staged, [SURVEY_DAY]).where(F.col(DAY) <= day_literal(date_mark(warehouse)))
     typed = good_rows(old, [CHAIN_CODE, BRANCH_CODE, PRODUCT_CODE, SURVEY_PRICE])
     resent = typed.select(*_VISIT, "cd_produto", _priced())
     candidates = (

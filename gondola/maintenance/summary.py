@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gondola.functions.dates import month_start
+from gondola.functions.dates import day_literal, month_start
 from gondola.operators.joins import join_lookups
 from gondola.plans.facts import date_mark, key_map
 from gondola.plans.validation import loadable_rows
@@ -64,7 +64,7 @@ def merge_delivery(warehouse: Warehouse, staged: DataFrame) -> None:
     table = _table(warehouse)
     if not table.exists():
         raise FileNotFoundError(f"there is no summary at {table.location}; run build_summary first")
-    mark = date.fromisoformat(table.manifest().notes["mark"])
+    mark = day_literal(date.fromisoformat(table.manifest().notes["mark"]))
     with scratch_scope(warehouse.spark):
         by_code = materialize(_summarise(loadable_rows(staged, F.col(DAY) > mark), "cd_produto"))
         months, new_mark = by_code.agg(F.collect_set("month_start"), F.max("last_date")).first()

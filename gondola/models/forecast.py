@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from gondola.analytics.items import product_facts
 from gondola.concurrency import in_parallel
-from gondola.functions.dates import week_start
+from gondola.functions.dates import day_literal, week_start
 from gondola.models.evaluation import Predictions, evaluate
 from gondola.operators.quantiles import price_quantiles
-from gondola.schemas import DATE, DAY, PRICE
+from gondola.schemas import DAY, PRICE
 from gondola.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -89,7 +89,7 @@ def forecast_prices(facts: DataFrame, horizon: int = 4, min_weeks: int = 8, *, h
         lambda: materialize(medians.select("sk_produto", "week_start", F.col("price").cast("double"))),
         facts.agg(week_start(F.max(DAY))).first,
     )
-    first_week = F.date_add(F.lit(last_week).cast(DATE), 7 * (1 - horizon if hold_out else 1))
+    first_week = F.date_add(day_literal(last_week), 7 * (1 - horizon if hold_out else 1))
 
     histories = materialize(_histories(weekly.where(F.col("week_start") < first_week), horizon))
     smoother = _best_smoother(histories)

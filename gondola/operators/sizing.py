@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Below this much compressed input, starting a task costs more than the task saves.
 _MIN_TASK_BYTES = 256 * 1024
+_BLOCK_BITS = 9
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -34,10 +36,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().numShufflePartitions()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Repartition a scan that has far fewer splits than there are cores, ahead of costly work on each row.
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out a scan that has far fewer splits than there are cores, ahead of costly work on each row.
 
-    That is the case for one well-compressed file. An input of many splits is returned as it is.
+    That is the case for one well-compressed file; any other input is returned as it is. Rows are
+    dealt out in blocks, which needs no sort and keeps neighbours together, so they still compress well.
     """
-    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan) // _MIN_TASK_BYTES)
-    return scan.repartition(tasks) if tasks > 2 and tasks > 2 * scan.rdd.getNumPartitions() else scan
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows) // _MIN_TASK_BYTES)
+    if tasks <= 2 or not is_plain_scan(rows) or tasks <= 2 * rows.rdd.getNumPartitions():
+        return rows
+    return rows.repartition(tasks, F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS))

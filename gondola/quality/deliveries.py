@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gondola.concurrency import in_parallel
+from gondola.functions.dates import day_literal
 from gondola.functions.money import exactly
 from gondola.functions.predicates import all_of
 from gondola.operators.joins import Lookup, join_lookup, join_lookups
@@ -112,10 +113,10 @@ def audit_files(staged: DataFrame, mark: date) -> DataFrame:
         staged.select("file_name", "received_at", SURVEY_DAY.value())
         .groupBy("file_name")
         .agg(
-            F.lit(mark).alias("mark"),
+            day_literal(mark).alias("mark"),
             F.count("*").alias("staged_rows"),
             F.count_if(day.isNull()).alias("undated_rows"),
-            F.count_if(day <= mark).alias("late_rows"),
+            F.count_if(day <= day_literal(mark)).alias("late_rows"),
             F.min(day).alias("first_date"),
             F.max(day).alias("last_date"),
             F.max(F.datediff(F.to_date("received_at"), day)).alias("max_delay_days"),

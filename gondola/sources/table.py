@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gondola.functions.dates import day_literal
 from gondola.sources import files
 
 # Each folder of a table with the month it holds, or None if it may hold any.
@@ -108,7 +109,7 @@ class Table:
     def read_months(self, months: Collection[date]) -> DataFrame:
         """The rows of the months that start on the given days; other months' folders are not opened."""
         rows = self.read_parts(_holding(self.manifest().parts, months))
-        return rows.where(F.trunc(self.month_of, "month").isin(list(months)))
+        return rows.where(F.trunc(self.month_of, "month").isin([day_literal(month) for month in months]))
 
     def read_parts(self, parts: Iterable[str]) -> DataFrame:
         schema = self.schema
@@ -127,7 +128,7 @@ class Table:
         newest = max(filter(None, parts.values()), default=None)
         rows = self.read_parts(part for part, month in parts.items() if month in (None, newest))
         if newest:
-            rows = rows.where(F.col(self.month_of) >= date.fromisoformat(f"{newest}-01"))
+            rows = rows.where(F.col(self.month_of) >= F.lit(f"{newest}-01").cast("date"))
         return rows.agg(F.max(self.month_of)).first()[0]
 
     def create(self) -> None:

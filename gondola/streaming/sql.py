@@ -1,6 +1,6 @@
 """What each stream should hold in the end, restated as batch DuckDB SQL over views named after the tables."""
 
-from gondola.functions.sql import padded_sql
+from gondola.functions.sql import cents_sql, padded_sql
 from gondola.plans.sql import catalogue_winners, typed_survey
 
 _OBSERVATIONS = f"""
@@ -52,9 +52,9 @@ QUALIFY price <> previous_price"""
 
 STREAM_PRICE_ALERTS = f"""
 SELECT line_id, cd_produto, price, cents / 100 AS usual_price, if(own > cents, 'high', 'low') AS direction
-FROM (SELECT *, CAST(price * 100 AS BIGINT) AS own FROM ({typed_survey()}))
+FROM (SELECT *, {cents_sql("price")} AS own FROM ({typed_survey()}))
 JOIN (
-    SELECT cd_produto, median(CAST(vl_preco_pesquisado * 100 AS BIGINT)) AS cents
+    SELECT cd_produto, median({cents_sql()}) AS cents
     FROM f_pesquisa JOIN d_produto USING (sk_produto)
     WHERE sk_produto > 0 AND vl_preco_pesquisado > 0 GROUP BY ALL HAVING count(*) >= 5
 ) USING (cd_produto)

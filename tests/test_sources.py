@@ -74,6 +74,12 @@ def test_rewrite_leaves_other_months_alone(spark, table):
     assert all("month=2019-07" in name for name in table.read_months([JULY]).inputFiles())
 
 
+def test_a_mistyped_year_is_a_month_like_any_other(spark, table):
+    mistyped = date(219, 7, 1)
+    table.append(frame(spark, [(mistyped, 1)], DATED))
+    assert (rows_of(table.read_months([mistyped])), table.latest_date()) == ([(mistyped, 1)], mistyped)
+
+
 def test_second_writer_fails_instead_of_losing_rows(spark, table):
     table.append(frame(spark, [(JUNE, 1)], DATED))
 

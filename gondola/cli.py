@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gondola.analytics.sketches import refresh_variety_sketches
 from gondola.catalog import named_queries
 from gondola.errors import BadInputError, PublishError
+from gondola.functions.predicates import ALL, all_but, only
 from gondola.maintenance.backfill import backfill
 from gondola.maintenance.compaction import compact_star
 from gondola.maintenance.keys import merge_duplicates, repair_dates
@@ -28,6 +29,8 @@ from gondola.plans.staging import lines_and_layout, stage_catalogue, stage_files
 from gondola.publishing.database import import_star, publish_star
 from gondola.publishing.declared import load_declared
 from gondola.publishing.extracts import export_prices, refresh_product_panels, refresh_snapshot
+from gondola.reports.dashboards import market_dashboard, product_dashboard
+from gondola.reports.prices import Extreme
 from gondola.schemas import CALENDAR, STAGED_CATALOGUE, STAGED_SURVEY, SURVEY_FIELDS
 from gondola.session import build_session
 from gondola.sources.database import SETTINGS_PREFIX, Database
@@ -133,15 +136,45 @@ def _export(options: Namespace) -> None:
     print(*export_prices(_warehouse(options), options.output).folders())
 
 
+def _present(options: Namespace, compute: Callable[[Warehouse], Mapping[str, DataFrame]]) -> None:
+    """Show the first rows of each named result, or save all its rows in a folder of that name."""
+    warehouse = _warehouse(options)
+    with scratch_scope(warehouse.spark):
+        for name, result in compute(warehouse).items():
+            if options.output:
+                result.write.parquet(f"{options.output}/{name}")
+            else:
+                print(name)
+                result.show(options.rows, truncate=60)
+
+
+def _market(options: Namespace) -> None:
+    """report prices and variety by category, neighbourhood, packaging and company"""
+    categories = only(*options.category) if options.category else ALL
+    places, stores = all_but(*options.without_neighbourhood), all_but(*options.without_store)
+    _present(options, lambda warehouse: market_dashboard(warehouse, categories, places, stores))
+
+
+def _product(options: Namespace) -> None:
+    """report one product's prices by chain and by day"""
+    mode = Extreme.LOWEST if options.lowest else Extreme.HIGHEST
+    _present(options, lambda warehouse: product_dashboard(warehouse, options.name, mode, full_dates=options.full_dates))
+
+
 def _query(options: Namespace) -> None:
     """show or save the result of a ready-made query; the warehouse is not changed"""
-    spark = build_session()
-    with scratch_scope(spark):
-        result = named_queries()[options.name](spark, options.warehouse)
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show(options.rows, truncate=60)
+    query = named_queries()[options.name]
+    _present(options, lambda warehouse: {options.name: query(warehouse.spark, warehouse.location)})
+
+
+def _sql(options: Namespace) -> None:
+    """show or save the result of a Spark SQL query over the staging and star tables"""
+
+    def compute(warehouse: Warehouse) -> dict[str, DataFrame]:
+        warehouse.create_views()
+        return {"result": warehouse.spark.sql(options.statement)}
+
+    _present(options, compute)
 
 
 def _list(options: Namespace) -> None:
@@ -186,10 +219,22 @@ def _parser() -> ArgumentParser:
     command(_run, warehouse).add_argument("job", choices=JOBS, metavar="job", help=", ".join(JOBS))
     command(_export, warehouse).add_argument("--output", required=True)
 
-    query = command(_query, warehouse)
-    query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
-    query.add_argument("--output", help="new folder for the whole result as Parquet")
-    query.add_argument("--rows", type=int, default=50, help="how many rows to show")
+    shown = ArgumentParser(add_help=False, parents=[warehouse])
+    shown.add_argument("--output", help="save whole results as Parquet under this folder, instead of showing them")
+    shown.add_argument("--rows", type=int, default=50, help="how many rows to show")
+
+    market = command(_market, shown)
+    market.add_argument("--category", nargs="+", help="only these categories")
+    market.add_argument("--without-neighbourhood", nargs="+", type=int, default=[], metavar="CODE")
+    market.add_argument("--without-store", nargs="+", default=[], metavar="CODE")
+
+    product = command(_product, shown)
+    product.add_argument("name", help="the product's description, exactly")
+    product.add_argument("--lowest", action="store_true", help="each chain's lowest price instead of its highest")
+    product.add_argument("--full-dates", action="store_true", help="one row per date instead of per day of the month")
+
+    command(_query, shown).add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
+    command(_sql, shown).add_argument("statement")
     command(_list)
     return parser
 

@@ -30,7 +30,7 @@ Filters = Mapping[str, Selection | Column]
 
 def _lookups(warehouse: Warehouse, facts: DataFrame, columns: Sequence[str], filters: Filters) -> list[Lookup]:
     """Each dimension cut down to the rows and columns in use, the filtered ones first."""
-    filters = {name: choice for name, choice in filters.items() if choice is not ALL}
+    filters = {name: choice for name, choice in filters.items() if isinstance(choice, Column) or choice != ALL}
     if unknown := set(filters) - {*KEYS, *ATTRIBUTES}:
         raise ValueError(f"not columns of a dimension: {sorted(unknown)}")
 

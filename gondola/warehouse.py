@@ -41,6 +41,12 @@ class Warehouse:
         """The table that keeps what was refused from the input of that name."""
         return self.table(f"quarantine/{name}")
 
+    def create_views(self) -> None:
+        """Make the staging and star tables, as they stand now, available to ``spark.sql`` under their names."""
+        for name in TABLE_SCHEMAS:
+            if self.table(name).exists():
+                self.read(name).createOrReplaceTempView(name)
+
     def working_copy(self, *names: str) -> Warehouse:
         """A scratch warehouse that starts with these tables (by default the star), for a dry run.
 

@@ -1,3 +1,4 @@
+import shlex
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ def gondola(spark, tmp_path, capsys):
     (tmp_path / "catalogue.csv").write_text(CATALOGUE_TEXT, encoding="utf-8")
 
     def run(line: str) -> str:
-        main(line.replace("@", str(tmp_path)).split())
+        main(shlex.split(line.replace("@", str(tmp_path))))
         return capsys.readouterr().out
 
     return run
@@ -41,6 +42,14 @@ def test_tables_can_be_loaded_one_by_one(gondola, warehouse, tmp_path):
     assert [row[:6] for row in rows_of(warehouse.read(FACTS))] == [(1,) * 6]
 
 
+def test_dashboards_and_sql(gondola, spark, odd_warehouse, tmp_path):
+    gondola("market @/warehouse --category Desconhecido --without-neighbourhood 43 1 --output @/market")
+    sheet = spark.read.parquet(str(tmp_path / "market" / "neighbourhoods"))
+    assert rows_of(sheet, "cd_bairro", "ds_categoria") == [(-3, "Desconhecido"), (2, "Desconhecido")]
+    assert "-2.00" in gondola("product @/warehouse 'Broa Tavolim' --lowest")
+    assert "1500" in gondola("sql @/warehouse 'SELECT count(*) FROM stg_pesquisa'")
+
+
 def test_stream_takes_the_waiting_files_and_ends(gondola, warehouse, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "prices.csv").write_text(survey_text({"preco_pesquisado": "2"}), encoding="utf-8")

@@ -45,5 +45,5 @@ def store_versions(staged: DataFrame) -> DataFrame:
 
 
 def refresh_store_history(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """Replace the history table with the versions found in the staged rows, and return it."""
+    """Replace the history table and return it. It covers only the rows given, so pass all deliveries of interest."""
     return warehouse.table(STORE_HISTORY).replace(store_versions(staged)).read()

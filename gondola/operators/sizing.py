@@ -26,10 +26,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def is_plain_scan(rows: DataFrame) -> bool:
     """Whether the rows are only filtered and projected from files, so that reading them twice is cheap."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    while plan.nodeName() in ("Project", "Filter"):
-        plan = plan.child()
-    return plan.nodeName() == "LogicalRelation"
+
+    def plain(plan) -> bool:
+        if plan.nodeName() not in ("Project", "Filter", "Union"):
+            return plan.nodeName() == "LogicalRelation"
+        children = plan.children()
+        return all(plain(children.apply(index)) for index in range(children.size()))
+
+    return plain(rows._jdf.queryExecution().optimizedPlan())
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -69,7 +69,7 @@ def load_declared(warehouse: Warehouse, database: str) -> DataFrame:
     of all it breaks, and so do the facts of a rejected member. The files live in the warehouse,
     under the name of the database.
     """
-    spark = warehouse.spark
+    spark, facts = warehouse.spark, warehouse.read(FACTS)
     home = _location(spark, f"{warehouse.location}/{database}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} {home}")
 
@@ -101,7 +101,7 @@ def load_declared(warehouse: Warehouse, database: str) -> DataFrame:
         lookups.append(Lookup(present, [dimension.key], "left"))
         constraints[f"{dimension.key} in {dimension.table}"] = F.col(dimension.table).isNull()
     with scratch_scope(spark):
-        counts.append(fill(FACTS, join_lookups(warehouse.read(FACTS), lookups), constraints))
+        counts.append(fill(FACTS, join_lookups(facts, lookups), constraints))
     return literal_rows(spark, counts, struct(table_name=TEXT, accepted_rows=LONG, rejected_rows=LONG))
 
 

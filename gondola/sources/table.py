@@ -19,6 +19,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from functools import reduce
 from typing import Any
 from uuid import uuid4
 
@@ -173,8 +174,12 @@ class Table:
         self._publish(current, {**untouched, **self._write(rows).parts}, rows.schema, notes)
 
     def _load(self, folders: list[str], schema: StructType | None) -> DataFrame:
-        reader = self.spark.read.option("recursiveFileLookup", True)
-        return (reader.schema(schema) if schema else reader).parquet(*folders)
+        # A plain Parquet table is read apart from later writes, since it may be partitioned in its own way.
+        plain = [folder for folder in folders if folder.endswith(".parquet")]
+        written = [folder for folder in folders if not folder.endswith(".parquet")]
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        rows = reduce(DataFrame.unionByName, (reader.parquet(*group) for group in (plain, written) if group))
+        return rows.select(*schema.names) if schema and rows.columns != schema.names else rows
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         writer = rows.write

@@ -53,7 +53,8 @@ def _load_batch(warehouse: Warehouse, settings: LoadSettings, staged: DataFrame,
         partial(batch.append, warehouse.quarantine(STAGED_SURVEY), with_digest(rejected)),
         *(partial(insert_members, warehouse, offer.dimension, offer.members) for offer in offers),
     )
-    batch.append(warehouse.table(FACTS), to_facts(accepted, key_maps(warehouse), settings.load_time))
+    lookups = key_maps(warehouse, every_spelling=settings.every_spelling)
+    batch.append(warehouse.table(FACTS), to_facts(accepted, lookups, settings.load_time))
 
 
 def load_arriving_rows(

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gondola.concurrency import in_parallel
 from gondola.schemas import DAY, FACTS, STAR_TABLES, TABLE_SCHEMAS
 from gondola.sources.scratch import new_folder
 from gondola.sources.table import Table
@@ -37,13 +39,17 @@ class Warehouse:
         """The rows of a table as they stand now; later writes do not change the DataFrame."""
         return self.table(name).read()
 
+    def read_star(self) -> dict[str, DataFrame]:
+        """All seven tables. The facts are opened first, so a load that runs meanwhile leaves none without members."""
+        return {name: self.read(name) for name in sorted(STAR_TABLES, key=lambda name: name != FACTS)}
+
     def quarantine(self, name: str) -> Table:
         """The table that keeps what was refused from the input of that name."""
         return self.table(f"quarantine/{name}")
 
     def create_views(self) -> None:
         """Make the staging and star tables, as they stand now, available to ``spark.sql`` under their names."""
-        for name in TABLE_SCHEMAS:
+        for name in sorted(TABLE_SCHEMAS, key=lambda name: name != FACTS):
             if self.table(name).exists():
                 self.read(name).createOrReplaceTempView(name)
 
@@ -51,8 +57,11 @@ class Warehouse:
         """A scratch warehouse that starts with these tables (by default the star), for a dry run.
 
         No data is copied: the new tables point at this warehouse's files, which no job alters.
+        As in ``read_star``, the facts come first.
         """
         copy = Warehouse.empty(self.spark)
-        for name in names or STAR_TABLES:
-            copy.table(name).start_from(self.table(name))
+        starts = {name: partial(copy.table(name).start_from, self.table(name)) for name in names or STAR_TABLES}
+        if FACTS in starts:
+            starts.pop(FACTS)()
+        in_parallel(self.spark, *starts.values())
         return copy

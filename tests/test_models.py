@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from gondola import Warehouse
+from gondola.models import queries, sql
 from gondola.models.categories import predict, train_and_test
 from gondola.models.forecast import forecast_prices
 from gondola.models.imputation import impute_prices
 from gondola.models.stores import _fill_empty_clusters, category_profiles, price_levels, price_segments
 from gondola.schemas import FACTS, PRODUCT
-from tests.support import assert_same_rows, fact, facts_frame, frame, rows_of, sample_dir
+from tests.support import assert_matches_sql, assert_same_rows, fact, facts_frame, frame, rows_of, sample_dir
 
 MONDAY = date(2019, 1, 7)
 IGNORED_FACTS = [fact(1, -3, MONDAY, "9"), fact(1, 1, MONDAY, None), fact(1, 1, MONDAY, "0"), fact(1, 1, MONDAY, "-1")]
@@ -25,6 +26,22 @@ def sample(spark):
     return Warehouse(spark, sample_dir("sf0.01"))
 
 
+@pytest.mark.parametrize(
+    ("query", "estimate", "statement"),
+    [
+        (queries.predict_product_category, "predicted_category", sql.CATEGORY_ROLES),
+        (queries.impute_missing_prices, "predicted_price", sql.CELLS_TO_IMPUTE),
+        (queries.forecast_product_prices, "forecast_price", sql.WEEKS_TO_FORECAST),
+    ],
+    ids=["categories", "imputation", "forecast"],
+)
+def test_models_cover_exactly_the_right_odd_rows(spark, odd_warehouse, query, estimate, statement):
+    rows = query(spark, odd_warehouse.location)
+    assert_matches_sql(rows.drop(estimate), statement, odd_warehouse.location)
+    estimates = [row[estimate] for row in rows.collect()]
+    assert estimates and all(isinstance(value, str) or 0 < value < math.inf for value in estimates)
+
+
 def test_store_levels_see_through_the_product_mix(spark):
     shelves = {(1, 1): "1", (1, 2): "100", (2, 1): "4", (3, 9): "7"}
     facts = [fact(store, product, MONDAY, price) for (store, product), price in shelves.items()]
@@ -64,6 +81,15 @@ def test_there_are_no_more_segments_than_different_profiles(spark, three_categor
     assert [row[2] for row in rows_of(price_segments(facts, three_categories))] == segments
 
 
+def test_sample_stores_are_nearest_to_the_mean_of_their_own_segment(sample):
+    tables = sample.read(FACTS), sample.read(PRODUCT.table)
+    segments = np.array([row[2] for row in rows_of(price_segments(*tables))])
+    profiles = np.array([row[2] for row in rows_of(category_profiles(*tables))])
+    names = np.unique(segments)
+    distances = [np.linalg.norm(profiles - profiles[segments == name].mean(axis=0), axis=1) for name in names]
+    assert len(names) == 4 and np.mean(names[np.argmin(distances, axis=0)] == segments) >= 0.95
+
+
 def test_a_cluster_that_k_means_left_empty_is_filled(spark):
     rows = [(1, [0.0], 0), (2, [0.1], 0), (3, [0.2], 0), (4, [9.0], 0), (5, [9.0], 0)]
     clustered = frame(spark, rows, "sk_estabelecimento long, profile array<double>, cluster int")

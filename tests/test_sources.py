@@ -101,6 +101,13 @@ def test_working_copy_leaves_a_plain_parquet_source_alone(spark, tmp_path):
     assert files_under(tmp_path) == before
 
 
+def test_a_partitioned_plain_parquet_source_keeps_its_partition_column(spark, table):
+    frame(spark, [(JUNE, 1)], DATED).write.partitionBy("day").parquet(f"{table.location}.parquet")
+    assert rows_of(table.read()) == [(JUNE, 1)]
+    table.append(frame(spark, [(JUNE, 2), (JULY, 3)], DATED))
+    assert rows_of(table.read()) == [(JUNE, 1), (JUNE, 2), (JULY, 3)]
+
+
 def test_scratch_lives_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
     outer = Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
     with scratch_scope(spark):

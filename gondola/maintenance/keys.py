@@ -33,6 +33,24 @@ def _duplicates(dimension: Dimension, rows: DataFrame) -> DataFrame:
     )
 
 
+def _moves(mapping: DataFrame, dimension: Dimension) -> DataFrame:
+    """One dimension's removed keys under the name of its key, and their survivors under the name of its table."""
+    own = mapping.where(F.col("table_name") == dimension.table)
+    return own.select(F.col("old_key").alias(dimension.key), F.col("new_key").alias(dimension.table))
+
+
+def _facts_to_move(facts: DataFrame, mapping: DataFrame, dimension: Dimension) -> DataFrame:
+    affected = join_lookup(facts.select(dimension.key, DAY), _moves(mapping, dimension), dimension.key)
+    counts = affected.groupBy(F.col(dimension.key).alias("old_key"), month_start(DAY)).count()
+    return counts.withColumn("table_name", F.lit(dimension.table))
+
+
+def _repointed(facts: DataFrame, mapping: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    lookups = [Lookup(_moves(mapping, dimension), [dimension.key], "left") for dimension in dimensions]
+    surviving = {dimension.key: F.coalesce(dimension.table, dimension.key) for dimension in dimensions}
+    return join_lookups(facts, lookups).withColumns(surviving)
+
+
 def merge_duplicates(
     warehouse: Warehouse, dimensions: Sequence[Dimension] = (NEIGHBOURHOOD, PACKAGING, STORE, UNIT)
 ) -> DataFrame:
@@ -49,36 +67,21 @@ def merge_duplicates(
     dimensions = [dimension for dimension in dimensions if dimension.table in affected]
     if not dimensions:
         return mapping.withColumn("facts_moved", F.lit(0).cast("long"))
-    member = ["table_name", "old_key"]
-
-    def count_moves() -> DataFrame:
-        keys = (F.col(dimension.key).alias(dimension.table) for dimension in dimensions)
-        uses = facts.read().select(month_start(DAY), *keys).unpivot("month_start", None, *member)
-        return materialize(join_lookup(uses, mapping, member, "left_semi").groupBy(*member, "month_start").count())
-
-    def record_mapping() -> None:
-        record = warehouse.table(MERGED_KEYS, mapping.schema)
-        record.append(mapping.subtract(record.read(missing_ok=True)))
-
-    def moves_in(dimension: Dimension) -> DataFrame:
-        own = mapping.where(F.col("table_name") == dimension.table)
-        return own.select(F.col("old_key").alias(dimension.key), F.col("new_key").alias(dimension.table))
-
-    def repoint(rows: DataFrame) -> DataFrame:
-        joined = join_lookups(rows, [Lookup(moves_in(dimension), [dimension.key], "left") for dimension in dimensions])
-        surviving = {dimension.key: F.coalesce(dimension.table, dimension.key) for dimension in dimensions}
-        return joined.withColumns(surviving)
 
     def remove_members(dimension: Dimension) -> None:
         table = warehouse.table(dimension.table)
-        table.replace(table.read().join(moves_in(dimension), dimension.key, "left_anti"))
+        table.replace(table.read().join(_moves(mapping, dimension), dimension.key, "left_anti"))
 
-    moved, _ = in_parallel(spark, count_moves, record_mapping)
-    if months := months_of(moved, "month_start"):
-        facts.rewrite_months(months, repoint)
+    record = warehouse.table(MERGED_KEYS, mapping.schema)
+    to_move = reduce(DataFrame.union, (_facts_to_move(facts.read(), mapping, dimension) for dimension in dimensions))
+    to_move, _ = in_parallel(
+        spark, partial(materialize, to_move), partial(record.append, mapping.subtract(record.read(missing_ok=True)))
+    )
+    if months := months_of(to_move, "month_start"):
+        facts.rewrite_months(months, lambda rows: _repointed(rows, mapping, dimensions))
     in_parallel(spark, *(partial(remove_members, dimension) for dimension in dimensions))
-    totals = moved.groupBy(*member).agg(F.sum("count").alias("facts_moved"))
-    return mapping.join(totals, member, "left").fillna(0, ["facts_moved"])
+    totals = to_move.groupBy("table_name", "old_key").agg(F.sum("count").alias("facts_moved"))
+    return mapping.join(totals, ["table_name", "old_key"], "left").fillna(0, ["facts_moved"])
 
 
 def repair_dates(warehouse: Warehouse) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gondola.schemas import DAY, DIMENSIONS, FACTS, STAR_SCHEMAS
+from gondola.schemas import DAY, DIMENSIONS, FACTS, STAR_SCHEMAS, Dimension
 from gondola.warehouse import Warehouse
 
 # The tables of the design, with the columns that may be null; all other columns are required.
@@ -104,19 +104,18 @@ def overlong_counts(warehouse: Warehouse, widths: Mapping[str, Mapping[str, int]
 def dangling_keys(warehouse: Warehouse) -> DataFrame:
     """The keys that facts use but their dimension lacks, with the number and the dates of those facts.
 
-    One scan reduces the facts to a row per key, so the joins see neither their volume nor their skew.
+    Each dimension gets a scan of two columns, which is faster than unpivoting all keys in one. The
+    facts are reduced to a row per key first, so the joins see neither their volume nor their skew.
     """
-    keys = (F.col(dimension.key).alias(dimension.table) for dimension in DIMENSIONS)
-    facts = warehouse.read(FACTS).select(DAY, *keys)
-    used = (
-        facts.unpivot(DAY, None, "table_name", "missing_key")
-        .groupBy("table_name", "missing_key")
-        .agg(F.count("*").alias("facts"), F.min(DAY).alias("first_date"), F.max(DAY).alias("last_date"))
-    )
-    present = _stacked(
-        warehouse.read(dimension.table).select(
-            F.lit(dimension.table).alias("table_name"), F.col(dimension.key).alias("missing_key")
+    star = warehouse.read_star()
+
+    def dangling(dimension: Dimension) -> DataFrame:
+        return (
+            star[FACTS]
+            .groupBy(F.col(dimension.key).alias("missing_key"))
+            .agg(F.count("*").alias("facts"), F.min(DAY).alias("first_date"), F.max(DAY).alias("last_date"))
+            .join(star[dimension.table], F.col("missing_key") == F.col(dimension.key), "left_anti")
+            .select(F.lit(dimension.table).alias("table_name"), "*")
         )
-        for dimension in DIMENSIONS
-    )
-    return used.join(present, ["table_name", "missing_key"], "left_anti")
+
+    return _stacked(map(dangling, DIMENSIONS))

@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from gondola import Warehouse, build_session
+from tests.comparisons import running
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
@@ -21,6 +22,16 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def comparisons(request, spark, tmp_path_factory):
+    """Start the selected SQL comparisons before the first test; their tests only collect the outcomes."""
+    selected = [
+        item.callspec.params["comparison"] for item in request.session.items if "comparison" in item.fixturenames
+    ]
+    with running(spark, tmp_path_factory.mktemp("comparisons"), selected) as outcomes:
+        yield outcomes
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

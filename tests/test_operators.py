@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from gondola.operators.components import with_components
 from gondola.operators.effects import row_effects
-from gondola.operators.joins import join_lookup
+from gondola.operators.joins import join_lookup, join_lookups, membership
 from gondola.operators.numbering import number_rows, total_before
 from gondola.operators.pairs import matching_pairs
 from gondola.operators.quantiles import medians, price_quantiles
 from gondola.operators.selection import extract, first_per_key, last_per_key
 from gondola.operators.similarity import banding
+from gondola.operators.sizing import spread
+from gondola.sources.scratch import materialize
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -48,6 +50,24 @@ def test_salted_lookup_spreads_the_hot_key(spark, as_if_large, configure, skewed
     assert largest_partition_share(join_lookup(skewed, lookup, "key", "left")) < 0.15
 
 
+def test_membership_in_a_large_table_does_not_shuffle_the_rows(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "2000")
+    rows, keys = materialize(spark.range(5003)), materialize(spark.range(5000))
+    kept = join_lookups(rows, [membership(rows, keys)])
+    assert rows_of(kept) == rows_of(keys)
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_one_dense_file_is_spread_but_many_splits_are_left_alone(spark, configure):
+    rows = materialize(spark.range(300_000, numPartitions=1).select(F.xxhash64("id").alias("value")))
+    totals = F.count("*"), F.bit_xor("value")
+    assert spread(rows).agg(*totals).first() == rows.agg(*totals).first()
+    if spark.sparkContext.defaultParallelism > 2:
+        assert largest_partition_share(spread(rows)) < 0.5
+    configure("spark.sql.files.maxPartitionBytes", "200k")
+    assert spread(fine := rows.select("value")) is fine
+
+
 def test_numbering_is_consecutive_over_many_partitions(spark, as_if_large):
     values = Random(1).sample(range(10**6), 3000)
     numbered = number_rows(

@@ -17,11 +17,11 @@ from tests.support import JULY, RICE, assert_matches_sql, rows_of, staged_catalo
 
 def die_once_after_writing(monkeypatch, table_name: str, batch_number: int) -> list:
     """Stop a stream after a table has taken a batch but before the checkpoint knows, so the batch is replayed."""
-    append, armed = Batch.append, [True]
+    append, armed, own_table = Batch.append, [True], f"/warehouse/{table_name}"
 
     def dying(batch, table, rows):
         append(batch, table, rows)
-        if batch.number == batch_number and table.location.endswith(table_name) and armed and armed.pop():
+        if batch.number == batch_number and table.location.endswith(own_table) and armed and armed.pop():
             raise OSError("stopped by the test")
 
     monkeypatch.setattr(Batch, "append", dying)

@@ -40,6 +40,13 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(target) if entry.isDirectory())
 
 
+def last_matching(spark: SparkSession, pattern: str) -> str | None:
+    """Of the paths that match a glob pattern, the last in order of name."""
+    system, target = locate(spark, pattern)
+    in_order = system.globStatus(target)
+    return in_order[-1].getPath().toString() if in_order else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, target = locate(spark, path)
     stream = system.open(target)

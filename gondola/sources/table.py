@@ -15,7 +15,6 @@ Published files are never changed or deleted, so a running report is not disturb
 from __future__ import annotations
 
 import json
-from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -73,17 +72,9 @@ class Table:
     month_of: str | None = None
 
     def manifest(self) -> Manifest:
-        """The current state. Versions are consecutive, so bisection finds the latest without a listing."""
-
-        def absent(version: int) -> bool:
-            return not files.exists(self.spark, self._manifest_path(version))
-
-        beyond = 1
-        while not absent(beyond):
-            beyond *= 2
-        latest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=absent) - 1
-        if latest:
-            return Manifest(**json.loads(files.read_text(self.spark, self._manifest_path(latest))))
+        """The current state. Only the newest manifest is needed for it, so older ones may be cleared away."""
+        if newest := files.last_matching(self.spark, f"{self.location}/manifests/*.json"):
+            return Manifest(**json.loads(files.read_text(self.spark, newest)))
         plain = f"{self.location}.parquet"
         return Manifest(parts={files.absolute(self.spark, plain): None} if files.exists(self.spark, plain) else {})
 
@@ -218,10 +209,7 @@ class Table:
         )
         draft = f"{self.location}/manifests/draft-{uuid4().hex}"
         files.write_text(self.spark, draft, json.dumps(asdict(following)))
-        files.rename(self.spark, draft, self._manifest_path(following.version))
-
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.location}/manifests/{version:010d}.json"
+        files.rename(self.spark, draft, f"{self.location}/manifests/{following.version:010d}.json")
 
     def _resolve(self, parts: Iterable[str]) -> list[str]:
         return [f"{self.location}/{part}" if part.startswith("data/") else part for part in parts]

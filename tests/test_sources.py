@@ -1,4 +1,5 @@
 import gzip
+import shutil
 from datetime import date
 from pathlib import Path
 from random import Random
@@ -41,6 +42,14 @@ def test_appends_add_up_and_earlier_readers_are_undisturbed(spark, table):
     assert (table.read().count(), earlier.count(), table.latest_date()) == (5, 1, JULY)
 
 
+def test_only_the_newest_manifest_is_needed(spark, table, tmp_path):
+    for amount in range(3):
+        table.append(frame(spark, [(JULY, amount)], DATED))
+    older = shutil.ignore_patterns("*1.json*", "*2.json*")
+    shutil.copytree(table.location, tmp_path / "moved here" / "sales", ignore=older)
+    assert rows_of(Warehouse(spark, str(tmp_path / "moved here")).read("sales")) == rows_of(table.read())
+
+
 def test_empty_append_leaves_no_trace(spark, table):
     table.append(frame(spark, [(JULY, 1)], DATED))
     before = files_under(table.location)

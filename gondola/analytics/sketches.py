@@ -1,4 +1,7 @@
-"""Estimates from summaries of bounded size, where exact answers would shuffle every distinct value."""
+"""Estimates from summaries of bounded size, where exact answers would shuffle every distinct value.
+
+Within their error, the estimates can differ with how the rows are partitioned.
+"""
 
 from __future__ import annotations
 

@@ -1,17 +1,19 @@
 """Connected components.
 
-The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
-alternates two rewirings until every component is a star around its lowest node. The number of
-passes grows with the logarithm of a component's size, and the edges never multiply.
+Each pass gives every node its lowest neighbour as a parent, moves it on to its grandparent, and
+hands its other edges to the parents of their ends: the connect, shortcut and alter steps of Liu and
+Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components" (2019). In the end every
+component is a star around its lowest node. Paths shrink by a constant factor in a pass, and the
+edges never multiply.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gondola.operators.joins import join_lookup
-from gondola.sources.scratch import materialize
+from gondola.sources.scratch import materialize, materialize_alone
 
 
 def link_to_lowest(members: DataFrame, node: str, link: str) -> DataFrame:
@@ -21,36 +23,40 @@ def link_to_lowest(members: DataFrame, node: str, link: str) -> DataFrame:
     return join_lookup(members, lowest, link).select(node, "_lowest")
 
 
-def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
+def _downwards(edges: DataFrame) -> DataFrame:
+    """Order the first two columns as ``high`` and ``low``, and drop loops and edges with a null end."""
+    ends, others = edges.columns[:2], edges.columns[2:]
+    ordered = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"), *others)
+    return ordered.where(F.col("high") != F.col("low"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand the higher neighbours of each node on to its lowest one."""
-    joined = join_lookup(edges, _lowest_neighbours(edges, "low"), "low", "left")
-    return joined.select("high", F.coalesce("lowest", "low").alias("low"))
+def _rewired(edges: DataFrame) -> DataFrame:
+    """The edges after one pass, each with whether it has ``moved``."""
+    # Both sides of the joins are stored tables, so adaptive execution can split the edges of a hub.
+    parents = materialize(edges.groupBy("high").agg(F.min("low").alias("parent")))
+    joined = edges.join(parents, "high", "left").join(parents.toDF("low", "beyond"), "low", "left")
+    to_parent = F.col("low") == F.col("parent")
+    rewired = joined.select(
+        F.when(to_parent, F.col("high")).otherwise(F.col("parent")).alias("one_end"),
+        F.coalesce("beyond", "low").alias("other_end"),
+        (~to_parent | F.col("beyond").isNotNull()).alias("moved"),
+    )
+    return _downwards(rewired).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Connect each node and its lower neighbours to the lowest of them."""
-    joined = join_lookup(edges, _lowest_neighbours(edges, "high"), "high")
-    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
-
-
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node with a lower neighbour has no other neighbour."""
-    ends = edges.unpivot([], ["high", "low"], "end", "node")
-    nodes = ends.groupBy("node").agg(F.count("*").alias("degree"), F.bool_or(F.col("end") == "high").alias("follows"))
-    return nodes.where(F.col("follows") & (F.col("degree") > 1)).isEmpty()
+def _stars(edges: DataFrame) -> DataFrame:
+    """One edge from each node to the lowest of its component."""
+    rewired = _downwards(edges).distinct().withColumn("moved", F.lit(True))
+    while True:
+        seen = Observation()
+        edges = materialize(rewired.observe(seen, F.bool_or("moved").alias("moved")).drop("moved"))
+        if not seen.get["moved"]:
+            return edges
+        rewired = _rewired(edges)
 
 
 def with_components(nodes: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
     """Add the column ``name``: the lowest node that each one reaches over the two-column ``edges``."""
-    ends = edges.columns
-    edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    joined = join_lookup(nodes, edges.toDF(node, name), node, "left")
+    stars = materialize_alone(nodes.sparkSession, lambda: _stars(edges))
+    joined = nodes.join(stars.toDF(node, name), node, "left")
     return joined.select(*nodes.columns, F.coalesce(name, node).alias(name))

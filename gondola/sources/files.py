@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 # Write options for folders that nobody polls for a _SUCCESS file.
@@ -40,6 +43,11 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(target) if entry.isDirectory())
 
 
+def data_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The files that Spark's readers find for these files, folders and glob patterns: each once, sorted."""
+    return sorted({unquote(uri) for uri in spark.read.text(list(paths)).inputFiles()})
+
+
 def last_matching(spark: SparkSession, pattern: str) -> str | None:
     """Of the paths that match a glob pattern, the last in order of name."""
     system, target = locate(spark, pattern)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -50,6 +50,15 @@ def materialize(rows: DataFrame, folder: str | None = None, partition_by: Sequen
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let executors free the shuffle files of the steps that have been materialized.
+
+    Spark does that only after a garbage collection in the application's main process, which can be
+    half an hour away. A job with several large shuffles in a row would hold them all until then.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give a block its own new scratch folder, and remove that folder when the block ends.
@@ -64,3 +73,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _SCOPE.reset(token)
         system, path = files.locate(spark, own_folder)
         system.delete(path, True)
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove everything else that it stored on the way."""
+    folder = new_folder(spark, "rows")
+    with scratch_scope(spark):
+        return materialize(build(), folder)

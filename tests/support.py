@@ -114,8 +114,8 @@ def files_under(folder: Path | str) -> set[Path]:
 def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The column types, in Spark's words, and the rows of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as database:
-        for name in INPUT_SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         answer = database.sql(statement)
         kinds = [str(kind).lower() for kind in answer.types]
         types = [(name, DUCKDB_TYPE_NAMES.get(kind, kind)) for name, kind in zip(answer.columns, kinds)]

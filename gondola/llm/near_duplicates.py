@@ -30,6 +30,7 @@ from gondola.llm.arrays import binary_array, binary_values, list_array, numbers,
 from gondola.llm.bottom_k import Resemblance, shingle_sets
 from gondola.llm.cells import TILE_PAIR, map_cells, meet_tiles
 from gondola.llm.columns import named, packed, unpacked
+from gondola.llm.sieve import sieved
 from gondola.llm.words import readable, text_portions
 from gondola.operators.components import with_components
 from gondola.sources.scratch import materialize, materialize_alone, release_shuffles
@@ -105,7 +106,8 @@ def _confirm(rule: Resemblance, cells: pa.RecordBatch, offsets: np.ndarray) -> I
 
 def _confirmed_links(texts: DataFrame, visits: DataFrame, rule: Resemblance) -> DataFrame:
     """Bring the texts to the pairs of blocks that they visit. Returns links enough to connect each such cell."""
-    visitors = texts.join(materialize(visits.distinct()), _TEXT).distinct()
+    visits = materialize(visits.distinct())
+    visitors = sieved(texts, visits, _TEXT).join(visits, _TEXT).distinct()
     links = map_cells(visitors, _BLOCK_PAIR, "id", partial(_confirm, rule), "id long, linked_id long")
     links = materialize(links)
     release_shuffles(texts.sparkSession)

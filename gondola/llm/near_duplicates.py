@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,8 @@ _BLOCK_PAIR = ["low_block", "high_block"]
 
 _LIST_TILE_MEMBERS = 1024
 _PAIRS_AT_ONCE = 2**18
+# Near copies meet in most of their lists. Each entry names this many lists before it, to tell who met there.
+_EARLIER_LISTS = 4
 # A block holds about this many shingles. Each document adds a fixed weight, which limits it to 512 of them.
 _BLOCK_WEIGHT = 2**20
 _DOCUMENT_WEIGHT = 2**11
@@ -141,7 +143,10 @@ def _settle_crowds(texts: DataFrame, probes: DataFrame, rule: Resemblance) -> Da
 
 def _list_cells(probes: DataFrame) -> DataFrame:
     """The inverted lists. In a long one, the tiles of its commonest label do not meet each other."""
-    postings = probes.select(F.explode("lists").alias("value"), *_TEXT, "size", "bitmap", "block", "label")
+    earlier = (F.get("lists", F.col("place") - back - 1) for back in range(_EARLIER_LISTS))
+    earlier = F.array(*(F.coalesce(value, F.xxhash64(*_TEXT)) for value in earlier)).alias("earlier")
+    postings = probes.select("*", F.posexplode("lists").alias("place", "value"))
+    postings = postings.select("value", *_TEXT, "size", "bitmap", "block", "label", earlier)
     by_label = postings.groupBy("value", "label").agg(F.count("*").alias("members"))
     long_lists = by_label.groupBy("value").agg(
         F.max(F.struct("members", "label"))["label"].alias("core"),
@@ -163,6 +168,7 @@ def _overlaps(rule: Resemblance, cells: pa.RecordBatch, offsets: np.ndarray) ->
     """For each member of a list, the blocks that hold a sketch which may overlap its own far enough."""
     sizes, blocks, labels, is_second, low, high = numbers(cells, "size", "block", "label", "is_second", *TILE_PAIR)
     bitmaps = binary_values(cells["bitmap"], np.uint64).reshape(len(cells), -1).T.copy()
+    earlier = cells["earlier"].flatten().to_numpy().reshape(len(cells), -1).T.copy()
     lengths, needed = np.minimum(sizes, rule.sketch_size), rule.needed_overlap(sizes)
     block_ids, block_codes = np.unique(blocks, return_inverse=True)
 
@@ -177,6 +183,9 @@ def _overlaps(rule: Resemblance, cells: pa.RecordBatch, offsets: np.ndarray) ->
         a, b = a[close], b[close]
         open_question = (labels[a] != labels[b]) & rule.sizes_fit(sizes[a], sizes[b])
         a, b = a[open_question], b[open_question]
+        for own, others in product(earlier, repeat=2):
+            not_met = own[a] != others[b]
+            a, b = a[not_met], b[not_met]
         wanted = np.concatenate([a, b]) * len(block_ids) + block_codes[np.concatenate([b, a])]
         visitor, visited = np.divmod(pc.unique(wanted).to_numpy(), len(block_ids))
         pair = np.sort([blocks[visitor], block_ids[visited]], axis=0)

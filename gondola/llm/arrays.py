@@ -43,9 +43,12 @@ def binary_array(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
 
 
-def binary_values(column: pa.Array, dtype: np.dtype | str) -> np.ndarray:
+def binary_values(column: pa.Array | pa.ChunkedArray, dtype: np.dtype | str) -> np.ndarray:
     """The flat values of a column that ``binary_array`` made."""
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+    column = pa.chunked_array([column]).cast(pa.large_binary()).combine_chunks()
+    _, offsets, data = column.buffers()
+    start, stop = np.frombuffer(offsets, np.int64)[[column.offset, column.offset + len(column)]]
+    return np.frombuffer(data[start:stop].to_pybytes(), dtype)
 
 
 def numbers(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:

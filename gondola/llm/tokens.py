@@ -7,10 +7,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
-from gondola.llm.arrays import offsets_of, ranges
+from gondola.llm.arrays import binary_array, binary_values, offsets_of, ranges
 from gondola.llm.words import split_words
 
 _REMEMBERED_WORDS = 500_000
@@ -18,7 +19,8 @@ _LONGEST_REMEMBERED = 24
 _WORDS_PER_CALL = 256
 # No word holds white space, so as a token of its own this marks where the ids of each word end.
 _WORD_END = "\x0c"
-_PROBE = " Two  words,\nand\tthen 12 more. "
+_CLOSING_SIGNS = ".,;:!?#$%&*)"
+_PROBE = f" Two  words,\nand\tTHEN 12 more{_CLOSING_SIGNS} "
 
 
 def _load(definition: str) -> Tokenizer:
@@ -28,19 +30,36 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def _parts(vocabulary: pa.Array) -> pa.Array:
+    """Two strings per word: its letters with A-Z lower-cased and the signs after them, or else itself and nothing."""
+    letters = pc.ascii_rtrim(vocabulary, _CLOSING_SIGNS)
+    is_plain = pc.utf8_is_alpha(letters)
+    words = pc.if_else(is_plain, pc.ascii_lower(vocabulary), vocabulary)
+    first, whole = (pc.binary_length(part).to_numpy() for part in (pc.if_else(is_plain, letters, vocabulary), words))
+    lengths = np.column_stack([first, whole - first]).ravel()
+    return binary_array(binary_values(words, np.uint8), lengths).view(pa.string())
+
+
+def _gathered(ids: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists of ids that the codes name, all in a row, and the length of each."""
+    return ids[ranges(offsets_of(lengths)[codes], lengths[codes])], lengths[codes]
+
+
 class Encoder:
     """Encodes texts without adding special tokens, truncating or padding. Executors need no copy of the file.
 
-    ``by_word`` is for tokenizers that drop white space. They give a word the same ids wherever it
-    stands, so each distinct word is encoded once, which is several times faster and gives the same ids.
+    ``by_word`` is for word-level tokenizers, which drop white space and case, and part letters from
+    punctuation. They give a word the same ids wherever it stands, so each distinct word is encoded
+    once, which is several times faster and gives the same ids.
     """
 
     def __init__(self, spark: SparkSession, path: str, by_word: bool = False) -> None:
         definition = Path(path).read_text(encoding="utf-8")
         tokenizer = _load(definition)
-        whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in [_PROBE, *_PROBE.split()])
+        parts = _parts(pa.array(_PROBE.split())).to_pylist()
+        whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in [_PROBE, *parts])
         if by_word and whole != sum(words, []):
-            raise ValueError(f"{path} gives white space a meaning, so it cannot encode word by word")
+            raise ValueError(f"{path} gives white space or case a meaning, so it cannot encode word by word")
         self.by_word, self.largest_id = by_word, max(tokenizer.get_vocab().values())
         # A Python worker keeps a broadcast from task to task, and with it the tokenizer and the words it has learnt.
         self._worker = spark.sparkContext.broadcast({"definition": definition, "remembered": {}})
@@ -81,8 +100,10 @@ class Encoder:
             encoded = [self._ids(text) for text in texts.to_pylist()]
             return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
         words = split_words(texts)
-        encoded = self._word_ids(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
+        parts = _parts(words.vocabulary).dictionary_encode()
+        encoded = self._word_ids(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids = np.frombuffer(b"".join(encoded), np.uint32)
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ids.itemsize
-        starts, lengths = offsets_of(lengths)[words.codes], lengths[words.codes]
-        return ids[ranges(starts, lengths)], np.diff(offsets_of(lengths)[offsets_of(words.per_text)])
+        ids, lengths = _gathered(ids, lengths, parts.indices.to_numpy())
+        ids, lengths = _gathered(ids, lengths[::2] + lengths[1::2], words.codes)
+        return ids, np.diff(offsets_of(lengths)[offsets_of(words.per_text)])

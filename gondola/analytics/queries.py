@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.analytics import comparison, coverage, distribution, history, sketches, trends
+from gondola.plans.facts import date_mark
 from gondola.reports.star import star_join
 from gondola.schemas import CALENDAR, FACTS, NEIGHBOURHOOD, PRODUCT, STORE, UNIT, Dimension
 from gondola.warehouse import Warehouse
 
+MAX_PRICE_AGE_DAYS = 30
 # The columns of the wide snapshot that dashboards filter or group by.
 PROFILED_COLUMNS = (
     "dt_pesquisa",
@@ -34,7 +38,10 @@ def _tables(spark: SparkSession, data_dir: str, *dimensions: Dimension) -> list[
 
 def cheapest_stores_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three stores where each product is currently cheapest."""
-    return comparison.cheapest_stores(*_tables(spark, data_dir))
+    warehouse = Warehouse(spark, data_dir)
+    last_day = date_mark(warehouse)
+    recent = warehouse.during(last_day - timedelta(MAX_PRICE_AGE_DAYS), last_day).read(FACTS)
+    return comparison.cheapest_stores(recent, max_age_days=MAX_PRICE_AGE_DAYS)
 
 
 def basket_cost_by_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ def refresh_snapshot(warehouse: Warehouse) -> DataFrame:
     ``chain_label`` is the chain's name on priced rows and empty on the others, for labelling charts.
     """
     label = F.when(F.col(PRICE).isNotNull(), F.col("ds_rede")).otherwise("")
-    return warehouse.table(WIDE_SNAPSHOT).replace(star_join(warehouse).withColumn("chain_label", label)).read()
+    snapshot = warehouse.table(WIDE_SNAPSHOT, month_of=DAY)
+    return snapshot.replace(star_join(warehouse).withColumn("chain_label", label)).read()
 
 
 def refresh_product_panels(warehouse: Warehouse) -> DataFrame:

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gondola.functions.predicates import all_but
 from gondola.publishing.database import publish_star
 from gondola.publishing.declared import load_declared
 from gondola.publishing.extracts import export_prices, refresh_product_panels, refresh_snapshot
+from gondola.publishing.periods import ReportFilters, publish_period
+from gondola.reports.queries import DRINKS, NEIGHBOURHOODS, PRODUCT, STORES
 from gondola.sources.database import Database
 from gondola.sources.scratch import new_folder
 from gondola.warehouse import Warehouse
 
+REPORTED_MONTH = (date(2018, 7, 1), date(2018, 7, 31))
+
 
 def refresh_wide_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts joined to all six dimensions, and return the stored snapshot."""
@@ -37,3 +43,15 @@ def load_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the star to the session's database, or else an embedded one, and total what is read back."""
     return publish_star(Warehouse(spark, data_dir), Database.from_settings(spark) or Database.embedded(spark))
+
+
+def publish_period_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the six reports of both dashboards for one month."""
+    filters = ReportFilters(
+        PRODUCT,
+        category_products=all_but(PRODUCT),
+        stores=STORES,
+        neighbourhood_categories=DRINKS,
+        neighbourhoods=NEIGHBOURHOODS,
+    )
+    return publish_period(Warehouse(spark, data_dir).working_copy(), *REPORTED_MONTH, filters)

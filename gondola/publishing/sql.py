@@ -2,6 +2,7 @@
 
 from gondola.analytics.sql import DAY_PRICES
 from gondola.quality.constraints import REQUIRED_COLUMNS, WIDTHS
+from gondola.reports import sql as reports
 from gondola.reports.sql import STAR
 from gondola.schemas import STAR_SCHEMAS, TEXT
 
@@ -57,3 +58,33 @@ PUBLISH_TO_DATABASE = _UNION.join(
     FROM {table}"""
     for table, schema in STAR_SCHEMAS.items()
 )
+
+
+def _in_july(statement: str, condition: str = "true") -> str:
+    july = "dt_pesquisa BETWEEN DATE '2018-07-01' AND DATE '2018-07-31'"
+    return f"({statement.replace(STAR, f'(SELECT * FROM {STAR} WHERE {july} AND {condition})')})"
+
+
+PUBLISH_PERIOD_REPORTS = f"""
+SELECT report, member, detail, cd_bairro, value::DOUBLE AS value, observations, position, average_line, is_lowest,
+    is_highest
+FROM (
+    SELECT 'avg_price_by_category' AS report, ds_categoria AS member, avg_price AS value, *
+    FROM {_in_july(reports.AVG_PRICE_BY_CATEGORY, "ds_produto IS DISTINCT FROM 'Broa Tavolim'")}
+    UNION ALL BY NAME
+    SELECT 'packaging_usage' AS report, ds_embalagem AS member, ds_embalagem_sigla AS detail, products AS value, *
+    FROM {_in_july(reports.PACKAGING_USAGE)}
+    UNION ALL BY NAME
+    SELECT 'product_variety_by_company' AS report, ds_razao_social AS member, products AS value, *
+    FROM {_in_july(reports.PRODUCT_VARIETY_BY_COMPANY)}
+    UNION ALL BY NAME
+    SELECT 'avg_price_by_neighbourhood_category' AS report, ds_bairro AS member, ds_categoria AS detail,
+        avg_price AS value, *
+    FROM {_in_july(reports.AVG_PRICE_BY_NEIGHBOURHOOD_CATEGORY)}
+    UNION ALL BY NAME
+    SELECT 'price_extreme_by_chain' AS report, ds_rede AS member, ds_produto AS detail, price::DOUBLE AS value, *
+    FROM {_in_july(reports.PRICE_EXTREME_BY_CHAIN)}
+    UNION ALL BY NAME
+    SELECT 'daily_price_series' AS report, day_of_month::VARCHAR AS member, ds_produto AS detail, avg_price AS value, *
+    FROM {_in_july(reports.DAILY_PRICE_SERIES)}
+)"""

@@ -10,11 +10,15 @@ from gondola.warehouse import Warehouse
 
 
 def market_dashboard(
-    warehouse: Warehouse, categories: Selection = ALL, neighbourhoods: Selection = ALL, stores: Selection = ALL
+    warehouse: Warehouse,
+    categories: Selection = ALL,
+    neighbourhoods: Selection = ALL,
+    stores: Selection = ALL,
+    products: Selection = ALL,
 ) -> dict[str, DataFrame]:
     """Prices and variety across the market. Each filter applies to the sheets that offer it."""
     return {
-        "categories": prices.mean_by_category(warehouse, categories),
+        "categories": prices.mean_by_category(warehouse, categories, products),
         "neighbourhoods": prices.mean_by_neighbourhood_and_category(warehouse, categories, neighbourhoods),
         "extreme_neighbourhoods": prices.extreme_neighbourhoods(warehouse, categories),
         "packaging": variety.products_by_packaging(warehouse, categories),

@@ -103,6 +103,12 @@ class Table:
         rows = self.read_parts(_holding(self.manifest().parts, months))
         return rows.where(F.trunc(self.month_of, "month").isin([day_literal(month) for month in months]))
 
+    def read_period(self, first_day: date, last_day: date) -> DataFrame:
+        """The rows of these days, both included; the folders of other months are not opened."""
+        first, last, parts = first_day.isoformat()[:7], last_day.isoformat()[:7], self.manifest().parts
+        rows = self.read_parts(part for part, month in parts.items() if not month or first <= month <= last)
+        return rows.where(F.col(self.month_of).between(day_literal(first_day), day_literal(last_day)))
+
     def read_parts(self, parts: Iterable[str]) -> DataFrame:
         schema = self.schema
         if schema is None and (stored := self.manifest().schema):
@@ -158,8 +164,17 @@ class Table:
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Pass the folders that can hold these months through ``change``; the others stay untouched."""
+        self.rewrite_parts(lambda parts: _holding(parts, months), change, notes)
+
+    def rewrite_parts(
+        self,
+        choose: Callable[[Parts], Collection[str]],
+        change: Callable[[DataFrame], DataFrame],
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Pass the folders that ``choose`` picks through ``change``; the others stay untouched."""
         current = self.manifest()
-        touched = _holding(current.parts, months)
+        touched = choose(current.parts)
         rows = change(self.read_parts(touched))
         untouched = {part: month for part, month in current.parts.items() if part not in touched}
         self._publish(current, {**untouched, **self._write(rows).parts}, rows.schema, notes)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,17 @@ class Warehouse:
 
     spark: SparkSession
     location: str
+    period: tuple[date, date] | None = None
 
     @classmethod
     def empty(cls, spark: SparkSession) -> Warehouse:
         """A new warehouse without tables, in the cluster's shared scratch folder."""
         return cls(spark, new_folder(spark, "warehouse"))
 
+    def during(self, first_day: date, last_day: date) -> Warehouse:
+        """A view for reports, which reads only the facts of these days and opens no other month."""
+        return replace(self, period=(first_day, last_day))
+
     def table(self, name: str, schema: StructType | None = None, month_of: str | None = None) -> Table:
         """The table of that name. Staging and star tables come with their declared schemas."""
         return Table(
@@ -37,7 +43,8 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table as they stand now; later writes do not change the DataFrame."""
-        return self.table(name).read()
+        table = self.table(name)
+        return table.read_period(*self.period) if self.period and name == FACTS and table.exists() else table.read()
 
     def read_star(self) -> dict[str, DataFrame]:
         """All seven tables. The facts are opened first, so a load that runs meanwhile leaves none without members."""

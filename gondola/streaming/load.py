@@ -6,7 +6,6 @@ be split over any number of files. The calendar and the products are loaded befo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,9 +18,10 @@ from gondola.plans import members
 from gondola.plans.dimensions import insert_members, load_dimension
 from gondola.plans.facts import key_maps, to_facts
 from gondola.plans.load import LoadSettings
-from gondola.plans.staging import SURVEY_LINES, malformed_lines, records
+from gondola.plans.staging import SURVEY_LINES, malformed_lines, records, report_refusals
 from gondola.plans.validation import ALL_SURVEY_FIELDS, bad_rows, refuse_any, with_digest
 from gondola.schemas import CALENDAR, DAY, FACTS, STAGED_SURVEY, STAGED_SURVEY_SCHEMA, STAR_TABLES, SURVEY_FIELDS
+from gondola.sources.delimited import SEPARATOR, Layout, with_headers
 from gondola.sources.scratch import materialize
 from gondola.streaming.sinks import Batch, start
 from gondola.warehouse import Warehouse
@@ -30,10 +30,11 @@ from gondola.warehouse import Warehouse
 def prepare(warehouse: Warehouse, catalogue: DataFrame, settings: LoadSettings) -> None:
     """Create the star, and load the two dimensions that price rows do not describe."""
     days = members.calendar_period(warehouse.spark, settings.first_day, settings.last_day)
+    products = members.products(catalogue)
     in_parallel(
         warehouse.spark,
         partial(insert_members, warehouse, CALENDAR, days),
-        partial(load_dimension, warehouse, members.products(catalogue), strict=settings.strict),
+        partial(load_dimension, warehouse, products, strict=settings.strict, load_time=settings.load_time),
     )
     for name in STAR_TABLES:
         warehouse.table(name).create()
@@ -69,16 +70,24 @@ def load_arriving_lines(
     lines: DataFrame,
     settings: LoadSettings,
     every: str | None = None,
-    fields: Sequence[str] = SURVEY_FIELDS,
+    *,
+    by_header: bool = True,
+    separator: str = SEPARATOR,
 ) -> StreamingQuery:
     """Load a stream of raw delimited lines, each exactly once, and quarantine the malformed ones."""
 
     def handle(arrived: DataFrame, batch: Batch) -> None:
-        numbered = arrived.select(F.monotonically_increasing_id().alias("line_id"), "*")
-        rejected = malformed_lines(numbered, fields)
+        # Splits are read in any order, so the later ones of a file are numbered above the one with its header.
+        line_id = F.monotonically_increasing_id() + F.when(F.col("split_start") > 0, 2**62).otherwise(0)
+        numbered = arrived.select(line_id.alias("line_id"), "*").drop("split_start")
+        layout = Layout(SURVEY_FIELDS, separator)
+        if by_header:
+            numbered, layout = with_headers(numbered, SURVEY_FIELDS, separator)
+            report_refusals(layout, strict=settings.strict)
+        rejected = malformed_lines(numbered, layout)
         if settings.strict:
             refuse_any(rejected)
-        _load_batch(warehouse, settings, records(numbered, fields).to(STAGED_SURVEY_SCHEMA), batch)
+        _load_batch(warehouse, settings, records(numbered, layout).to(STAGED_SURVEY_SCHEMA), batch)
         batch.append(warehouse.quarantine(SURVEY_LINES), with_digest(rejected))
 
     return start(warehouse, "load_lines", lines, handle, every)

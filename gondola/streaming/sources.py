@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from gondola.schemas import STAGED_SURVEY_SCHEMA
@@ -21,4 +22,5 @@ def arriving_rows(spark: SparkSession, inbox: str, files_per_batch: int | None =
 
 def arriving_lines(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the raw text files that arrive under ``inbox``, oldest file first."""
-    return _reader(spark, files_per_batch).text(inbox).select(*line_columns())
+    split_start = F.col("_metadata.file_block_start").alias("split_start")
+    return _reader(spark, files_per_batch).text(inbox).select(*line_columns(), split_start)

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from gondola.sources import files
 from gondola.sources.scratch import new_folder, runs_in_one_process
@@ -18,6 +18,12 @@ SETTINGS_PREFIX = "spark.gondola.jdbc."
 _DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
 
 
+def stored_schema(schema: StructType, url: str) -> StructType:
+    """The column types in the database. Derby has no infinity and no NaN, so it gets all doubles as text."""
+    changes = {DoubleType(): StringType()} if url.startswith("jdbc:derby:") else {}
+    return StructType([StructField(column.name, changes.get(column.dataType, column.dataType)) for column in schema])
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC address. ``options`` holds the credentials; ``connections`` limits the load on the database per table."""
@@ -50,15 +56,9 @@ class Database:
     def write(self, name: str, rows: DataFrame, *, append: bool = False) -> None:
         """Create the table with the types of the rows if it is absent; replace its rows, or ``append`` to them."""
         options = {**_DEFAULT_OPTIONS, "numPartitions": str(self.connections), "truncate": "true", **self.options}
-        if not append and (as_text := self._unstorable_doubles(rows)):
-            rows = rows.withColumns({name: F.col(name).cast("string") for name in as_text})
-            options["truncate"] = "false"
-        rows.write.jdbc(self.url, name, "append" if append else "overwrite", options)
-
-    def _unstorable_doubles(self, rows: DataFrame) -> list[str]:
-        """Derby has no infinity and no NaN. A column with one is stored as text, which loses nothing."""
-        doubles = [name for name, kind in rows.dtypes if kind == "double" and self.url.startswith("jdbc:derby:")]
-        return [name for name in doubles if not rows.where(F.abs(name) >= float("inf")).isEmpty()]
+        rows.to(stored_schema(rows.schema, self.url)).write.jdbc(
+            self.url, name, "append" if append else "overwrite", options
+        )
 
     def read(self, name: str, split_on: str | None = None) -> DataFrame:
         """A table, read over several connections that each take a range of the number or date column ``split_on``."""

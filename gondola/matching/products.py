@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gondola.analytics.distribution import usual_prices
@@ -31,13 +31,16 @@ def similar_names(products: DataFrame, threshold: float = 0.8) -> DataFrame:
     names = materialize(named.groupBy("text").agg(F.min(PRODUCT.key).alias("id")))
     bearers = join_lookup(named, names, "text").select("id", PRODUCT.key)
     a, b = F.col("a.sk_produto"), F.col("b.sk_produto")
-    close, equal = in_parallel(
-        products.sparkSession, lambda: similar_texts(names, threshold), lambda: matching_pairs(bearers, ["id"], a < b)
-    )
-    close = close.join(bearers.toDF("id_a", "one"), "id_a").join(bearers.toDF("id_b", "other"), "id_b")
+
+    def of_close_names() -> DataFrame:
+        ends = materialize(similar_texts(names, threshold)).withColumn("id", F.explode(F.array("id_a", "id_b")))
+        members = join_lookup(bearers, ends, "id")
+        return matching_pairs(members, ["id_a", "id_b"], F.lit(True), is_a=F.col("id") == F.col("id_a"))
+
+    close, equal = in_parallel(products.sparkSession, of_close_names, lambda: matching_pairs(bearers, ["id"], a < b))
     return (
         equal.select(a, b, F.lit(1.0))
-        .union(close.select(F.least("one", "other"), F.greatest("one", "other"), "similarity"))
+        .union(close.select(F.least(a, b), F.greatest(a, b), "a.similarity"))
         .toDF("sk_produto_a", "sk_produto_b", "similarity")
     )
 
@@ -59,42 +62,76 @@ def _described_codes(products: DataFrame, catalogue: DataFrame, facts: DataFrame
     )
 
 
+def _only(value: str) -> Column:
+    """Aggregate: the value, if there is exactly one."""
+    return F.when(F.min(value) == F.max(value), F.min(value))
+
+
+def _families(labels: DataFrame, threshold: float) -> DataFrame:
+    """Each ``label`` with its ``family`` of like names and equal amounts.
+
+    Only labels with a unit make families. One without joins a family only if no other would fit it.
+    """
+    # Packs can only hold the same amount if their sizes are equal but for a factor of 1000.
+    quantity, base = F.col("label.quantity"), base_unit(F.col("label.unit"))
+    scaled = F.when(quantity >= 1000, quantity / 1000).when(quantity < 1, quantity * 1000).otherwise(quantity)
+    close = similar_texts(labels.select("id", "label.text", F.round(scaled, 6).alias("scaled")), threshold, ["scaled"])
+
+    amount = F.struct(F.round(quantity / F.coalesce(base.per, F.lit(1)), 9), F.coalesce(base.unit, "label.unit"))
+    pack = F.struct("id", "label.quantity", F.when(F.col("label.unit").isNotNull(), amount).alias("amount"))
+    sides = [Lookup(labels.select(F.col("id").alias(f"id_{side}"), pack.alias(side)), [f"id_{side}"]) for side in "ab"]
+    pairs, a, b = materialize(join_lookups(close, sides).select("a", "b")), F.col("a"), F.col("b")
+    edges = pairs.where(a.amount == b.amount).select(a.id.alias("one"), b.id.alias("other"))
+    families = materialize(with_components(labels, "id", edges, "family"))
+
+    loose = pairs.union(pairs.select(b, a)).where(a.amount.isNull() & b.amount.isNotNull() & (a.quantity == b.quantity))
+    offers = join_lookup(loose.select(a.id.alias("loose"), "b.id"), families.select("id", "family"), "id")
+    hosts = offers.groupBy(F.col("loose").alias("id")).agg(_only("family").alias("host"))
+    return families.join(hosts, "id", "left").select("label", F.coalesce("host", "family").alias("family"))
+
+
+def _with_price_bands(codes: DataFrame, max_price_ratio: float) -> DataFrame:
+    """Add a ``band``, which changes within a family wherever the next usual price is too far off.
+
+    A code without a price takes the only band of its label or else of its family, so it bridges none.
+    """
+    price, by_price = F.col("usual_price"), Window.partitionBy("family").orderBy("usual_price")
+    prices = codes.select("family", price).dropna().distinct()
+    jumps = prices.withColumn("jump", price > F.lag(price).over(by_price) * max_price_ratio)
+    bands = jumps.select("family", price, F.count_if("jump").over(by_price).alias("band"))
+    banded = materialize(join_lookup(codes, bands, ["family", "usual_price"], "left"))
+    fallbacks = [
+        Lookup(banded.groupBy(key).agg(_only("band").alias(f"{key}_band")), [key], "left")
+        for key in ("label", "family")
+    ]
+    return join_lookups(banded, fallbacks).withColumn("band", F.coalesce("band", "label_band", "family_band"))
+
+
 def equivalent_goods(
     products: DataFrame, catalogue: DataFrame, facts: DataFrame, threshold: float = 0.7, max_price_ratio: float = 1.5
 ) -> DataFrame:
     """Group the product codes that a shopper would take for the same goods.
 
-    Codes with the same name and pack are the same goods; remarks in brackets are not part of a
-    name. So are codes with the same amount in the pack (1KG is 1000GR) and names of at least
-    ``threshold`` similarity, unless their usual prices are more than ``max_price_ratio`` apart.
+    Those have the same amount in the pack (1KG is 1000GR) and names of at least ``threshold``
+    similarity, without remarks in brackets. Even equal names are parted where their usual prices
+    jump by more than ``max_price_ratio``. A code without a unit or a price joins at most one group.
+    As in ``similar_texts``, one in a thousand pairs of names right at the threshold may be missed.
 
     Returns one row per code, with the lowest code of its group as ``group_code``, the ``group_size``,
     and its usual price beside the ``lowest_group_price``.
     """
     codes = materialize(_described_codes(products, catalogue, facts))
     labelled = codes.where(F.col("label").isNotNull())
-    labels = labelled.groupBy("label").agg(F.min("cd_produto").alias("id"), F.avg("usual_price").alias("price"))
-    labels = materialize(labels)
-
-    # Packs can only hold the same amount if their sizes are equal but for a factor of 1000.
-    quantity, base = F.col("label.quantity"), base_unit(F.col("label.unit"))
-    scaled = F.when(quantity >= 1000, quantity / 1000).when(quantity < 1, quantity * 1000).otherwise(quantity)
-    close = similar_texts(labels.select("id", "label.text", F.round(scaled, 6).alias("scaled")), threshold, ["scaled"])
-
-    amount = F.struct(F.round(quantity / F.coalesce(base.per, F.lit(1)), 9), F.coalesce(base.unit, "label.unit"))
-    pack = F.struct("price", "label.quantity", F.when(F.col("label.unit").isNotNull(), amount).alias("amount"))
-    sides = [Lookup(labels.select(F.col("id").alias(f"id_{side}"), pack.alias(side)), [f"id_{side}"]) for side in "ab"]
-    a, b = F.col("a"), F.col("b")
-    same_amount = F.coalesce(a.amount == b.amount, a.quantity == b.quantity)
-    price_ratio = F.coalesce(F.greatest(a.price / b.price, b.price / a.price), F.lit(1))
-    edges = join_lookups(close, sides).where(same_amount & (price_ratio <= max_price_ratio)).select("id_a", "id_b")
-
-    groups = with_components(labels.select("label", "id"), "id", edges, "group_code").drop("id")
-    grouped = join_lookup(codes, groups, "label", "left").drop("label")
-    grouped = materialize(grouped.withColumn("group_code", F.coalesce("group_code", "cd_produto")))
-    totals = grouped.groupBy("group_code").agg(
-        F.count("*").alias("group_size"), F.min("usual_price").alias("lowest_group_price")
+    labels = materialize(labelled.groupBy("label").agg(F.min("cd_produto").alias("id")))
+    codes = materialize(join_lookup(codes, _families(labels, threshold), "label", "left"))
+    goods = F.struct(F.coalesce("family", "cd_produto").alias("family"), "band").alias("goods")
+    grouped = _with_price_bands(codes, max_price_ratio).select("cd_produto", "ds_produto", "usual_price", goods)
+    grouped = materialize(grouped)
+    totals = grouped.groupBy("goods").agg(
+        F.min("cd_produto").alias("group_code"),
+        F.count("*").alias("group_size"),
+        F.min("usual_price").alias("lowest_group_price"),
     )
-    return join_lookup(grouped, totals, "group_code").select(
+    return join_lookup(grouped, totals, "goods").select(
         "cd_produto", "ds_produto", "group_code", "group_size", "usual_price", "lowest_group_price"
     )

@@ -8,30 +8,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.operators.joins import join_lookup
+from gondola.operators.sizing import shuffle_partitions
 from gondola.sources.scratch import materialize
 
 
-def matching_pairs(members: DataFrame, group: Sequence[str], condition: Column, tile_size: int = 500) -> DataFrame:
+def _tiles(members: Column, tile_size: int) -> Column:
+    return F.greatest(F.ceil(members / tile_size), F.lit(1)).cast("int")
+
+
+def matching_pairs(
+    members: DataFrame, group: Sequence[str], condition: Column, tile_size: int = 500, is_a: Column | None = None
+) -> DataFrame:
     """The pairs of members of one group that meet ``condition``, which refers to them as structs ``a`` and ``b``.
 
     A plain self-join would give a crowded group to one task. Here a group of more than
     ``tile_size`` members is cut into tiles, and every two tiles meet under a join key of their own,
     so the work per key is bounded and no pair is lost. Filter or aggregate the result directly:
-    the pairs then stream through the join's tasks and are never shuffled or stored.
+    the pairs then stream through the join's tasks and are never shuffled or stored. With ``is_a``,
+    only the members that meet it stand as ``a``, and only the others as ``b``.
     """
     others = [name for name in members.columns if name not in group]
     members = materialize(members)
-    crowded = members.groupBy(*group).agg(F.ceil(F.count("*") / tile_size).cast("int").alias("_tiles"))
-    crowded = materialize(crowded.where(F.col("_tiles") > 1))
-    tiled = join_lookup(members, crowded, group, "left").fillna(1, ["_tiles"])
-
-    def side(name: str, own_tile: str, other_tile: str) -> DataFrame:
-        return tiled.select(
+    stands = {"a": F.lit(True), "b": F.lit(True)} if is_a is None else {"a": is_a, "b": ~is_a}
+    counts = (_tiles(F.count_if(own), tile_size).alias(f"_tiles_{name}") for name, own in stands.items())
+    crowded = materialize(members.groupBy(*group).agg(*counts).where(F.greatest("_tiles_a", "_tiles_b") > 1))
+    tiled = join_lookup(members, crowded, group, "left").fillna(1, ["_tiles_a", "_tiles_b"])
+    keys = [*group, "_tile_a", "_tile_b"]
+
+    def side(name: str, other: str) -> DataFrame:
+        sent = tiled.where(stands[name]).select(
             *group,
             F.struct(*others).alias(name),
-            F.pmod(F.hash(*others), F.col("_tiles")).alias(own_tile),
-            F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)).alias(other_tile),
+            F.pmod(F.hash(*others), F.col(f"_tiles_{name}")).alias(f"_tile_{name}"),
+            F.explode(F.sequence(F.lit(0), F.col(f"_tiles_{other}") - 1)).alias(f"_tile_{other}"),
         )
+        # These few bytes make many pairs. Left to itself, Spark would broadcast them or merge their partitions.
+        return sent.repartition(shuffle_partitions(members.sparkSession), *keys).hint("merge")
 
-    met = side("a", "_tile_a", "_tile_b").join(side("b", "_tile_b", "_tile_a"), [*group, "_tile_a", "_tile_b"])
-    return met.where(condition).select(*group, "a", "b")
+    return side("a", "b").join(side("b", "a"), keys).where(condition).select(*group, "a", "b")

@@ -98,7 +98,9 @@ def join_lookups(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     hot_per_lookup = in_parallel(rows.sparkSession, *(partial(hot_keys, rows, lookup.on) for lookup in large))
     joined = _with_position(joined)
     for (table, on, how), hot in zip(large, hot_per_lookup):
-        joined = _salt_rows(joined, hot, on).join(_salt_lookup(table, hot, on), [*on, "_salt"], how).drop("_salt")
+        # Without the hint, Spark would broadcast a lookup whose files are small, however large it decodes.
+        salted = _salt_lookup(table, hot, on).hint("merge")
+        joined = _salt_rows(joined, hot, on).join(salted, [*on, "_salt"], how).drop("_salt")
     return joined.drop("_position")
 
 

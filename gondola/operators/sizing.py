@@ -1,13 +1,16 @@
-"""Decisions that depend on how large an input is. None of them runs a job."""
+"""Decisions that depend on how large an input is."""
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Below this much compressed input, starting a task costs more than the task saves.
 _MIN_TASK_BYTES = 256 * 1024
 _BLOCK_BITS = 9
+_TEXT_BYTES: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -20,8 +23,18 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def _text_bytes(rows: DataFrame) -> int:
+    """The decoded size of the columns that hold text. It takes a job, so it is remembered per DataFrame."""
+    if rows not in _TEXT_BYTES:
+        sizes = [F.sum(F.octet_length(rows[name].cast("string"))) for name, kind in rows.dtypes if "string" in kind]
+        _TEXT_BYTES[rows] = sum(filter(None, rows.agg(*sizes).first())) if sizes else 0
+    return _TEXT_BYTES[rows]
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+    """Whether both the files and the decoded texts are within the limit. Repeated text can shrink a thousandfold."""
+    limit = broadcast_limit(rows.sparkSession)
+    return estimated_bytes(rows) <= limit and _text_bytes(rows) <= limit
 
 
 def is_plain_scan(rows: DataFrame) -> bool:

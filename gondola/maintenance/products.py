@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gondola.concurrency import in_parallel
 from gondola.functions.dates import day_literal
 from gondola.maintenance.backfill import without_fact
-from gondola.operators.joins import join_lookup, join_lookups
+from gondola.operators.joins import Lookup, join_lookup, join_lookups
 from gondola.operators.selection import months_of
 from gondola.plans import members
-from gondola.plans.dimensions import key_unseen, last_key, load_dimension
+from gondola.plans.dimensions import inserted_at, key_unseen, last_key, load_dimension
 from gondola.plans.facts import date_mark, key_map
 from gondola.plans.validation import (
     BRANCH_CODE,
@@ -69,26 +69,43 @@ def _priced() -> Column:
     return F.struct(PRICE).alias("priced")
 
 
+def _partly_sent(warehouse: Warehouse, resent: DataFrame) -> DataFrame:
+    """The visits that were sent again without some product that they have a fact for."""
+    codes = [
+        Lookup(warehouse.read(dimension.table).select(dimension.key, *dimension.codes()), [dimension.key])
+        for dimension in (STORE, PRODUCT)
+    ]
+    facts = warehouse.table(FACTS).read_months(months_of(resent, DAY)).where(F.col(PRODUCT.key) > 0)
+    known = join_lookups(facts.select(STORE.key, PRODUCT.key, DAY), codes).select(*_VISIT, "cd_produto").distinct()
+    absent = known.join(resent, list(_VISIT), "left_semi").join(resent, [*_VISIT, "cd_produto"], "left_anti")
+    return absent.select(*_VISIT, F.lit(True).alias("partly_sent")).distinct()
+
+
 def _evidence(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """Per visit and price that was sent again: how many of its products have no fact, and which if only one."""
+    """Per visit and price that was sent again: its products without a fact, their ``rows``, and which if only one.
+
+    A visit may come in several files, so a product counts as often as any one file has it.
+    """
     old = good_rows(staged, [SURVEY_DAY]).where(F.col(DAY) <= day_literal(date_mark(warehouse)))
     typed = good_rows(old, [CHAIN_CODE, BRANCH_CODE, PRODUCT_CODE, SURVEY_PRICE])
-    resent = typed.select(*_VISIT, "cd_produto", _priced())
-    candidates = (
-        without_fact(warehouse, materialize(resent.distinct()))
-        .groupBy(*_VISIT, "priced")
-        .agg(F.count("*").alias("candidates"), F.when(F.count("*") == 1, F.min("cd_produto")).alias("cd_produto"))
+    per_file = typed.groupBy(*_VISIT, "cd_produto", _priced(), "file_name").count()
+    resent = materialize(per_file.groupBy(*_VISIT, "cd_produto", "priced").agg(F.max("count").alias("rows")))
+    candidates = without_fact(warehouse, resent).groupBy(*_VISIT, "priced").agg(
+        F.count("*").alias("candidates"),
+        F.sum("rows").alias("rows"),
+        F.when(F.count("*") == 1, F.min("cd_produto")).alias("cd_produto"),
     )
+    candidates = candidates.join(_partly_sent(warehouse, resent), list(_VISIT), "left")
     return join_lookups(candidates, [key_map(PRODUCT, warehouse.read(PRODUCT.table))])
 
 
 def identify_unknown_products(warehouse: Warehouse, staged: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Give facts with the unknown product their real one, where a visit that was sent again reveals it.
 
-    A fact no longer has its product code, but it has its store, day and price. If the staged rows
-    with those three name exactly one product that the visit has no fact for, that is the product.
-    With two such products, or one that no catalogue has, the facts stay as they are. The
-    catalogue's new products are inserted first.
+    A fact no longer has its product code, but it has its store, day and price. It is repaired only
+    if the staged rows hold every known product of that visit, and at that price exactly one other
+    product, once for each unknown fact. That product must have entered the dimension after the fact
+    was loaded, or the fact could not have missed it. The catalogue's new products are inserted first.
 
     Returns one row per store, day and price with unknown facts, with its ``outcome``: ``repaired``,
     ``ambiguous``, ``not in catalogue`` or ``not sent again``.
@@ -97,12 +114,15 @@ def identify_unknown_products(warehouse: Warehouse, staged: DataFrame, catalogue
     table = warehouse.table(FACTS)
     stores = warehouse.read(STORE.table).where(F.col(STORE.key) > 0).select(STORE.key, *STORE.codes())
     is_unknown = F.col(PRODUCT.key) == UNKNOWN_KEY
-    unknown = table.read().where(is_unknown).groupBy(STORE.key, DAY, _priced()).agg(F.count("*").alias("facts"))
+    unknown = table.read().where(is_unknown).groupBy(STORE.key, DAY, _priced())
+    unknown = unknown.agg(F.count("*").alias("facts"), F.max("dt_carga").alias("loaded_at"))
+    unexplained = F.col("rows") != F.sum("facts").over(Window.partitionBy(*_VISIT, "priced"))
     outcome = (
         F.when(F.col("candidates").isNull(), "not sent again")
-        .when(F.col("candidates") > 1, "ambiguous")
+        .when((F.col("candidates") > 1) | unexplained | F.col("partly_sent"), "ambiguous")
         .when(F.col(PRODUCT.key).isNull(), "not in catalogue")
-        .otherwise("repaired")
+        .when(inserted_at(warehouse, PRODUCT) > F.col("loaded_at"), "repaired")
+        .otherwise("ambiguous")
     )
     findings = materialize(
         join_lookup(unknown, stores, STORE.key, "left")

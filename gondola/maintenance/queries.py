@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gondola.maintenance.backfill import backfill
 from gondola.maintenance.keys import merge_duplicates, repair_dates
 from gondola.maintenance.products import identify_unknown_products, upsert_products
+from gondola.maintenance.rollback import roll_back
 from gondola.maintenance.stores import refresh_store_history
 from gondola.maintenance.summary import MONTHLY_SUMMARY, build_summary, merge_delivery
 from gondola.plans.queries import SETTINGS
 from gondola.schemas import CALENDAR, FACTS, PRODUCT, STAGED_CATALOGUE, STAGED_SURVEY, STORE
 from gondola.warehouse import Warehouse
 
+FIRST_FAULTY_LOAD = datetime(2019, 5, 15)
+
 
 def backfill_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the late staged rows that have no fact yet, and return them as facts."""
@@ -55,3 +60,8 @@ def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     build_summary(copy)
     merge_delivery(copy, source.read(STAGED_SURVEY))
     return copy.read(MONTHLY_SUMMARY)
+
+
+def roll_back_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undo the loads from a faulty one on, and return what each month kept and lost, with the new mark."""
+    return roll_back(Warehouse(spark, data_dir).working_copy(FACTS), FIRST_FAULTY_LOAD)

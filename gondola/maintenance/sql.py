@@ -37,13 +37,21 @@ SELECT *, 'inserted' FROM ({LOAD_DIM_PRODUCT})"""
 
 REPAIR_UNKNOWN_PRODUCTS = f"""
 WITH products AS (SELECT * FROM d_produto UNION ALL SELECT * FROM ({LOAD_DIM_PRODUCT})),
-unexplained AS (
-    SELECT * FROM ({typed_survey()}) ANTI JOIN ({_LOADED_OBSERVATIONS}) USING (chain, branch, cd_produto, dt_pesquisa)
-    WHERE price IS NOT NULL OR preco_pesquisado IS NULL
+resent AS (
+    SELECT chain, branch, cd_produto, dt_pesquisa, price, max(copies) AS copies FROM (
+        SELECT chain, branch, cd_produto, dt_pesquisa, price, file_name, count(*) AS copies FROM ({typed_survey()})
+        WHERE cd_produto IS NOT NULL AND (price IS NOT NULL OR preco_pesquisado IS NULL) GROUP BY ALL
+    ) GROUP BY ALL
+),
+unexplained AS (SELECT * FROM resent ANTI JOIN ({_LOADED_OBSERVATIONS}) USING (chain, branch, cd_produto, dt_pesquisa)),
+absent AS (
+    SELECT DISTINCT chain AS absent_chain, branch AS absent_branch, dt_pesquisa AS absent_day
+    FROM ({_LOADED_OBSERVATIONS} WHERE sk_produto > 0) ANTI JOIN resent USING (chain, branch, cd_produto, dt_pesquisa)
 ),
 cells AS (
     SELECT f.*, count(DISTINCT cd_produto) AS candidates,
-        if(count(DISTINCT cd_produto) = 1, min(cd_produto), NULL) AS code
+        if(count(DISTINCT cd_produto) = 1, min(cd_produto), NULL) AS code, chain, branch,
+        sum(copies) AS sent, count(absent_day) > 0 AS partly_sent
     FROM (
         SELECT sk_estabelecimento, dt_pesquisa, vl_preco_pesquisado, count(*) AS facts
         FROM f_pesquisa WHERE sk_produto = -3 GROUP BY ALL
@@ -51,13 +59,17 @@ cells AS (
     LEFT JOIN d_estabelecimento d ON d.sk_estabelecimento = f.sk_estabelecimento AND d.sk_estabelecimento > 0
     LEFT JOIN unexplained u ON chain = TRY_CAST(cd_rede AS BIGINT) AND branch = TRY_CAST(cd_filial AS BIGINT)
         AND u.dt_pesquisa = f.dt_pesquisa AND price IS NOT DISTINCT FROM vl_preco_pesquisado
+    LEFT JOIN absent ON absent_chain = chain AND absent_branch = branch AND absent_day = f.dt_pesquisa
     GROUP BY ALL
 ),
 keyed AS (SELECT *, (SELECT min(sk_produto) FROM products WHERE sk_produto > 0 AND cd_produto = code) AS found
     FROM cells)
 SELECT sk_estabelecimento, dt_pesquisa, vl_preco_pesquisado, facts,
-    CASE WHEN found IS NOT NULL THEN 'repaired' WHEN candidates = 0 THEN 'not sent again'
-        WHEN candidates = 1 THEN 'not in catalogue' ELSE 'ambiguous' END AS outcome,
+    CASE WHEN candidates = 0 THEN 'not sent again'
+        WHEN candidates > 1 OR partly_sent
+            OR sent <> sum(facts) OVER (PARTITION BY chain, branch, dt_pesquisa, vl_preco_pesquisado) THEN 'ambiguous'
+        WHEN found IS NULL THEN 'not in catalogue'
+        WHEN found IN (SELECT sk_produto FROM d_produto) THEN 'ambiguous' ELSE 'repaired' END AS outcome,
     code AS cd_produto, found AS sk_produto
 FROM keyed"""
 
@@ -114,3 +126,11 @@ FROM (
 )
 WHERE price IS NOT NULL
 GROUP BY ALL"""
+
+ROLL_BACK_LOADS = f"""
+WITH facts AS (SELECT *, dt_carga >= TIMESTAMP '2019-05-15' IS TRUE AS undone FROM f_pesquisa)
+SELECT {month_sql()} AS month_start, count(*) FILTER (NOT undone) AS kept_facts,
+    count(*) FILTER (undone) AS removed_facts,
+    CAST(sum(vl_preco_pesquisado) FILTER (NOT undone) AS DECIMAL(28, 2)) AS price_sum,
+    (SELECT coalesce(max(dt_pesquisa), DATE '1900-01-01') FROM facts WHERE NOT undone) AS mark
+FROM facts GROUP BY 1"""

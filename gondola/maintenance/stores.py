@@ -12,26 +12,29 @@ from gondola.schemas import DAY
 from gondola.warehouse import Warehouse
 
 STORE_HISTORY = "store_history"
+STORE_STATES = "store_states"
 
 
-def store_versions(staged: DataFrame) -> DataFrame:
-    """One row per stretch in which a store kept its address, phone and legal name.
-
-    Versions follow the survey day, so late rows fall into place; within a day the last arrival
-    counts. ``valid_to`` is the day the next version starts, null for the current one. The windows
-    see one row per store and day.
-    """
+def _states(staged: DataFrame) -> DataFrame:
     state = F.struct(
         F.col("endereco_estabelecimento").alias("ds_endereco"),
         clean_phone(F.col("telefone_estabelecimento")).alias("nu_telefone"),
         F.col("estabelecimento_razao_social").alias("ds_razao_social"),
     )
     rows = complete_rows(staged, [CHAIN_CODE, BRANCH_CODE, SURVEY_DAY])
-    rows = rows.select("chain", "branch", DAY, "received_at", "line_id", state.alias("state"))
+    return rows.select("chain", "branch", DAY, "received_at", "line_id", state.alias("state"))
+
+
+def store_versions(daily_states: DataFrame) -> DataFrame:
+    """One row per stretch in which a store kept its address, phone and legal name.
+
+    Versions follow the survey day, so late rows fall into place; within a day the last arrival
+    counts. ``valid_to`` is the day the next version starts, null for the current one. The windows
+    see one row per store and day.
+    """
     by_day = Window.partitionBy("chain", "branch").orderBy(DAY)
     return (
-        last_per_key(rows, ["chain", "branch", DAY], ["received_at", "line_id"])
-        .withColumn("unchanged", F.lag("state").over(by_day).eqNullSafe(F.col("state")))
+        daily_states.withColumn("unchanged", F.lag("state").over(by_day).eqNullSafe(F.col("state")))
         .where(~F.col("unchanged"))
         .select(
             "chain",
@@ -45,5 +48,9 @@ def store_versions(staged: DataFrame) -> DataFrame:
 
 
 def refresh_store_history(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """Replace the history table and return it. It covers only the rows given, so pass all deliveries of interest."""
-    return warehouse.table(STORE_HISTORY).replace(store_versions(staged)).read()
+    """Merge a delivery into the stored daily states, then replace the history from those and return it."""
+    table, states = warehouse.table(STORE_STATES), _states(staged)
+    if table.exists():
+        states = states.unionByName(table.read())
+    daily = table.replace(last_per_key(states, ["chain", "branch", DAY], ["received_at", "line_id"])).read()
+    return warehouse.table(STORE_HISTORY).replace(store_versions(daily)).read()

@@ -25,7 +25,11 @@ LATEST_PRICES = LiveTable(
     struct(**_OBSERVATION, line_id=LONG, received_at=TIME),
     lambda rows: last_per_key(rows, SHELF, [DAY, *ARRIVAL]),
 )
-_ACCEPTED_PRICES = LiveTable("accepted_prices", struct(**_OBSERVATION), lambda rows: last_per_key(rows, SHELF, [DAY]))
+_ACCEPTED_PRICES = LiveTable(
+    "accepted_prices", struct(**_OBSERVATION), lambda rows: last_per_key(rows, SHELF, [DAY]), sorted_by=SHELF
+)
+# A batch from more stores than this is matched against all known prices.
+_MAX_SOUGHT_STORES = 1_000
 
 UNIQUE_OBSERVATIONS = "unique_observations"
 PRICE_CHANGES = "price_changes"
@@ -74,6 +78,15 @@ def _accept(arrived: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def _near(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Filter by the stores of a small batch. Known prices are sorted by store, so Parquet skips most pages."""
+    stores = arrived.select("chain", "branch").distinct().take(_MAX_SOUGHT_STORES + 1)
+    if len(stores) > _MAX_SOUGHT_STORES:
+        return known
+    chains, branches = ({store[name] for store in stores} for name in ("chain", "branch"))
+    return known.where(F.col("chain").isin(chains) & F.col("branch").isin(branches))
+
+
 def track_price_changes(warehouse: Warehouse, staged: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append an event to ``PRICE_CHANGES`` whenever a newer survey day brings a different price.
 
@@ -88,7 +101,7 @@ def track_price_changes(warehouse: Warehouse, staged: DataFrame, every: str | No
         known = stored.read(missing_ok=True)
         if stored.exists():
             arrived = materialize(arrived)
-            known = join_lookup(known, arrived.select(*SHELF).distinct(), SHELF, "left_semi")
+            known = join_lookup(_near(known, arrived), arrived.select(*SHELF).distinct(), SHELF, "left_semi")
         accepted = materialize(_accept(arrived, _ACCEPTED_PRICES.merge(known)))
         batch.append(events, accepted.where(F.col("price") != F.col("previous_price")))
         _ACCEPTED_PRICES.upsert(warehouse, batch, accepted.select(*_OBSERVATION))

@@ -6,7 +6,7 @@ from a stream, in the same manifest that publishes the rows, and ignores that ba
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from gondola.sources.scratch import runs_in_one_process, scratch_scope
+from gondola.operators.sizing import estimated_bytes
+from gondola.sources.scratch import materialize, scratch_scope
 from gondola.sources.table import Table
 from gondola.warehouse import Warehouse
 
@@ -61,13 +62,16 @@ class LiveTable:
 
     ``merge`` reduces any rows of this schema to one per key, and must give the same result however
     they are grouped. A batch appends only its own merged rows, so its cost does not grow with the
-    table, and readers merge the rest. After ``compact_after`` batches the table is rewritten.
+    table, and readers merge the rest. When ``compact_after`` writes have piled up, the newest are merged,
+    in the order of the columns ``sorted_by``. A large older write is rewritten only once the newer
+    ones have reached half its size.
     """
 
     name: str
     schema: StructType
     merge: Callable[[DataFrame], DataFrame]
     compact_after: int = 16
+    sorted_by: Sequence[str] = ()
 
     def stored(self, warehouse: Warehouse) -> Table:
         return warehouse.table(self.name, self.schema)
@@ -79,8 +83,25 @@ class LiveTable:
         table = self.stored(warehouse)
         if len(table.manifest().parts) < self.compact_after or batch.is_in(table):
             batch.append(table, self.merge(rows))
-        else:
-            table.replace(self.merge(table.read().union(rows.to(self.schema))), batch.note)
+            return
+
+        def compact(stored: DataFrame) -> DataFrame:
+            merged = self.merge(stored.union(rows.to(self.schema)))
+            return materialize(merged).orderBy(*self.sorted_by) if self.sorted_by else merged
+
+        table.rewrite_parts(lambda parts: _worth_merging(table, list(parts)), compact, batch.note)
+
+
+def _worth_merging(table: Table, parts: list[str]) -> list[str]:
+    """The newest parts, back to the first that is more than twice as large as all that follow it."""
+    chosen, total = [], 0
+    for part in reversed(parts):
+        size = estimated_bytes(table.read_parts([part]))
+        if chosen and size > 2 * total:
+            break
+        chosen.append(part)
+        total += size
+    return chosen
 
 
 def sightings(stream: DataFrame) -> DataFrame:
@@ -97,14 +118,10 @@ def sightings(stream: DataFrame) -> DataFrame:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in unset state settings while a stream starts, which is when it copies the session's."""
-    defaults = dict(STATE_SETTINGS)
-    if runs_in_one_process(spark):
-        # Each shuffle partition has a state store of its own, and Spark's 200 are too many for one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, defaults[name])
+            spark.conf.set(name, STATE_SETTINGS[name])
         try:
             yield
         finally:

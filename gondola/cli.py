@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from gondola.maintenance.backfill import backfill
 from gondola.maintenance.compaction import compact_star
 from gondola.maintenance.keys import merge_duplicates, repair_dates
 from gondola.maintenance.products import identify_unknown_products, upsert_products
+from gondola.maintenance.rollback import roll_back
 from gondola.maintenance.stores import refresh_store_history
 from gondola.maintenance.summary import build_summary, merge_delivery
 from gondola.plans import members
@@ -31,10 +33,10 @@ from gondola.publishing.declared import load_declared
 from gondola.publishing.extracts import export_prices, refresh_product_panels, refresh_snapshot
 from gondola.reports.dashboards import market_dashboard, product_dashboard
 from gondola.reports.prices import Extreme
-from gondola.schemas import CALENDAR, STAGED_CATALOGUE, STAGED_SURVEY, SURVEY_FIELDS
+from gondola.schemas import CALENDAR, CATALOGUE_FIELDS, NO_DATE, STAGED_CATALOGUE, STAGED_SURVEY, SURVEY_FIELDS
 from gondola.session import build_session
 from gondola.sources.database import SETTINGS_PREFIX, Database
-from gondola.sources.delimited import read_lines
+from gondola.sources.delimited import SEPARATOR
 from gondola.sources.scratch import scratch_scope
 from gondola.streaming.load import load_arriving_lines, prepare
 from gondola.streaming.sources import arriving_lines
@@ -81,21 +83,25 @@ def _settings(options: Namespace) -> LoadSettings:
     return LoadSettings(options.first_day, options.last_day, default_city=options.default_city, strict=options.strict)
 
 
+def _format(options: Namespace) -> dict:
+    return {"by_header": not options.by_position, "separator": options.separator}
+
+
 def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(build_session(), options.warehouse)
 
 
 def _load(options: Namespace) -> None:
     """stage raw files and load all seven tables from them"""
-    warehouse, settings = _warehouse(options), _settings(options)
-    report = load_files(warehouse, options.prices, options.catalogue, settings, by_header=options.by_header)
+    warehouse, settings = _warehouse(options), replace(_settings(options), hold_future_rows=options.hold_future_rows)
+    report = load_files(warehouse, options.prices, options.catalogue, settings, **_format(options))
     for table, added in report.added_rows.items():
         print(f"{table}: {added} added, {report.rejected_rows[table]} rejected")
 
 
 def _stage(options: Namespace) -> None:
     """stage raw files without loading them, for the audits to look at"""
-    stage_files(_warehouse(options), options.prices, options.catalogue, by_header=options.by_header)
+    stage_files(_warehouse(options), options.prices, options.catalogue, **_format(options))
 
 
 def _calendar(options: Namespace) -> None:
@@ -107,17 +113,18 @@ def _calendar(options: Namespace) -> None:
 def _stream(options: Namespace) -> None:
     """load raw price files as they arrive in a folder"""
     warehouse, settings = _warehouse(options), _settings(options)
-    stage_catalogue(warehouse, read_lines(warehouse.spark, options.catalogue))
+    with scratch_scope(spark := warehouse.spark):
+        stage_catalogue(warehouse, *lines_and_layout(spark, options.catalogue, CATALOGUE_FIELDS, **_format(options)))
     prepare(warehouse, warehouse.read(STAGED_CATALOGUE), settings)
     lines = arriving_lines(warehouse.spark, options.inbox, options.files_per_batch)
-    load_arriving_lines(warehouse, lines, settings, options.every).awaitTermination()
+    load_arriving_lines(warehouse, lines, settings, options.every, **_format(options)).awaitTermination()
 
 
 def _slice(options: Namespace) -> None:
     """cut a period out of a raw dump, and print the folder with the new files"""
     spark = build_session()
     with scratch_scope(spark):
-        lines, fields = lines_and_layout(spark, options.dump, SURVEY_FIELDS, options.by_header)
+        lines, fields = lines_and_layout(spark, options.dump, SURVEY_FIELDS, **_format(options))
         print(*slice_dump(lines, options.output, options.first_day, options.last_day, fields).folders)
 
 
@@ -131,6 +138,13 @@ def _run(options: Namespace) -> None:
             outcome.show()
 
 
+def _rollback(options: Namespace) -> None:
+    """take the facts that were loaded since some time back out"""
+    warehouse = _warehouse(options)
+    with scratch_scope(warehouse.spark):
+        roll_back(warehouse, options.since).where("removed_facts > 0").orderBy("month_start").show()
+
+
 def _export(options: Namespace) -> None:
     """write the latest prices as delimited files, and print their folder"""
     print(*export_prices(_warehouse(options), options.output).folders())
@@ -139,6 +153,8 @@ def _export(options: Namespace) -> None:
 def _present(options: Namespace, compute: Callable[[Warehouse], Mapping[str, DataFrame]]) -> None:
     """Show the first rows of each named result, or save all its rows in a folder of that name."""
     warehouse = _warehouse(options)
+    if getattr(options, "first_day", None) or getattr(options, "last_day", None):
+        warehouse = warehouse.during(options.first_day or NO_DATE, options.last_day or date.max)
     with scratch_scope(warehouse.spark):
         for name, result in compute(warehouse).items():
             if options.output:
@@ -152,7 +168,8 @@ def _market(options: Namespace) -> None:
     """report prices and variety by category, neighbourhood, packaging and company"""
     categories = only(*options.category) if options.category else ALL
     places, stores = all_but(*options.without_neighbourhood), all_but(*options.without_store)
-    _present(options, lambda warehouse: market_dashboard(warehouse, categories, places, stores))
+    products = only(*options.product) if options.product else ALL
+    _present(options, lambda warehouse: market_dashboard(warehouse, categories, places, stores, products))
 
 
 def _product(options: Namespace) -> None:
@@ -192,7 +209,8 @@ def _parser() -> ArgumentParser:
     rules.add_argument("--strict", action="store_true", help="stop at bad input instead of quarantining it")
     catalogue.add_argument("--catalogue", required=True, nargs="+", help="catalogue files, folders or patterns")
     prices.add_argument("--prices", required=True, nargs="+", help="price files, folders or patterns")
-    header.add_argument("--by-header", action="store_true", help="find fields by their names, not their positions")
+    header.add_argument("--by-position", action="store_true", help="take fields in the standard order, not by header")
+    header.add_argument("--separator", default=SEPARATOR, help="the character between fields")
 
     parser = ArgumentParser(prog="gondola", description="A shelf-price warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -203,11 +221,13 @@ def _parser() -> ArgumentParser:
         own.set_defaults(action=action)
         return own
 
-    command(_load, warehouse, prices, catalogue, header, period, rules)
+    load = command(_load, warehouse, prices, catalogue, header, period, rules)
+    load.add_argument("--hold-future-rows", action="store_true", help="quarantine rows dated after their file arrived")
+    command(_rollback, warehouse).add_argument("--since", required=True, type=datetime.fromisoformat)
     command(_stage, warehouse, prices, catalogue, header)
     command(_calendar, warehouse, period)
 
-    stream = command(_stream, warehouse, catalogue, period, rules)
+    stream = command(_stream, warehouse, catalogue, header, period, rules)
     stream.add_argument("--inbox", required=True, help="folder in which the files arrive")
     stream.add_argument("--every", help="keep running, and look for files this often, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
@@ -223,18 +243,23 @@ def _parser() -> ArgumentParser:
     shown.add_argument("--output", help="save whole results as Parquet under this folder, instead of showing them")
     shown.add_argument("--rows", type=int, default=50, help="how many rows to show")
 
-    market = command(_market, shown)
+    dated = ArgumentParser(add_help=False, parents=[shown])
+    dated.add_argument("--first-day", type=date.fromisoformat, help="only facts from this day on")
+    dated.add_argument("--last-day", type=date.fromisoformat, help="only facts up to this day")
+
+    market = command(_market, dated)
+    market.add_argument("--product", nargs="+", help="only these products, in the means by category")
     market.add_argument("--category", nargs="+", help="only these categories")
     market.add_argument("--without-neighbourhood", nargs="+", type=int, default=[], metavar="CODE")
     market.add_argument("--without-store", nargs="+", default=[], metavar="CODE")
 
-    product = command(_product, shown)
+    product = command(_product, dated)
     product.add_argument("name", help="the product's description, exactly")
     product.add_argument("--lowest", action="store_true", help="each chain's lowest price instead of its highest")
     product.add_argument("--full-dates", action="store_true", help="one row per date instead of per day of the month")
 
     command(_query, shown).add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
-    command(_sql, shown).add_argument("statement")
+    command(_sql, dated).add_argument("statement")
     command(_list)
     return parser
 

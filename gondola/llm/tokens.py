@@ -14,7 +14,7 @@ from tokenizers import AddedToken, Tokenizer
 from gondola.llm.arrays import binary_array, binary_values, offsets_of, ranges
 from gondola.llm.words import split_words
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 300_000
 _LONGEST_REMEMBERED = 24
 _WORDS_PER_CALL = 256
 # No word holds white space, so as a token of its own this marks where the ids of each word end.

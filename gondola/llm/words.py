@@ -9,13 +9,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.llm.arrays import offsets_of, portions
 
 # Tasks work on this much text at a time, which bounds their memory whatever the size of an Arrow batch.
 _PORTION_BYTES = 2 * 1024 * 1024
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -37,7 +38,16 @@ def readable(text: Column) -> Column:
 
 def text_portions(texts: pa.Array) -> Iterator[slice]:
     """Slices of whole texts that are small enough to work on at once."""
-    return portions(pc.binary_length(texts).to_numpy(), _PORTION_BYTES)
+    yield from portions(pc.binary_length(texts).to_numpy(), _PORTION_BYTES)
+    # Workers outlive their tasks, and would otherwise keep all the memory that they ever used.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has a limit of its own."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * _PORTION_BYTES)
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -26,12 +26,13 @@ from gondola.llm.queries import (
     word_encoder,
 )
 from gondola.llm.repeated_lines import drop_repeated_lines
-from gondola.llm.words import word_count
+from gondola.llm.words import limit_arrow_batches, word_count
 from gondola.sources.scratch import materialize_alone, release_shuffles
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on the confirmed toxic ones, takes for toxic."""
+    limit_arrow_batches(spark)
     model = toxicity_model(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(model.score(F.col("text")) < DECISION_SCORE)
 
@@ -45,6 +46,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that is linked by sharing 80% of its five-word shingles."""
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs, Resemblance(shingle_words=5, percent=80))
 
 
@@ -55,6 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the mix into sequences of 2,048 tokens: one row per piece of a document, with its ids and their checksum."""
+    limit_arrow_batches(spark)
     pieces = pack(docs, word_encoder(spark), END_OF_DOCUMENT_ID, sequence_length=2048)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise, product
+from itertools import batched, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,7 @@ _BLOCK_PAIR = ["low_block", "high_block"]
 
 _LIST_TILE_MEMBERS = 1024
 _PAIRS_AT_ONCE = 2**18
+_PORTIONS_MERGED = 8
 # Near copies meet in most of their lists. Each entry names this many lists before it, to tell who met there.
 _EARLIER_LISTS = 4
 # A block holds about this many shingles. Each document adds a fixed weight, which limits it to 512 of them.
@@ -193,6 +194,13 @@ def _overlaps(rule: Resemblance, cells: pa.RecordBatch, offsets: np.ndarray) ->
         yield pa.record_batch([*visitors.columns, *pair], [*visitors.column_names, *_BLOCK_PAIR])
 
 
+def _visits(rule: Resemblance, cells: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``_overlaps`` without most of its repeats: each portion of a crowded cell names the same blocks again."""
+    for batches in batched(_overlaps(rule, cells, offsets), _PORTIONS_MERGED):
+        found = pa.Table.from_batches(batches)
+        yield from found.group_by(found.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def _groups(texts: DataFrame, rule: Resemblance) -> DataFrame:
     sketch_schema = "id long, variant int, size long, fingerprint binary, sketch array<long>, bitmap binary"
     sketched = materialize(texts.mapInArrow(partial(_sketch, rule), sketch_schema))
@@ -204,7 +212,7 @@ def _groups(texts: DataFrame, rule: Resemblance) -> DataFrame:
     probes = _settle_crowds(texts, _probes(originals, rule), rule)
     release_shuffles(texts.sparkSession)
     visit_schema = "id long, variant int, label long, low_block long, high_block long"
-    visits = map_cells(_list_cells(probes), ["value", *TILE_PAIR], "is_second", partial(_overlaps, rule), visit_schema)
+    visits = map_cells(_list_cells(probes), ["value", *TILE_PAIR], "is_second", partial(_visits, rule), visit_schema)
     links = _confirmed_links(texts, visits, rule)
     links = links.union(probes.select("id", "label")).union(copies.select("id", "linked_id"))
     return with_components(sketched.select("id", "size"), "id", links, "component_id")

@@ -48,6 +48,17 @@ def membership(rows: DataFrame, keys: DataFrame) -> Lookup:
     return Lookup(keys, on)
 
 
+def narrowed(lookup: Lookup, keys: DataFrame) -> Lookup:
+    """The lookup for rows that have no other ``keys``. A table too large to broadcast is cut down to those.
+
+    One batch usually names a small part of a large table. If that part fits, the batch is not shuffled.
+    """
+    table = measured(lookup.table)
+    if broadcast_limit(table.sparkSession) >= 0 and not fits_broadcast(table):
+        table = materialize(table.join(keys, list(lookup.on), "left_semi"))
+    return lookup._replace(table=table)
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys that would fill more than half a shuffle partition, and into how many ``_ways`` to cut each.
 

@@ -53,6 +53,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().numShufflePartitions()
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """Read a scan that is less than one task's work as one partition, which is grouped and sorted without a shuffle.
+
+    Any other input is returned as it is.
+    """
+    return rows.coalesce(1) if estimated_bytes(rows) <= _MIN_TASK_BYTES and is_plain_scan(rows) else rows
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share out a scan that has far fewer splits than there are cores, ahead of costly work on each row.
 

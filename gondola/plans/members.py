@@ -6,17 +6,18 @@ natural key. A code that comes in two spellings gives two members, except in the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.functions.dates import calendar_attributes
 from gondola.functions.parsing import parse_pack_unit
 from gondola.functions.text import clean_phone, squeeze_padding, zero_pad
 from gondola.operators.selection import first_per_key
+from gondola.operators.sizing import gathered
 from gondola.plans.validation import (
     BRANCH_CODE,
     CHAIN_CODE,
@@ -29,6 +30,7 @@ from gondola.plans.validation import (
     good_rows,
 )
 from gondola.schemas import DAY, NEIGHBOURHOOD, PACKAGING, PRODUCT, RESERVED_LABELS, STORE, UNIT, Dimension
+from gondola.sources.scratch import materialize
 
 # The city of a neighbourhood that names none.
 DEFAULT_CITY = "CURITIBA"
@@ -58,71 +60,121 @@ def calendar_period(spark: SparkSession, first_day: date, last_day: date) -> Dat
     return calendar_days(offsets.select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias(DAY)))
 
 
-def _offer(
-    dimension: Dimension, staged: DataFrame, fields: Sequence[Field], texts: dict[str, str], **cleansed: Column
-) -> Offer:
-    """``texts`` maps staged columns to attributes, and ``cleansed`` then replaces or adds attributes.
+@dataclass(frozen=True)
+class _Description:
+    """How price rows describe a dimension.
 
+    ``texts`` maps staged columns to attributes, and ``cleansed`` then replaces or adds attributes.
     Repeats are dropped before anything is parsed, so the rules run once per spelling, not per price.
     """
-    spellings = staged.select(*(field.source for field in fields), *texts).distinct()
-    members = good_rows(spellings, fields).withColumnsRenamed(texts).withColumns(cleansed)
-    columns = dict.fromkeys([*dimension.code_names, *dimension.attributes])
-    return Offer(dimension, members.select(*columns).distinct(), staged, fields)
+
+    dimension: Dimension
+    fields: Sequence[Field]
+    texts: Mapping[str, str]
+    cleansed: dict[str, Column]
+
+    @property
+    def sources(self) -> list[str]:
+        return [*(field.source for field in self.fields), *self.texts]
+
+    def offer(self, staged: DataFrame, spellings: DataFrame | None = None) -> Offer:
+        """``spellings`` are the distinct values of the ``sources`` in ``staged``, if they are known already."""
+        spellings = staged.select(*self.sources).distinct() if spellings is None else spellings.select(*self.sources)
+        members = good_rows(spellings, self.fields).withColumnsRenamed(self.texts).withColumns(self.cleansed)
+        columns = dict.fromkeys([*self.dimension.code_names, *self.dimension.attributes])
+        return Offer(self.dimension, members.select(*columns).distinct(), staged, self.fields)
+
+
+_PACKAGINGS = _Description(
+    PACKAGING,
+    [PACKAGING_CODE],
+    {"tipo_embalagem_produto_descricao": "ds_embalagem", "tipo_embalagem_produto_sigla": "ds_embalagem_sigla"},
+    {},
+)
+_UNITS = _Description(
+    UNIT,
+    [UNIT_CODE],
+    {
+        "tipo_unidade_medida_produto_descricao": "ds_unidade_medida",
+        "tipo_unidade_medida_produto_sigla": "ds_unidade_medida_sigla",
+    },
+    {},
+)
+
+
+def _neighbourhoods(default_city: str) -> _Description:
+    texts = {"descricao_bairro": "ds_bairro", "cidade_estabelecimento": "no_cidade"}
+    cleansed = {
+        "ds_bairro": squeeze_padding(F.coalesce("ds_bairro", F.lit(RESERVED_LABELS[-1]))),
+        "no_cidade": F.coalesce("no_cidade", F.lit(default_city)),
+    }
+    return _Description(NEIGHBOURHOOD, [NEIGHBOURHOOD_CODE], texts, cleansed)
+
+
+def _stores() -> _Description:
+    chain, branch = zero_pad(F.col("chain"), CHAIN_DIGITS), zero_pad(F.col("branch"), BRANCH_DIGITS)
+    texts = {
+        "endereco_estabelecimento": "ds_endereco",
+        "complemento_endereco_estabelecimento": "ds_complemento_endereco",
+        "telefone_estabelecimento": "nu_telefone",
+        "estabelecimento_rede": "ds_rede",
+        "estabelecimento_razao_social": "ds_razao_social",
+    }
+    cleansed = {
+        "cd_estabelecimento": F.concat(chain, branch),
+        "cd_rede": chain,
+        "cd_filial": branch,
+        "nu_endereco": F.col("street_number").cast("string"),
+        "nu_telefone": clean_phone(F.col("nu_telefone")),
+    }
+    return _Description(STORE, [CHAIN_CODE, BRANCH_CODE, STREET_NUMBER], texts, cleansed)
 
 
 def neighbourhoods(staged: DataFrame, default_city: str = DEFAULT_CITY) -> Offer:
     """Neighbourhoods, with defaults for a missing name or city and padding removed from the name."""
-    return _offer(
-        NEIGHBOURHOOD,
-        staged,
-        [NEIGHBOURHOOD_CODE],
-        {"descricao_bairro": "ds_bairro", "cidade_estabelecimento": "no_cidade"},
-        ds_bairro=squeeze_padding(F.coalesce("ds_bairro", F.lit(RESERVED_LABELS[-1]))),
-        no_cidade=F.coalesce("no_cidade", F.lit(default_city)),
-    )
+    return _neighbourhoods(default_city).offer(staged)
 
 
 def packagings(staged: DataFrame) -> Offer:
     """Packaging types, with their texts as they came."""
-    texts = {"tipo_embalagem_produto_descricao": "ds_embalagem", "tipo_embalagem_produto_sigla": "ds_embalagem_sigla"}
-    return _offer(PACKAGING, staged, [PACKAGING_CODE], texts)
+    return _PACKAGINGS.offer(staged)
 
 
 def units(staged: DataFrame) -> Offer:
     """Units of measure, with their texts as they came."""
-    texts = {
-        "tipo_unidade_medida_produto_descricao": "ds_unidade_medida",
-        "tipo_unidade_medida_produto_sigla": "ds_unidade_medida_sigla",
-    }
-    return _offer(UNIT, staged, [UNIT_CODE], texts)
+    return _UNITS.offer(staged)
 
 
 def stores(staged: DataFrame) -> Offer:
     """Stores. The store code is the padded chain followed by the padded branch."""
-    chain, branch = zero_pad(F.col("chain"), CHAIN_DIGITS), zero_pad(F.col("branch"), BRANCH_DIGITS)
-    return _offer(
-        STORE,
-        staged,
-        [CHAIN_CODE, BRANCH_CODE, STREET_NUMBER],
-        {
-            "endereco_estabelecimento": "ds_endereco",
-            "complemento_endereco_estabelecimento": "ds_complemento_endereco",
-            "telefone_estabelecimento": "nu_telefone",
-            "estabelecimento_rede": "ds_rede",
-            "estabelecimento_razao_social": "ds_razao_social",
-        },
-        cd_estabelecimento=F.concat(chain, branch),
-        cd_rede=chain,
-        cd_filial=branch,
-        nu_endereco=F.col("street_number").cast("string"),
-        nu_telefone=clean_phone(F.col("nu_telefone")),
-    )
+    return _stores().offer(staged)
+
+
+def _descriptions(default_city: str) -> list[_Description]:
+    return [_neighbourhoods(default_city), _PACKAGINGS, _stores(), _UNITS]
+
+
+def described_fields() -> dict[str, Sequence[Field]]:
+    """Per dimension that price rows describe, the fields that a row needs to offer a member."""
+    return {description.dimension.table: description.fields for description in _descriptions(DEFAULT_CITY)}
 
 
 def survey_offers(staged: DataFrame, default_city: str = DEFAULT_CITY) -> list[Offer]:
     """The members of all four dimensions that are described in the price rows themselves."""
-    return [neighbourhoods(staged, default_city), packagings(staged), stores(staged), units(staged)]
+    return [description.offer(staged) for description in _descriptions(default_city)]
+
+
+def scan_survey(staged: DataFrame, default_city: str = DEFAULT_CITY) -> tuple[list[Offer], int]:
+    """The ``survey_offers`` and the number of staged rows, from one pass that stores each dimension's spellings."""
+    descriptions = _descriptions(default_city)
+    sets = [description.sources for description in descriptions]
+    described = F.coalesce(*(F.when(F.grouping(own.sources[0]) == 0, own.dimension.table) for own in descriptions))
+    spellings = staged.groupingSets(sets, *(name for names in sets for name in names))
+    spellings = spellings.agg(described.alias("described"), F.count("*").alias("rows"))
+    seen = Observation()
+    spellings = gathered(materialize(spellings.observe(seen, F.sum("rows").alias("rows"))))
+    offers = [own.offer(staged, spellings.where(F.col("described") == own.dimension.table)) for own in descriptions]
+    return offers, (seen.get["rows"] or 0) // len(sets)
 
 
 def catalogue_entries(catalogue: DataFrame) -> DataFrame:
@@ -140,4 +192,4 @@ def catalogue_entries(catalogue: DataFrame) -> DataFrame:
 
 def products(catalogue: DataFrame) -> Offer:
     """The catalogue's products. The dimension keeps the size of a pack but not its unit."""
-    return Offer(PRODUCT, catalogue_entries(catalogue).drop("pack_unit"), catalogue, PRODUCT_FIELDS)
+    return Offer(PRODUCT, catalogue_entries(gathered(catalogue)).drop("pack_unit"), catalogue, PRODUCT_FIELDS)

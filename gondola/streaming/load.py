@@ -48,7 +48,7 @@ def _load_batch(warehouse: Warehouse, settings: LoadSettings, staged: DataFrame,
     if settings.strict:
         refuse_any(rejected)
     accepted = typed.where(~faulty & F.col(DAY).isNotNull())
-    offers = members.survey_offers(accepted, settings.default_city)
+    offers, _ = members.scan_survey(accepted, settings.default_city)
     in_parallel(
         warehouse.spark,
         partial(batch.append, warehouse.quarantine(STAGED_SURVEY), with_digest(rejected)),

@@ -2,27 +2,30 @@
 
 Equal vectors count once. Each distinct one is decoded to the filters it passes, and travels only to
 those that it shares with another. There the cosines are computed exactly, tile against tile. A pair
-counts in the first filter that it shares and in no other, so links are counted without being listed.
+counts in the most crowded filter that it shares and in no other, so links are counted without being listed.
+
+Near copies share most of their filters. Filters with the same members therefore count once, and a
+filter is not visited at all if its members have all met in one more crowded.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gondola.llm.arrays import list_array, numbers, owners_of
+from gondola.llm.arrays import list_array, numbers, offsets_of, owners_of
 from gondola.llm.cap_filters import CapSettings, ProductCode
 from gondola.llm.cells import TILE_PAIR, map_cells, meet_tiles, merge_labels
 from gondola.llm.columns import named
+from gondola.llm.sieve import sieved
 from gondola.llm.vectors import by_dimension, directions, has_direction
 from gondola.operators.components import with_components
-from gondola.sources.scratch import materialize, materialize_alone
+from gondola.sources.scratch import materialize, materialize_alone, release_shuffles
 
 # Only vectors of one ``space``, that is of one label and one length, are compared.
 _BUCKET = ["space", "filter"]
@@ -42,19 +45,35 @@ def _decode(settings: CapSettings, batches: Iterator[pa.RecordBatch]) -> Iterato
                 yield pa.record_batch({"node": part["node"], "space": part["space"], "filters": filters})
 
 
-def _filter_cells(originals: DataFrame, settings: CapSettings, tile_size: int) -> DataFrame:
-    """Each vector in the cells of the filters that it shares, with those of them that come ``earlier``."""
+def _shared_filters(originals: DataFrame, settings: CapSettings) -> DataFrame:
+    """Per vector, the filters ``shared`` with others, most crowded first. One stands for all with the same members."""
     vectors = originals.select("node", "space", "vector")
     decoded = materialize(vectors.mapInArrow(partial(_decode, settings), "node long, space long, filters array<long>"))
     postings = decoded.select("node", "space", F.explode("filters").alias("filter"))
-    buckets = postings.groupBy(*_BUCKET).count().where(F.col("count") > 1)
-    buckets = materialize(buckets.select(*_BUCKET, F.ceil(F.col("count") / tile_size).alias("tiles")))
-
-    in_order = F.sort_array(F.collect_list(F.struct("filter", "tiles")))
-    shared = postings.join(buckets, _BUCKET).groupBy("node").agg(in_order.alias("shared"))
-    members = originals.join(shared, "node").select("*", F.posexplode("shared").alias("place", "bucket"))
-    earlier = F.slice("shared.filter", 1, F.col("place")).alias("earlier")
-    members = members.select("node", "id", "copies", "vector", "space", "bucket.*", earlier)
+    buckets = materialize(postings.groupBy(*_BUCKET).agg(F.count("*").alias("members")).where(F.col("members") > 1))
+    postings = materialize(sieved(postings, buckets, _BUCKET).join(buckets, _BUCKET))
+
+    company = F.struct(F.count("*"), F.min("node"), F.bit_xor(F.xxhash64("node"))).alias("company")
+    companies = postings.groupBy(*_BUCKET).agg(company)
+    different = materialize(companies.groupBy("space", "company").agg(F.min("filter").alias("filter")).drop("company"))
+    crowded_first = F.sort_array(F.collect_list(F.struct("members", "filter")), asc=False)
+    return postings.join(different, _BUCKET).groupBy("node", "space").agg(crowded_first.alias("shared"))
+
+
+def _filter_cells(originals: DataFrame, settings: CapSettings, tile_size: int) -> DataFrame:
+    """Each vector in the cells that may hold a new link, with its ``earlier`` filters. The first is its ``home``."""
+    shared = materialize_alone(originals.sparkSession, lambda: _shared_filters(originals, settings))
+    release_shuffles(originals.sparkSession)
+    home = F.col("shared")[0]["filter"].alias("home")
+    visits = shared.select("node", "space", home, F.posexplode("shared.filter").alias("place", "filter"))
+    has_strangers = (F.min("home") != F.max("home")) | (F.min("home") == F.col("filter"))
+    wanted = materialize(visits.groupBy(*_BUCKET).agg(has_strangers.alias("wanted")).where("wanted"))
+    places = visits.join(wanted, _BUCKET).groupBy("node").agg(F.collect_list("place").alias("places"))
+
+    members = originals.join(places, "node").join(shared.drop("space"), "node").withColumn("place", F.explode("places"))
+    bucket, earlier = F.col("shared")[F.col("place")], F.slice("shared.filter", 1, F.col("place")).alias("earlier")
+    own_filter, tiles = bucket["filter"].alias("filter"), F.ceil(bucket["members"] / tile_size).alias("tiles")
+    members = members.select("node", "id", "copies", "vector", "space", own_filter, tiles, home, earlier)
     return meet_tiles(members, F.pmod(F.xxhash64("node"), F.col("tiles")), F.col("tiles")).drop("tiles")
 
 
@@ -73,26 +92,36 @@ def _met_earlier(earlier: pa.ListArray, left: np.ndarray, right: np.ndarray) ->
     return incidence(sides[0]) @ incidence(sides[1]).T > 0
 
 
-def _verify(min_cosine: float, cells: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _new_links(min_cosine: float, cells: pa.RecordBatch, offsets: np.ndarray) -> pa.RecordBatch:
     """Per member of a cell with new links: to how many rows they lead, and the lowest id that they connect it to."""
     ids, copies, is_second, low, high = numbers(cells, "id", "copies", "is_second", *TILE_PAIR)
+    filters, homes = numbers(cells, "filter", "home")
+    # Visitors from one home have met there. Those who are at home here have met nobody yet.
+    origins = np.where(homes == filters, -1 - np.arange(len(cells)), homes)
+    vectors, earlier = directions(cells["vector"]), cells["earlier"]
     links, labels = np.zeros(len(cells), np.int64), ids.copy()
-    for start, stop in pairwise(offsets.tolist()):
-        cell = slice(start, stop)
-        vectors = directions(cells["vector"][cell])
-        left = np.flatnonzero(~is_second[cell])
-        right = left if low[start] == high[start] else np.flatnonzero(is_second[cell])
-        is_link = (vectors[left] @ vectors[right].T >= min_cosine) & (left[:, None] < right)
+    middles = offsets[1:] - np.add.reduceat(is_second, offsets[:-1], dtype=np.int64)
+    for start, middle, stop in np.column_stack([offsets[:-1], middles, offsets[1:]]).tolist():
+        left, right = np.arange(start, middle), np.arange(start if low[start] == high[start] else middle, stop)
+        is_link = (left[:, None] < right) & (origins[left, None] != origins[right])
+        if is_link.any():
+            is_link &= vectors[left] @ vectors[right].T >= min_cosine
         if not is_link.any():
             continue
         has_right, has_left = is_link.any(axis=1), is_link.any(axis=0)
         left, right = left[has_right], right[has_left]
-        is_link = is_link[has_right][:, has_left] & ~_met_earlier(cells["earlier"][cell], left, right)
-        links[start + left] += is_link @ copies[start + right]
-        links[start + right] += copies[start + left] @ is_link
+        is_link = is_link[has_right][:, has_left] & ~_met_earlier(earlier, left, right)
+        links[left] += is_link @ copies[right]
+        links[right] += copies[left] @ is_link
         for row in np.flatnonzero(is_link.any(axis=1)):
-            merge_labels(labels[cell], np.append(right[is_link[row]], left[row]))
-    yield pa.record_batch({"node": cells["node"], "links": links, "id": ids, "linked_id": labels}).filter(links > 0)
+            merge_labels(labels[start:stop], np.append(right[is_link[row]], left[row]) - start)
+    return pa.record_batch({"node": cells["node"], "links": links, "id": ids, "linked_id": labels}).filter(links > 0)
+
+
+def _verify(min_cosine: float, cells: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
+    dimensions = cells["vector"].value_lengths().to_numpy()[offsets[:-1]]
+    for dimension, rows in by_dimension(cells):
+        yield _new_links(min_cosine, rows, offsets_of(np.diff(offsets)[dimensions == dimension]))
 
 
 def _groups(rows: DataFrame, settings: CapSettings, tile_size: int) -> DataFrame:

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from gondola.llm.cap_filters import CapSettings, ProductCode
-from gondola.llm.similar_vectors import similar_vector_groups
+from gondola.llm.similar_vectors import _filter_cells, similar_vector_groups
 from gondola.llm.vectors import normalized
 from tests.llm.corpora import lowest_reachable, with_clashing_columns
 from tests.support import frame, rows_of
@@ -49,6 +49,23 @@ def test_links_equal_brute_force_in_crowded_filters(spark, as_if_large):
     assert rows_of(found) == [(row, is_link[row].sum(), root, root == row) for row, root in lowest.items()]
 
 
+def test_near_copies_travel_to_few_of_the_filters_that_they_share(spark):
+    random = np.random.default_rng(4)
+    centres = normalized(random.standard_normal((51, 32)))
+    vectors = at_cosine(random, np.repeat(centres, [200, *[2] * 50], axis=0), 0.999)
+    rows = [(number, number, 1, 0, vector) for number, vector in enumerate(vectors.tolist())]
+    originals = frame(spark, rows, "node long, id long, copies long, space long, vector array<double>")
+    assert ProductCode(32, CapSettings()).filters(vectors)[1].mean() > 50
+    assert len(rows) <= _filter_cells(originals, CapSettings(), tile_size=512).count() <= 5 * len(rows)
+
+
+def test_vectors_of_several_lengths_link_within_their_own(spark, configure):
+    configure("spark.sql.shuffle.partitions", "1")
+    rows = [(10 * length + copy, [1.0 + copy / 10, *[1.0] * length], 1) for length in (1, 2, 3) for copy in range(3)]
+    found = similar_vector_groups(frame(spark, rows, EMBEDDINGS))
+    assert rows_of(found) == [(number, 2, number // 10 * 10, number % 10 == 0) for number, *_ in rows]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gondola.analytics.distribution import deviation_direction
+from gondola.functions.predicates import any_of
 from gondola.operators.joins import join_lookup
 from gondola.operators.selection import first_per_key, last_per_key
 from gondola.plans.validation import BRANCH_CODE, CHAIN_CODE, PRODUCT_CODE, SURVEY_DAY, SURVEY_PRICE, complete_rows
@@ -26,10 +27,13 @@ LATEST_PRICES = LiveTable(
     lambda rows: last_per_key(rows, SHELF, [DAY, *ARRIVAL]),
 )
 _ACCEPTED_PRICES = LiveTable(
-    "accepted_prices", struct(**_OBSERVATION), lambda rows: last_per_key(rows, SHELF, [DAY]), sorted_by=SHELF
+    "accepted_prices",
+    struct(**_OBSERVATION, store=LONG),
+    lambda rows: last_per_key(rows, SHELF, [DAY]).withColumn("store", _store_hash()),
+    sorted_by=["store", "cd_produto"],
 )
 # A batch from more stores than this is matched against all known prices.
-_MAX_SOUGHT_STORES = 1_000
+_MAX_SOUGHT_STORES = 100
 
 UNIQUE_OBSERVATIONS = "unique_observations"
 PRICE_CHANGES = "price_changes"
@@ -78,13 +82,21 @@ def _accept(arrived: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def _store_hash() -> Column:
+    """A store as one column. Parquet keeps ranges per column, and a page with two chains spans all branches."""
+    return F.xxhash64("chain", "branch")
+
+
 def _near(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Filter by the stores of a small batch. Known prices are sorted by store, so Parquet skips most pages."""
-    stores = arrived.select("chain", "branch").distinct().take(_MAX_SOUGHT_STORES + 1)
+    """Filter by the stores of a small batch. Known prices are sorted by store, so Parquet skips the other pages.
+
+    It does so for a chain of equalities, whereas of a long ``IN`` list it uses only the two ends.
+    Files without the ``store`` column are read whole.
+    """
+    stores = arrived.select(_store_hash()).distinct().take(_MAX_SOUGHT_STORES + 1)
     if len(stores) > _MAX_SOUGHT_STORES:
         return known
-    chains, branches = ({store[name] for store in stores} for name in ("chain", "branch"))
-    return known.where(F.col("chain").isin(chains) & F.col("branch").isin(branches))
+    return known.where(any_of([F.col("store").isNull(), *(F.col("store") == store for (store,) in stores)]))
 
 
 def track_price_changes(warehouse: Warehouse, staged: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -102,7 +114,7 @@ def track_price_changes(warehouse: Warehouse, staged: DataFrame, every: str | No
         if stored.exists():
             arrived = materialize(arrived)
             known = join_lookup(_near(known, arrived), arrived.select(*SHELF).distinct(), SHELF, "left_semi")
-        accepted = materialize(_accept(arrived, _ACCEPTED_PRICES.merge(known)))
+        accepted = materialize(_accept(arrived, _ACCEPTED_PRICES.merge(known).drop("store")))
         batch.append(events, accepted.where(F.col("price") != F.col("previous_price")))
         _ACCEPTED_PRICES.upsert(warehouse, batch, accepted.select(*_OBSERVATION))
 

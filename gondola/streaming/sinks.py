@@ -62,9 +62,9 @@ class LiveTable:
 
     ``merge`` reduces any rows of this schema to one per key, and must give the same result however
     they are grouped. A batch appends only its own merged rows, so its cost does not grow with the
-    table, and readers merge the rest. When ``compact_after`` writes have piled up, the newest are merged,
-    in the order of the columns ``sorted_by``. A large older write is rewritten only once the newer
-    ones have reached half its size.
+    table, and readers merge the rest. When ``compact_after`` writes have piled up, the newest are merged.
+    A large older write is rewritten only once the newer ones have reached half its size. Every file is
+    in the order of the columns ``sorted_by``, so a search by those reads few of its pages.
     """
 
     name: str
@@ -82,7 +82,8 @@ class LiveTable:
     def upsert(self, warehouse: Warehouse, batch: Batch, rows: DataFrame) -> None:
         table = self.stored(warehouse)
         if len(table.manifest().parts) < self.compact_after or batch.is_in(table):
-            batch.append(table, self.merge(rows))
+            own = self.merge(rows)
+            batch.append(table, own.sortWithinPartitions(*self.sorted_by) if self.sorted_by else own)
             return
 
         def compact(stored: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from gondola.analytics.distribution import usual_prices
 from gondola.schemas import DAY, FACTS, PRICE, STAGED_SURVEY
@@ -91,6 +92,29 @@ def test_live_table_compacts_without_changing_its_rows(spark, warehouse):
     assert rows_of(live.stored(warehouse).read(), DAY, "price") == [(date(2019, 7, 9), 9)]
 
 
+def test_small_batches_neither_scan_nor_rewrite_a_large_state(spark, warehouse, configure):
+    configure("spark.sql.shuffle.partitions", "2")
+    live = replace(prices._ACCEPTED_PRICES, compact_after=2)
+    shelves = spark.range(600_000).selectExpr(
+        "id % 10 AS chain",
+        "id div 10 % 100 AS branch",
+        "id div 1000 AS cd_produto",
+        f"DATE '2019-07-01' AS {DAY}",
+        "CAST(pmod(hash(id), 1000) AS decimal(18, 2)) AS price",
+    )
+    live.upsert(warehouse, Batch("test", 0), shelves)
+    large_files = set(live.stored(warehouse).read().inputFiles())
+    one_store = shelves.where("chain = 4 AND branch = 50")
+    for number in (1, 2):
+        live.upsert(warehouse, Batch("test", number), one_store.withColumn(DAY, F.date_add(DAY, number)))
+    assert large_files < set(live.stored(warehouse).read().inputFiles())
+
+    known = prices._near(live.stored(warehouse).read(), one_store)
+    assert {row.cd_produto for row in known.collect()} == set(range(600))
+    scan = known._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 100_000
+
+
 def test_a_day_split_over_raw_files_loads_once_across_restarts(spark, warehouse, tmp_path, monkeypatch):
     # The broken line and the unreadable price are made up for the test.
     deliveries = [

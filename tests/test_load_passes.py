@@ -2,11 +2,15 @@
 
 from pyspark.sql import functions as F
 
+from gondola import Warehouse
 from gondola.operators.joins import Lookup, join_lookups, narrowed
 from gondola.operators.sizing import fits_broadcast, gathered
+from gondola.plans import staging
+from gondola.plans.facts import load_facts
 from gondola.plans.members import scan_survey, survey_offers
+from gondola.schemas import FACTS
 from gondola.sources.scratch import materialize
-from tests.support import SURVEY_ROW, rows_of, staged_survey
+from tests.support import SURVEY_ROW, rows_of, staged_survey, survey_text, write_tables
 
 
 def test_one_scan_finds_the_members_of_four(spark):
@@ -32,6 +36,30 @@ def test_a_large_lookup_is_cut_down_until_it_can_be_broadcast(spark, configure):
     assert rows_of(join_lookups(rows, [lookup])) == [(49_998, 99_996), (49_999, 99_998), (50_000, None)]
 
 
+def test_only_files_with_malformed_lines_are_read_again(warehouse, tmp_path, monkeypatch):
+    reread, find = [], staging.malformed_lines
+
+    def watched(lines, layout):
+        reread.extend(rows_of(lines.select("file_name").distinct()))
+        return find(lines, layout)
+
+    monkeypatch.setattr(staging, "malformed_lines", watched)
+    for name, text in {"a": survey_text({}), "b": survey_text({}, "too;few"), "c": survey_text({})}.items():
+        (tmp_path / f"{name}.csv").write_text(text, encoding="utf-8")
+    assert staging.stage_deliveries(warehouse, {";": [f"{tmp_path}/[ac].csv"]}) == staging.Staged(2, 0)
+    assert reread == []
+    assert staging.stage_deliveries(warehouse, {";": [f"{tmp_path}/*.csv"]}) == staging.Staged(3, 1)
+    assert reread == [("b.csv",)]
+    assert rows_of(warehouse.quarantine(staging.SURVEY_LINES).read(), "line_text") == [("too;few",)]
+
+
+def test_shuffled_facts_are_written_with_their_day_in_one_file(spark, tmp_path, as_if_large):
+    warehouse = Warehouse(spark, write_tables(tmp_path, d_produto=[{"sk_produto": 1, "cd_produto": 1}]))
+    load_facts(warehouse, staged_survey(spark, *({"codigo_produto": str(code)} for code in range(40))))
+    files = warehouse.read(FACTS).groupBy(F.input_file_name()).count()
+    assert rows_of(files, "count") == [(40,)]
+
+
 def test_only_a_tiny_table_is_gathered(spark):
     tiny, large = (materialize(spark.range(0, size, 1, 4).select(F.xxhash64("id").alias("id"))) for size in (8, 10**5))
     assert gathered(tiny).rdd.getNumPartitions() == 1

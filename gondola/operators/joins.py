@@ -120,21 +120,33 @@ def join_lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how:
     return join_lookups(rows, [Lookup(table, [on] if isinstance(on, str) else on, how)])
 
 
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[None]:
+    """Keep the rows cached for a block. If they are cached already, that is left to whoever did it."""
+    if rows.is_cached:
+        yield
+        return
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def repeated_join(rows: DataFrame, on: str, lookup_bytes: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that inner-joins stored ``rows`` to one lookup of ``lookup_bytes`` after another.
 
-    For iterative jobs. If the lookups are too large to broadcast, the rows are salted, partitioned
-    and cached once, so that each iteration shuffles only its lookup.
+    For iterative jobs: the rows are cached. If the lookups are too large to broadcast, the rows are
+    first salted and partitioned, so that each iteration shuffles only its lookup.
     """
     if lookup_bytes <= broadcast_limit(rows.sparkSession):
-        yield lambda table: rows.join(F.broadcast(table), on)
+        with _cached(rows):
+            yield lambda table: rows.join(F.broadcast(table), on)
         return
     hot = hot_keys(rows, [on])
     keys = [on, "_salt"]
     salted = _salt_rows(_with_position(rows), hot, [on])
-    placed = salted.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys).persist()
-    try:
+    placed = salted.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys)
+    with _cached(placed):
         yield lambda table: placed.join(_salt_lookup(table, hot, [on]), keys).drop("_salt")
-    finally:
-        placed.unpersist()

@@ -91,7 +91,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
             "refers_to",
             F.col("fields")[PAGE_ID_FIELD].cast("long").alias("page_id"),
             F.length("payload").cast("long").alias("payload_bytes"),
-            F.when(F.col("record_type") == "response", payload_digest(F.col("payload"))).alias("payload_digest"),
+            payload_digest(F.when(F.col("record_type") == "response", F.col("payload"))).alias("payload_digest"),
         )
         captures = resolve_revisits(materialize(assemble_captures(materialize(records))))
         stored = F.coalesce("original.response", "response")

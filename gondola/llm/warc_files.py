@@ -6,16 +6,15 @@ retried task leaves no half or double file.
 
 from __future__ import annotations
 
-import gzip
 import re
 import string
+import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
-from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +33,9 @@ PAGE_ID_FIELD = "page-id"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URL_PARTS = re.compile(r"(?:[^:/?#]+://(?:[^/?#]*@)?(?P<host>[^/?#]*))?/?(?P<path>[^#]*)")
 _BATCH_BYTES = 4 * 1024 * 1024
+_ROWS_AT_ONCE = 256
+# The variant digit of a UUID has two free bits, which tell the records of one capture apart.
+_ROLE_DIGITS = {"request": "8", "response": "9", "metadata": "a"}
 _TEXT_MAP = pa.map_(pa.string(), pa.string())
 _PARSED = pa.schema(
     {
@@ -56,7 +58,9 @@ def payload_digest(payload: Column) -> Column:
 
 
 def _record_id(capture: str, role: str) -> str:
-    return f"<urn:uuid:{uuid5(NAMESPACE_URL, capture + role)}>"
+    """A version 8 UUID from the hexadecimal hash of a capture."""
+    variant = _ROLE_DIGITS[role]
+    return f"<urn:uuid:{capture[:8]}-{capture[8:12]}-8{capture[12:15]}-{variant}{capture[15:18]}-{capture[18:30]}>"
 
 
 def _transaction(page: dict, date: str) -> list[bytes]:
@@ -86,18 +90,25 @@ def _transaction(page: dict, date: str) -> list[bytes]:
     ]
 
 
+def _gzip_member(record: bytes, level: int) -> bytes:
+    """The window is no larger than the record needs: setting up a full one costs more than a short record does."""
+    window_bits = min(max(len(record).bit_length() + 1, 9), zlib.MAX_WBITS)
+    packer = zlib.compressobj(level, wbits=16 + window_bits, memLevel=window_bits - 7)
+    return packer.compress(record) + packer.flush()
+
+
 def _compressed(records: list[bytes], level: int) -> bytes:
     """One gzip member per record, less the last byte, which the text writer adds as its line separator.
 
     That byte is the highest of the last member's length, and so 0 for a small metadata record.
     """
-    return b"".join(gzip.compress(record, level, mtime=0) for record in records)[:-1]
+    return b"".join(_gzip_member(record, level) for record in records)[:-1]
 
 
 def _serialize(date: str, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, len(batch), 256):
-            pages = batch.slice(start, 256).to_pylist()
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            pages = batch.slice(start, _ROWS_AT_ONCE).to_pylist()
             yield pa.record_batch({"bytes": [_compressed(_transaction(page, date), level) for page in pages]})
 
 
@@ -141,10 +152,16 @@ def write_archives(
         files.rename(spark, path, path.removesuffix(".txt") + ".warc.gz")
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            columns = batch.slice(start, _ROWS_AT_ONCE).columns
+            yield from zip(*(column.to_numpy(zero_copy_only=False) for column in columns))
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    chunks = ((file.as_py(), chunk.as_py()) for batch in batches for file, chunk in zip(*batch.columns))
     records, size = [], 0
-    for file, rows in groupby(chunks, itemgetter(0)):
+    for file, rows in groupby(_rows(batches), itemgetter(0)):
         for record in parse_records(map(itemgetter(1), rows)):
             records.append({"file": file, **record})
             size += len(record["payload"]) + 1024

@@ -3,6 +3,7 @@ import hashlib
 import zlib
 from base64 import b32encode
 from datetime import UTC, datetime
+from uuid import UUID
 
 from gondola.llm.warc_captures import assemble_captures, resolve_revisits
 from gondola.llm.warc_files import read_records, write_archives
@@ -60,6 +61,8 @@ def test_round_trip_of_odd_pages(spark, tmp_path, as_if_large):
         assert capture.response.headers["warc-payload-digest"] == f"sha1:{digest}"
         assert (capture.response.http_status, capture.response.date.astimezone(UTC)) == (200, NOON)
         assert capture.request.target_uri == capture.response.target_uri
+        ids = {UUID(own.record_id.strip("<>")) for own in (capture.request, capture.response, *capture.metadata)}
+        assert [record_id.version for record_id in ids] == [8, 8, 8]
         found.append((page_id(capture), payload.decode(), capture.response.record_type, page_id(capture.original)))
     stored_as = {number: ("revisit", 3) if number in (1, None) else ("response", None) for number, *_ in rows}
     assert in_order(found) == in_order((number, html or "", *stored_as[number]) for number, _, html in rows)

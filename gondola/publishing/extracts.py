@@ -25,7 +25,7 @@ def refresh_snapshot(warehouse: Warehouse) -> DataFrame:
     """
     label = F.when(F.col(PRICE).isNotNull(), F.col("ds_rede")).otherwise("")
     snapshot = warehouse.table(WIDE_SNAPSHOT, month_of=DAY)
-    return snapshot.replace(star_join(warehouse).withColumn("chain_label", label)).read()
+    return snapshot.replace(star_join(warehouse, clustered=True).withColumn("chain_label", label)).read()
 
 
 def refresh_product_panels(warehouse: Warehouse) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from gondola.analytics import comparison, coverage, distribution, history, sketches, trends
 from gondola.plans.facts import date_mark
-from gondola.reports.star import star_join
 from gondola.schemas import CALENDAR, FACTS, NEIGHBOURHOOD, PRODUCT, STORE, UNIT, Dimension
 from gondola.warehouse import Warehouse
 
@@ -126,7 +125,7 @@ def survey_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_snapshot_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of different values in the main columns of the star join."""
-    return sketches.column_cardinalities(star_join(Warehouse(spark, data_dir), PROFILED_COLUMNS), PROFILED_COLUMNS)
+    return sketches.star_cardinalities(Warehouse(spark, data_dir), PROFILED_COLUMNS)
 
 
 def approx_variety_by_company(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ Within their error, the estimates can differ with how the rows are partitioned.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from gondola.analytics.items import ITEM
 from gondola.functions.dates import month_start
 from gondola.functions.predicates import positive
 from gondola.operators.joins import join_lookup
-from gondola.schemas import DAY, FACTS, PRICE, STORE
+from gondola.reports.star import ATTRIBUTES, KEYS, star_join
+from gondola.schemas import DAY, DIMENSIONS, FACTS, PRICE, STORE
 from gondola.warehouse import Warehouse
 
 VARIETY_SKETCHES = "variety_sketches"
@@ -23,21 +25,41 @@ SKETCH_BITS = 14
 DECILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 
-def column_cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each column, the exact number of non-null values and an estimate of the distinct ones, in one scan."""
+def column_cardinalities(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+    """For each column, the exact number of non-null values and an estimate of the distinct ones, in one scan.
+
+    ``weight`` names a column that says for how many rows each one stands.
+    """
+    copies = F.col(weight) if weight else F.lit(1)
 
     def profile(name: str) -> Column:
         # Sketches take only a few types and skip empty strings, so they are fed hashes.
         sketch = F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), SKETCH_BITS)
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("filled_rows"),
+            F.coalesce(F.sum(F.when(F.col(name).isNotNull(), copies)), F.lit(0)).alias("filled_rows"),
             F.hll_sketch_estimate(sketch).alias("approx_distinct"),
         )
 
     return rows.agg(F.array(*map(profile, columns)).alias("profiles")).select(F.inline("profiles"))
 
 
+def star_cardinalities(warehouse: Warehouse, columns: Sequence[str]) -> DataFrame:
+    """``column_cardinalities`` of the star join, without moving a fact to its texts.
+
+    The facts are counted by each dimension's unique key, and the members in use stand in for them.
+    """
+    own = [name for name in columns if name not in ATTRIBUTES]
+    facts = star_join(warehouse, list(dict.fromkeys([*KEYS, *own])))
+    profiles = [column_cardinalities(facts, own)] if own else []
+    for dimension in DIMENSIONS:
+        if wanted := [name for name in columns if name in dimension.attributes]:
+            uses = facts.groupBy(dimension.key).agg(F.count("*").alias("facts"))
+            members = uses.join(warehouse.read(dimension.table).hint("merge"), dimension.key)
+            profiles.append(column_cardinalities(members, wanted, weight="facts"))
+    return reduce(DataFrame.union, profiles)
+
+
 def refresh_variety_sketches(warehouse: Warehouse) -> DataFrame:
     """Store, per company and month, the number of facts and a sketch of the products in them."""
     companies = warehouse.read(STORE.table).select(STORE.key, "ds_razao_social")

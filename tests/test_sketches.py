@@ -9,7 +9,8 @@ import pytest
 
 from gondola.analytics import queries
 from gondola.analytics.sketches import column_cardinalities
-from tests.support import fact, frame, write_tables
+from tests.support import fact, frame, sample_dir, write_tables
+from tests.test_clustering import shuffled_columns
 
 COMPANIES = {-3: "Desconhecido", 1: "EMPRESA", 2: "EMPRESA", 3: None}
 CATEGORIES = {-3: "Desconhecido", **{key: [None, "A", "a"][key % 3] for key in range(1, 5000)}}
@@ -69,3 +70,9 @@ def test_quantiles_occur_and_are_within_one_percent_of_their_rank(spark, facts,
             assert estimate in prices
             assert sum(price < estimate for price in prices) <= (share + 0.01) * len(prices)
             assert sum(price <= estimate for price in prices) >= (share - 0.01) * len(prices)
+
+
+def test_cardinalities_shuffle_counts_per_key_and_no_facts(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "8000")
+    shuffles = shuffled_columns(queries.approx_snapshot_cardinalities(spark, sample_dir("sf0.01")))
+    assert shuffles and not any("vl_preco_pesquisado" in names for names in shuffles)

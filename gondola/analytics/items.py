@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.functions.predicates import positive
+from gondola.operators.clustering import PART, Clustering
 from gondola.schemas import DAY, PRICE
 
 ITEM = ("sk_estabelecimento", "sk_produto")
@@ -26,9 +27,15 @@ def product_facts(facts: DataFrame) -> DataFrame:
     return facts.where(positive("sk_produto", PRICE))
 
 
-def day_prices(facts: DataFrame) -> DataFrame:
-    """One row per item and surveyed day, with its ``price``."""
-    return item_facts(facts).groupBy(*ITEM, DAY).agg(F.min(PRICE).alias("price"))
+def day_prices(facts: DataFrame, clustering: Clustering | None = None) -> DataFrame:
+    """One row per item and surveyed day, with its ``price``.
+
+    With a ``clustering`` by columns of the item and day, they go to its partitions and keep their ``PART``.
+    """
+    prices, lowest = item_facts(facts).select(*ITEM, DAY, PRICE), F.min(PRICE).alias("price")
+    if clustering:
+        return clustering.placed(clustering.marked(prices)).groupBy(PART, *ITEM, DAY).agg(lowest)
+    return prices.groupBy(*ITEM, DAY).agg(lowest)
 
 
 def latest_prices(facts: DataFrame, *periods: Column) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from gondola.analytics.items import ITEM, day_prices
 from gondola.functions.predicates import positive
+from gondola.operators.clustering import PART, Clustering
 from gondola.operators.joins import join_lookup
-from gondola.schemas import DAY, NO_DATE, PRICE, UNKNOWN_KEY
+from gondola.schemas import DAY, NO_DATE, PRICE, PRODUCT, STORE, UNKNOWN_KEY
+from gondola.sources.scratch import materialize
 
 UNKNOWN_COUNTS = {
     "unknown_dates": "sk_data",
@@ -53,11 +55,21 @@ def load_history(facts: DataFrame) -> DataFrame:
 def audit_sample(facts: DataFrame, stores: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """A uniform sample of ``size`` day prices from each chain, each with the ``weight`` it stands for.
 
-    The draw keeps the smallest seeded hashes, so it is repeatable under any order of the input,
-    and each task passes on at most ``size`` rows per chain.
+    The draw keeps the smallest seeded hashes, so it is repeatable under any order of the input.
+    A chain's smallest are among those of its stores, so only ``size`` rows per store and partition go on.
     """
-    prices = join_lookup(day_prices(facts), stores.select("sk_estabelecimento", "cd_rede"), "sk_estabelecimento")
-    lottery = Window.partitionBy("cd_rede").orderBy(F.xxhash64(F.lit(seed), *ITEM, DAY), *ITEM, DAY)
-    drawn = prices.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= size)
-    weights = prices.groupBy("cd_rede").agg((F.count("price") / F.least(F.count("price"), F.lit(size))).alias("weight"))
+    order = ["ticket", *ITEM, DAY]
+    store, draw = Window.partitionBy(STORE.key, PART).orderBy(*order), F.col("draw")
+    whole_store = store.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    candidates = materialize(
+        day_prices(facts, Clustering.of(facts, [STORE.key], [PRODUCT.key, DAY]))
+        .withColumn("ticket", F.xxhash64(F.lit(seed), *ITEM, DAY))
+        .withColumns({"draw": F.row_number().over(store), "prices": F.count("*").over(whole_store)})
+        .where(draw <= size)
+    )
+    prices = join_lookup(candidates, stores.select(STORE.key, "cd_rede"), STORE.key)
+    lottery = Window.partitionBy("cd_rede").orderBy(*order)
+    drawn = prices.withColumn("draw", F.row_number().over(lottery)).where(draw <= size)
+    weight = F.sum("prices") / F.least(F.sum("prices"), F.lit(size))
+    weights = prices.where(draw == 1).groupBy("cd_rede").agg(weight.alias("weight"))
     return drawn.join(weights, "cd_rede").select(*ITEM, DAY, "cd_rede", "price", "weight")

@@ -4,6 +4,7 @@ from datetime import date, timedelta
 import pytest
 
 from gondola.errors import BadInputError
+from gondola.operators.joins import join_lookup
 from gondola.quality.constraints import REQUIRED_COLUMNS, WIDTHS, repeated_keys
 from gondola.quality.deliveries import separate_bad_rows
 from gondola.quality.facts import audit_sample
@@ -48,3 +49,17 @@ def test_audit_sample_is_exact_in_size_repeatable_and_even(spark):
     assert Counter(row[:3] for row in set(sample)) == {("01", 2, 3.0): 200, ("02", 5, 1.0): 1}
     assert draw(rows[::-1], 1) == sample != draw(rows, 2)
     assert 80 <= sum(row[3] < days[300] for row in sample) <= 120
+
+
+def test_only_a_few_prices_per_store_reach_the_draw_by_chain(spark, monkeypatch):
+    reaching = []
+
+    def watched(rows, *lookup):
+        reaching.append(rows.count())
+        return join_lookup(rows, *lookup)
+
+    monkeypatch.setattr("gondola.quality.facts.join_lookup", watched)
+    rows = [fact(store, product, "2019-01-01", "2") for store in range(1, 41) for product in range(1, 31)]
+    stores = frame(spark, [(store, "01") for store in range(1, 41)], "sk_estabelecimento long, cd_rede string")
+    assert rows_of(audit_sample(facts_frame(spark, rows), stores, 2), "weight") == [(600.0,), (600.0,)]
+    assert reaching == [80]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gondola.functions.predicates import positive
 from gondola.operators.clustering import PART, Clustering
+from gondola.operators.sizing import partitions_for
 from gondola.schemas import DAY, PRICE
 
 ITEM = ("sk_estabelecimento", "sk_produto")
@@ -30,12 +31,14 @@ def product_facts(facts: DataFrame) -> DataFrame:
 def day_prices(facts: DataFrame, clustering: Clustering | None = None) -> DataFrame:
     """One row per item and surveyed day, with its ``price``.
 
+    Few facts share both, so grouping them where they are read would only hold whole splits in memory.
+    They are first dealt into small partitions by item, which also serves any window over the items.
     With a ``clustering`` by columns of the item and day, they go to its partitions and keep their ``PART``.
     """
     prices, lowest = item_facts(facts).select(*ITEM, DAY, PRICE), F.min(PRICE).alias("price")
     if clustering:
         return clustering.placed(clustering.marked(prices)).groupBy(PART, *ITEM, DAY).agg(lowest)
-    return prices.groupBy(*ITEM, DAY).agg(lowest)
+    return prices.repartition(partitions_for(facts), *ITEM).groupBy(*ITEM, DAY).agg(lowest)
 
 
 def latest_prices(facts: DataFrame, *periods: Column) -> DataFrame:

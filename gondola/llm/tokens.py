@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import batched, pairwise
+from collections.abc import Sequence
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -12,15 +13,15 @@ from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
 from gondola.llm.arrays import binary_array, binary_values, offsets_of, ranges
+from gondola.llm.word_memory import WordMemory
 from gondola.llm.words import split_words
 
-_REMEMBERED_WORDS = 300_000
-_LONGEST_REMEMBERED = 24
 _WORDS_PER_CALL = 256
 # No word holds white space, so as a token of its own this marks where the ids of each word end.
 _WORD_END = "\x0c"
 _CLOSING_SIGNS = ".,;:!?#$%&*)"
 _PROBE = f" Two  words,\nand\tTHEN 12 more{_CLOSING_SIGNS} "
+_SMALL_LETTERS = "".join(filter(str.islower, map(chr, range(0x180))))
 
 
 def _load(definition: str) -> Tokenizer:
@@ -33,7 +34,9 @@ def _load(definition: str) -> Tokenizer:
 def _parts(vocabulary: pa.Array) -> pa.Array:
     """Two strings per word: its letters with A-Z lower-cased and the signs after them, or else itself and nothing."""
     letters = pc.ascii_rtrim(vocabulary, _CLOSING_SIGNS)
-    is_plain = pc.utf8_is_alpha(letters)
+    # Normalised, İ and some letters beyond Cyrillic end in a combining mark, which joins the signs that follow.
+    last = pc.utf8_slice_codeunits(letters, -1)
+    is_plain = pc.and_(pc.utf8_is_alpha(letters), pc.and_(pc.less(last, "\u0530"), pc.not_equal(last, "İ")))
     words = pc.if_else(is_plain, pc.ascii_lower(vocabulary), vocabulary)
     first, whole = (pc.binary_length(part).to_numpy() for part in (pc.if_else(is_plain, letters, vocabulary), words))
     lengths = np.column_stack([first, whole - first]).ravel()
@@ -45,6 +48,35 @@ def _gathered(ids: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[
     return ids[ranges(offsets_of(lengths)[codes], lengths[codes])], lengths[codes]
 
 
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+
+def _ids_by_word(tokenizer: Tokenizer, words: pa.Array, spelling: Sequence[str] = ()) -> tuple[np.ndarray, np.ndarray]:
+    calls = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+    texts = (_WORD_END.join(some) + _WORD_END for some in calls)
+    found = [_ids(tokenizer, text.translate(spelling) if spelling else text) for text in texts]
+    ids = np.concatenate([np.zeros(0, np.uint32), *found])
+    is_end = ids == tokenizer.token_to_id(_WORD_END)
+    return ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1
+
+
+def _spelling(tokenizer: Tokenizer) -> list[str]:
+    """How each small Latin letter reaches the model, by code point. Empty if words of them need more than that."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    added = tokenizer.get_added_tokens_decoder().values()
+    if normalizer is None or splitter is None or any(token.content.isalpha() for token in added):
+        return []
+
+    def pieces(text: str) -> list[str]:
+        return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+    signs = map(chr, range(ord(_SMALL_LETTERS[-1]) + 1))
+    spelling = ["".join(pieces(sign)) if sign in _SMALL_LETTERS else sign for sign in signs]
+    word = _SMALL_LETTERS + _SMALL_LETTERS[::-1]
+    return spelling if pieces(word) == [word.translate(spelling)] else []
+
+
 class Encoder:
     """Encodes texts without adding special tokens, truncating or padding. Executors need no copy of the file.
 
@@ -61,12 +93,16 @@ class Encoder:
         if by_word and whole != sum(words, []):
             raise ValueError(f"{path} gives white space or case a meaning, so it cannot encode word by word")
         self.by_word, self.largest_id = by_word, max(tokenizer.get_vocab().values())
+        self._spelling = _spelling(tokenizer) if by_word else []
         # A Python worker keeps a broadcast from task to task, and with it the tokenizer and the words it has learnt.
-        self._worker = spark.sparkContext.broadcast({"definition": definition, "remembered": {}})
+        self._worker = spark.sparkContext.broadcast({"definition": definition})
 
     @property
-    def _remembered(self) -> dict[str, bytes]:
-        return self._worker.value["remembered"]
+    def _memory(self) -> WordMemory:
+        worker = self._worker.value
+        if "memory" not in worker:
+            worker["memory"] = WordMemory(np.min_scalar_type(self.largest_id))
+        return worker["memory"]
 
     @property
     def _tokenizer(self) -> Tokenizer:
@@ -77,33 +113,30 @@ class Encoder:
                 worker["tokenizer"].add_tokens([AddedToken(_WORD_END, normalized=False)])
         return worker["tokenizer"]
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._remembered.get, words))
-        word_end = self._tokenizer.token_to_id(_WORD_END)
-        for places in batched([place for place, ids in enumerate(found) if ids is None], _WORDS_PER_CALL):
-            ids = self._ids("".join([words[place] + _WORD_END for place in places]))
-            raw, ends = ids.tobytes(), (np.flatnonzero(ids == word_end) * ids.itemsize).tolist()
-            for place, (previous, end) in zip(places, pairwise([-ids.itemsize, *ends]), strict=True):
-                found[place] = raw[previous + ids.itemsize : end]
-            # Common words turn up early, so a memory that is full need not make room.
-            if len(self._remembered) < _REMEMBERED_WORDS:
-                short = (place for place in places if len(words[place]) <= _LONGEST_REMEMBERED)
-                self._remembered.update((words[place], found[place]) for place in short)
-        return found
+    @property
+    def _model(self) -> Tokenizer:
+        """The tokenizer without its normalising and splitting, which take most of its time."""
+        worker = self._worker.value
+        if "model" not in worker:
+            worker["model"] = Tokenizer(self._tokenizer.model)
+            worker["model"].add_tokens([AddedToken(_WORD_END, normalized=False)])
+        return worker["model"]
+
+    def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        is_plain = pc.and_(pc.equal(pc.utf8_ltrim(words, _SMALL_LETTERS), ""), bool(self._spelling))
+        others = _ids_by_word(self._tokenizer, words.filter(pc.invert(is_plain)))
+        plain = _ids_by_word(self._model, words.filter(is_plain), self._spelling)
+        places = np.argsort(np.argsort(is_plain.to_numpy(zero_copy_only=False), stable=True))
+        return _gathered(*map(np.concatenate, zip(others, plain)), places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
         if not self.by_word:
-            encoded = [self._ids(text) for text in texts.to_pylist()]
+            encoded = [_ids(self._tokenizer, text) for text in texts.to_pylist()]
             return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
         words = split_words(texts)
         parts = _parts(words.vocabulary).dictionary_encode()
-        encoded = self._word_ids(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = np.frombuffer(b"".join(encoded), np.uint32)
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ids.itemsize
+        ids, lengths = self._memory.ids_of(parts.dictionary, self._word_ids)
         ids, lengths = _gathered(ids, lengths, parts.indices.to_numpy())
         ids, lengths = _gathered(ids, lengths[::2] + lengths[1::2], words.codes)
-        return ids, np.diff(offsets_of(lengths)[offsets_of(words.per_text)])
+        return ids.astype(np.uint32), np.diff(offsets_of(lengths)[offsets_of(words.per_text)])

@@ -17,9 +17,6 @@ from gondola.operators.components import link_to_lowest, with_components
 from gondola.operators.joins import join_lookup, repeated_join
 from gondola.sources.scratch import materialize, new_folder, scratch_scope
 
-# The size of one entry of a vector: a key, a double and the overhead of a row.
-_ENTRY_BYTES = 24
-
 
 def _conjugate_gradients(
     equations: DataFrame, multiply: Callable[[DataFrame], DataFrame], tolerance: float, max_iterations: int
@@ -59,12 +56,11 @@ def _conjugate_gradients(
 def _solve(cells: DataFrame, tolerance: float, max_iterations: int) -> DataFrame:
     """One solution for the row effects; it is unique only up to a constant per component."""
     spark = cells.sparkSession
-    rows, columns = cells.agg(F.count_distinct("row"), F.count_distinct("column")).first()
     solution = new_folder(spark, "effects")
     with (
         scratch_scope(spark),
-        repeated_join(cells, "row", rows * _ENTRY_BYTES) as along_rows,
-        repeated_join(cells, "column", columns * _ENTRY_BYTES) as along_columns,
+        repeated_join(cells, "row") as along_rows,
+        repeated_join(cells, "column") as along_columns,
     ):
         column_means = cells.groupBy("column").agg(F.avg("value").alias("mean"), F.count("*").alias("size"))
         equations = (
@@ -79,7 +75,7 @@ def _solve(cells: DataFrame, tolerance: float, max_iterations: int) -> DataFrame
 
         def multiply(state: DataFrame) -> DataFrame:
             means = along_rows(state.select("row", "scaled")).groupBy("column").agg(F.avg("scaled").alias("mean"))
-            explained = along_columns(means).groupBy("row").agg(F.sum("mean").alias("image"))
+            explained = along_columns(means).groupBy("row").agg(F.sum("mean").alias("image")).hint("merge")
             return state.join(explained, "row").withColumn("image", F.col("cells") * F.col("scaled") - F.col("image"))
 
         # A row that shares no column has an empty equation. Any diagonal leaves its effect at zero.

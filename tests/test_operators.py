@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gondola.operators.components import with_components
 from gondola.operators.effects import row_effects
-from gondola.operators.joins import join_lookup, join_lookups, membership
+from gondola.operators.joins import join_lookup, join_lookups, membership, repeated_join
 from gondola.operators.numbering import number_rows, total_before
 from gondola.operators.pairs import matching_pairs
 from gondola.operators.quantiles import medians, price_quantiles
@@ -163,6 +163,14 @@ def test_effects_equal_the_least_squares_solution(spark):
     check_effects(spark, dense | trail | {(200, 200), (200, 201)})
 
 
+def test_a_repeated_join_broadcasts_no_lookup_however_small(spark, skewed):
+    rows, table = materialize(skewed), materialize(spark.range(400).toDF("key"))
+    with repeated_join(rows, "key") as join:
+        joined = join(table)
+        assert rows_of(joined) == rows_of(rows.join(table, "key"))
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_effects_without_broadcasts(spark, as_if_large):
     check_effects(spark, {(1, 1), (2, 1), (3, 1), (1, 2), (2, 2), (4, 9)})
 

@@ -12,6 +12,7 @@ from gondola.reports.prices import product_panels
 from gondola.reports.star import star_join
 from gondola.schemas import DAY, FACTS, PRICE, PRODUCT, STORE
 from gondola.sources.delimited import DelimitedTable
+from gondola.sources.table import MONTH, folder_month
 from gondola.warehouse import Warehouse
 
 WIDE_SNAPSHOT = "wide_snapshot"
@@ -22,10 +23,12 @@ def refresh_snapshot(warehouse: Warehouse) -> DataFrame:
     """Replace the star join that BI tools read, and return it.
 
     ``chain_label`` is the chain's name on priced rows and empty on the others, for labelling charts.
+    The facts are sorted by month before the texts are joined, so the wide rows stream into their files.
     """
     label = F.when(F.col(PRICE).isNotNull(), F.col("ds_rede")).otherwise("")
     snapshot = warehouse.table(WIDE_SNAPSHOT, month_of=DAY)
-    return snapshot.replace(star_join(warehouse, clustered=True).withColumn("chain_label", label)).read()
+    rows = star_join(warehouse, clustered=True, sorted_by={MONTH: folder_month(DAY)})
+    return snapshot.replace(rows.withColumn("chain_label", label)).read()
 
 
 def refresh_product_panels(warehouse: Warehouse) -> DataFrame:

stream_load_warehouse: stop rescanning for what an earlier pass found

Symptom: Loading 2.9M staged rows read 37.9M rows.
Evidence: Each batch was read whole again to pick out its 2% of faulty rows, and once per large dimension to count keys. The closing star join read the facts five times, three of them for a row count, hot keys and the stores in use.
Fix: Each pass keeps what the next needs. Typing stores faulty rows apart and leaves unused texts off the others, the scan for members hands on its key counts, and one tally replaces the star join's three scans.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1535 -> 1392 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.31 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 274 -> 274 MB; at 6 GB of input CPU 7364 -> 6939 s, shuffle 11.10 -> 10.93 GB, spill 0.75 -> 0.75 GB, read 28.63 -> 18.33 GB, longest task 75 -> 82 s, peak JVM execution memory of a task 910 -> 910 MB; with hot keys, at 1 GB of input CPU 1425 -> 1437 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.38 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 274 -> 274 MB.

@@ -8,8 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gondola.operators.joins import Lookup, hot_keys, join_lookups, with_ways
-from gondola.operators.sizing import estimated_bytes, fits_broadcast, partitions_for
+from gondola.operators.joins import ROWS, Lookup, hot_keys, join_lookups, with_ways
+from gondola.operators.sizing import estimated_bytes, fits_broadcast, gathered, partitions_for
+from gondola.sources.scratch import materialize
 
 PART = "_part"
 
@@ -23,15 +24,24 @@ class Clustering(NamedTuple):
     hot: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, on: Sequence[str], within: Sequence[str]) -> Clustering:
-        partitions = partitions_for(rows)
-        return cls(on, within, partitions, hot_keys(rows, on, partitions))
+    def of(cls, rows: DataFrame, on: Sequence[str], within: Sequence[str], weight: str | None = None) -> Clustering:
+        """The clustering of these rows, or of those that they tally in the column ``weight``."""
+        partitions = partitions_for(rows, weight)
+        return cls(on, within, partitions, hot_keys(rows, on, partitions, weight))
+
+    def _part(self, way: Column) -> Column:
+        return F.pmod(F.hash(*self.on) + way.cast("long"), F.lit(self.partitions)).cast("int").alias(PART)
 
     def marked(self, rows: DataFrame) -> DataFrame:
         """Add the number of each row's partition as ``PART``. It depends only on the row's values."""
         way = F.pmod(F.xxhash64(*self.within), F.col("_ways"))
-        part = F.pmod(F.hash(*self.on) + way, F.lit(self.partitions)).cast("int")
-        return with_ways(rows, self.hot, self.on).select(*rows.columns, part.alias(PART))
+        return with_ways(rows, self.hot, self.on).select(*rows.columns, self._part(way))
+
+    def reached(self, keys: DataFrame) -> DataFrame:
+        """Repeat each key once for every ``PART`` that its rows can go to."""
+        ways = F.explode(F.sequence(F.lit(0), F.least("_ways", F.lit(self.partitions)) - 1))
+        repeated = with_ways(keys, self.hot, self.on).withColumn("_way", ways)
+        return repeated.select(*keys.columns, self._part(F.col("_way")))
 
     def placed(self, marked: DataFrame) -> DataFrame:
         """Move rows to their ``PART``. Groups, windows and joins that include it need no further shuffle."""
@@ -61,12 +71,15 @@ def join_clustered(
 
     checks = [lookup for lookup in lookups if len(lookup.table.columns) == len(lookup.on)]
     checks += [Lookup(table.select(*on), on, "left_semi") for table, on, _ in adding if fits_broadcast(table)]
-    clustering = Clustering.of(rows, large[0].on, [name for lookup in lookups for name in lookup.on])
+    # This one pass gives the number of partitions, the hot keys and the members that the first lookup must send.
+    tally = rows.withColumns(sorted_by).groupBy(*sorted_by, *large[0].on).agg(F.count("*").alias(ROWS))
+    tally = gathered(materialize(tally))
+    clustering = Clustering.of(tally, large[0].on, [name for lookup in lookups for name in lookup.on], ROWS)
     marked = clustering.marked(join_lookups(rows, checks))
     joined = clustering.placed(marked).withColumns(sorted_by)
     for turn, (table, on, _) in enumerate(large):
         keys = [PART, *on] if turn else [*sorted_by, PART, *on]
-        wanted = marked.withColumns(sorted_by).select(*keys).distinct()
+        wanted = marked.select(*keys).distinct() if turn else clustering.reached(tally.drop(ROWS))
         named = clustering.placed(wanted.join(table.hint("merge"), list(on)))
         joined = joined.join(named.hint("shuffle_hash" if turn else "merge"), keys)
     return join_lookups(joined.drop(PART), small)

@@ -20,6 +20,9 @@ from gondola.concurrency import in_parallel
 from gondola.operators.sizing import broadcast_limit, fits_broadcast, is_plain_scan, partitions_for, shuffle_partitions
 from gondola.sources.scratch import materialize
 
+# The column of a tally that says how many rows have a key.
+ROWS = "_rows"
+
 
 class Lookup(NamedTuple):
     """A table with one row, or a few, for each value of the columns ``on``."""
@@ -59,13 +62,14 @@ def narrowed(lookup: Lookup, keys: DataFrame) -> Lookup:
     return lookup._replace(table=table)
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str], partitions: int | None = None) -> DataFrame:
+def hot_keys(rows: DataFrame, on: Sequence[str], partitions: int | None = None, weight: str | None = None) -> DataFrame:
     """The keys that would fill more than half a shuffle partition, and into how many ``_ways`` to cut each.
 
     There can be no more of them than twice the number of ``partitions``, by default the session's, whatever the data.
+    If a column ``weight`` is named, each row stands for that many.
     """
-    counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
-    share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
+    counts = rows.groupBy(*on).agg((F.sum(weight) if weight else F.count("*")).alias(ROWS))
+    share = F.col(ROWS) / counts.agg(F.sum(ROWS)).scalar()
     ways = F.ceil(share * (2 * (partitions or shuffle_partitions(rows.sparkSession)))).cast("int")
     return materialize(counts.select(*on, ways.alias("_ways")).where(F.col("_ways") > 1))
 
@@ -92,8 +96,19 @@ def _salt_lookup(table: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFra
     return with_ways(table, hot, on).select(*table.columns, salts.alias("_salt"))
 
 
-def join_lookups(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
-    """Join several lookups on columns of ``rows``: the small ones first, which may thin out the rows."""
+def _hot_for(rows: DataFrame, on: Sequence[str], tallies: Sequence[DataFrame]) -> DataFrame:
+    for tally in tallies:
+        if set(on) <= set(tally.columns):
+            return hot_keys(tally, on, weight=ROWS)
+    return hot_keys(rows, on)
+
+
+def join_lookups(rows: DataFrame, lookups: Sequence[Lookup], tallies: Sequence[DataFrame] = ()) -> DataFrame:
+    """Join several lookups on columns of ``rows``: the small ones first, which may thin out the rows.
+
+    A large lookup takes a pass over the rows to find its hot keys, unless one of the ``tallies`` has its
+    key with the number of ``ROWS``. Tallies decide only how the work is spread, never the result.
+    """
     joined, large = rows, []
     for table, on, how in lookups:
         if fits_broadcast(table := measured(table)):
@@ -106,7 +121,7 @@ def join_lookups(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     if not is_plain_scan(rows):
         # Only stored rows are cheap to read again for counting keys, and come in the same order each time.
         rows = joined = materialize(joined)
-    hot_per_lookup = in_parallel(rows.sparkSession, *(partial(hot_keys, rows, lookup.on) for lookup in large))
+    hot_per_lookup = in_parallel(rows.sparkSession, *(partial(_hot_for, rows, lookup.on, tallies) for lookup in large))
     joined = _with_position(joined)
     for (table, on, how), hot in zip(large, hot_per_lookup):
         # Without the hint, Spark would broadcast a lookup whose files are small, however large it decodes.

@@ -56,14 +56,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().numShufflePartitions()
 
 
-def partitions_for(rows: DataFrame) -> int:
+def partitions_for(rows: DataFrame, weight: str | None = None) -> int:
     """Enough partitions to use the cores and to keep each to a fixed number of rows. It counts the rows.
 
     The session's number does not follow the data, and prices compress so well that bytes say little about them.
+    If a column ``weight`` is named, each row stands for that many.
     """
     spark = rows.sparkSession
     least = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    return max(least, math.ceil(rows.count() / _ROWS_PER_TASK))
+    count = (rows.agg(F.sum(weight)).first()[0] or 0) if weight else rows.count()
+    return max(least, math.ceil(count / _ROWS_PER_TASK))
 
 
 def gathered(rows: DataFrame) -> DataFrame:

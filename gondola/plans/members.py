@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gondola.functions.dates import calendar_attributes
 from gondola.functions.parsing import parse_pack_unit
 from gondola.functions.text import clean_phone, squeeze_padding, zero_pad
+from gondola.operators.joins import ROWS
 from gondola.operators.selection import first_per_key
 from gondola.operators.sizing import gathered
 from gondola.plans.validation import (
@@ -41,12 +42,16 @@ BRANCH_DIGITS = 4
 
 @dataclass(frozen=True)
 class Offer:
-    """The ``members`` found for a dimension in ``staged``, whose rows count if ``fields`` are all readable."""
+    """The ``members`` found for a dimension in ``staged``, whose rows count if ``fields`` are all readable.
+
+    If those rows were counted on the way, ``tally`` has the natural key and the ``ROWS`` of each spelling.
+    """
 
     dimension: Dimension
     members: DataFrame
     staged: DataFrame
     fields: Sequence[Field]
+    tally: DataFrame | None = None
 
 
 def calendar_days(days: DataFrame) -> DataFrame:
@@ -78,11 +83,13 @@ class _Description:
         return [*(field.source for field in self.fields), *self.texts]
 
     def offer(self, staged: DataFrame, spellings: DataFrame | None = None) -> Offer:
-        """``spellings`` are the distinct values of the ``sources`` in ``staged``, if they are known already."""
+        """``spellings`` are the distinct values of the ``sources`` in ``staged`` with their ``ROWS``, if known."""
+        codes = self.dimension.code_names
+        tally = None if spellings is None else good_rows(spellings, self.fields).select(*codes, ROWS)
         spellings = staged.select(*self.sources).distinct() if spellings is None else spellings.select(*self.sources)
         members = good_rows(spellings, self.fields).withColumnsRenamed(self.texts).withColumns(self.cleansed)
-        columns = dict.fromkeys([*self.dimension.code_names, *self.dimension.attributes])
-        return Offer(self.dimension, members.select(*columns).distinct(), staged, self.fields)
+        columns = dict.fromkeys([*codes, *self.dimension.attributes])
+        return Offer(self.dimension, members.select(*columns).distinct(), staged, self.fields, tally)
 
 
 _PACKAGINGS = _Description(
@@ -159,6 +166,11 @@ def described_fields() -> dict[str, Sequence[Field]]:
     return {description.dimension.table: description.fields for description in _descriptions(DEFAULT_CITY)}
 
 
+def described_sources() -> set[str]:
+    """The staged columns from which the members of those dimensions are taken."""
+    return {name for description in _descriptions(DEFAULT_CITY) for name in description.sources}
+
+
 def survey_offers(staged: DataFrame, default_city: str = DEFAULT_CITY) -> list[Offer]:
     """The members of all four dimensions that are described in the price rows themselves."""
     return [description.offer(staged) for description in _descriptions(default_city)]
@@ -170,9 +182,9 @@ def scan_survey(staged: DataFrame, default_city: str = DEFAULT_CITY) -> tuple[li
     sets = [description.sources for description in descriptions]
     described = F.coalesce(*(F.when(F.grouping(own.sources[0]) == 0, own.dimension.table) for own in descriptions))
     spellings = staged.groupingSets(sets, *(name for names in sets for name in names))
-    spellings = spellings.agg(described.alias("described"), F.count("*").alias("rows"))
+    spellings = spellings.agg(described.alias("described"), F.count("*").alias(ROWS))
     seen = Observation()
-    spellings = gathered(materialize(spellings.observe(seen, F.sum("rows").alias("rows"))))
+    spellings = gathered(materialize(spellings.observe(seen, F.sum(ROWS).alias("rows"))))
     offers = [own.offer(staged, spellings.where(F.col("described") == own.dimension.table)) for own in descriptions]
     return offers, (seen.get["rows"] or 0) // len(sets)
 

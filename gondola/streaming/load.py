@@ -26,6 +26,8 @@ from gondola.sources.scratch import materialize
 from gondola.streaming.sinks import Batch, start
 from gondola.warehouse import Warehouse
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def prepare(warehouse: Warehouse, catalogue: DataFrame, settings: LoadSettings) -> None:
     """Create the star, and load the two dimensions that price rows do not describe."""
@@ -40,14 +42,33 @@ def prepare(warehouse: Warehouse, catalogue: DataFrame, settings: LoadSettings)
         warehouse.table(name).create()
 
 
+def _typed_apart(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Type a micro-batch in one pass. Its readable and its faulty rows are stored apart, so each can be read alone.
+
+    Faulty rows stay whole. Readable ones keep their typed columns and the texts that describe members.
+    """
+    faulty, described = F.col("faulty"), members.described_sources()
+    typed = staged.select("*", *(field.value() for field in ALL_SURVEY_FIELDS))
+    judged = typed.withColumn("faulty", any_of(field.fails() for field in ALL_SURVEY_FIELDS))
+    judged = judged.withColumns({name: F.when(faulty, F.col(name)) for name in staged.columns if name not in described})
+    # A task sorts its rows once it reaches this many open files; it needs two. The session is the stream's own copy.
+    conf = staged.sparkSession.conf
+    before = conf.get(_OPEN_FILES)
+    conf.set(_OPEN_FILES, 3)
+    try:
+        stored = materialize(judged, partition_by=["faulty"])
+    finally:
+        conf.set(_OPEN_FILES, before)
+    return stored.where(~faulty), stored.where(faulty)
+
+
 def _load_batch(warehouse: Warehouse, settings: LoadSettings, staged: DataFrame, batch: Batch) -> None:
     """Insert the batch's new members and then its facts. A row with any fault, or no date, gives neither."""
-    typed = materialize(staged.select("*", *(field.value() for field in ALL_SURVEY_FIELDS)))
-    faulty = any_of(field.fails() for field in ALL_SURVEY_FIELDS)
-    rejected = bad_rows(typed.where(faulty).select(*staged.columns), ALL_SURVEY_FIELDS)
+    readable, faulty = _typed_apart(staged)
+    rejected = bad_rows(faulty.select(*staged.columns), ALL_SURVEY_FIELDS)
     if settings.strict:
         refuse_any(rejected)
-    accepted = typed.where(~faulty & F.col(DAY).isNotNull())
+    accepted = readable.where(F.col(DAY).isNotNull())
     offers, _ = members.scan_survey(accepted, settings.default_city)
     in_parallel(
         warehouse.spark,
@@ -55,7 +76,8 @@ def _load_batch(warehouse: Warehouse, settings: LoadSettings, staged: DataFrame,
         *(partial(insert_members, warehouse, offer.dimension, offer.members) for offer in offers),
     )
     lookups = key_maps(warehouse, every_spelling=settings.every_spelling)
-    batch.append(warehouse.table(FACTS), to_facts(accepted, lookups, settings.load_time))
+    facts = to_facts(accepted, lookups, settings.load_time, tallies=[offer.tally for offer in offers])
+    batch.append(warehouse.table(FACTS), facts)
 
 
 def load_arriving_rows(

repeated_observations: shuffle the prices once, by visit

Symptom: The audit shuffled 216 MB for 0.03 GB of input (6.0M facts).
Evidence: It grouped by price and then by item and day, each with its own shuffle (93 and 122 MB). Few prices repeat, so both moved 5.8M rows.
Fix: Move the four needed columns once, by store and day, into partitions sized by the row count, and find the repeats with one sort. A counting pass spots visits too large for one task; those are still grouped before they move.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 422 -> 256 s, shuffle 2.30 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.42 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 906 -> 50 MB; at 6 GB of input CPU 1556 -> 815 s, shuffle 13.85 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 2.54 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 872 -> 436 MB; with hot keys, at 1 GB of input CPU 382 -> 287 s, shuffle 2.13 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.48 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 839 -> 50 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,11 +22,34 @@ UNKNOWN_COUNTS = {
     "unknown_units": "sk_unidade_medida",
     "unknown_packagings": "sk_embalagem",
 }
+# A task that looks for repeats sorts about this many prices.
+_PRICES_PER_TASK = 500_000
+# Visits are counted in this many hash buckets, so the counts stay small however many visits there are.
+_VISIT_BUCKETS = 1024
 
 
-def repeated_prices(facts: DataFrame) -> DataFrame:
-    """Products priced more than once in one store on one day, and how far the prices disagree."""
-    per_price = facts.where(positive(*ITEM)).groupBy(*ITEM, DAY, PRICE).agg(F.count("*").alias("copies"))
+def _repeats_by_sorting(prices: DataFrame) -> DataFrame:
+    """For partitions that hold whole visits: one sort, after which single prices drop out at once."""
+    by_price = Window.partitionBy(*ITEM, DAY).orderBy(PRICE)
+    whole = by_price.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    repeated = prices.withColumn("facts", F.count("*").over(whole)).where(F.col("facts") > 1)
+    # Null prices come first and take up one rank.
+    distinct_so_far = F.dense_rank().over(by_price) - F.first(PRICE).over(whole).isNull().cast("long")
+    ranked = repeated.select(
+        *ITEM,
+        DAY,
+        "facts",
+        distinct_so_far.alias("distinct_prices"),
+        F.min(PRICE).over(whole).alias("min_price"),
+        F.max(PRICE).over(whole).alias("max_price"),
+        F.row_number().over(by_price).alias("place"),
+    )
+    return ranked.where(F.col("place") == F.col("facts")).drop("place")
+
+
+def _repeats_by_grouping(prices: DataFrame) -> DataFrame:
+    """For visits of any size: equal prices are merged before they move, at the cost of two shuffles."""
+    per_price = prices.groupBy(*ITEM, DAY, PRICE).agg(F.count("*").alias("copies"))
     return (
         per_price.groupBy(*ITEM, DAY)
         .agg(
@@ -37,6 +62,24 @@ def repeated_prices(facts: DataFrame) -> DataFrame:
     )
 
 
+def repeated_prices(facts: DataFrame) -> DataFrame:
+    """Products priced more than once in one store on one day, and how far the prices disagree.
+
+    Few prices repeat, so grouping them where they are read saves nothing. They are shuffled once, as they
+    are, by visit (store and day). A first pass counts them, to size the partitions and to find the visits
+    that would overfill one.
+    """
+    visit = [DAY, STORE.key]
+    prices = facts.where(positive(*ITEM)).select(*visit, PRODUCT.key, PRICE)
+    bucket = F.pmod(F.xxhash64(*visit), F.lit(_VISIT_BUCKETS))
+    sizes = dict(prices.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    crowded = bucket.isin([key for key, size in sizes.items() if size > total / _VISIT_BUCKETS + _PRICES_PER_TASK])
+    partitions = max(facts.sparkSession.sparkContext.defaultParallelism, math.ceil(total / _PRICES_PER_TASK))
+    ordinary = prices.where(~crowded).repartition(partitions, *visit)
+    return _repeats_by_sorting(ordinary).unionByName(_repeats_by_grouping(prices.where(crowded)))
+
+
 def load_history(facts: DataFrame) -> DataFrame:
     """One row per past load: its size, its dates, the mark it started from and its unknown keys."""
     loads = facts.groupBy("dt_carga").agg(
